@@ -9,17 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = F.lit(" ")
+_SPACE = " "
 
 
 def strip_spaces(c: Column | str) -> Column:
     """Remove leading and trailing U+0020."""
-    return F.btrim(F.col(c) if isinstance(c, str) else c, _SPACE)
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(_SPACE))
 
 
 def rstrip_spaces(c: Column | str) -> Column:
     """Remove trailing U+0020."""
-    return F.rtrim(F.col(c) if isinstance(c, str) else c, _SPACE)
+    return F.rtrim(F.col(c) if isinstance(c, str) else c, F.lit(_SPACE))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -71,8 +71,14 @@ def next_post_id(posts: DataFrame) -> int:
     return 1 if top is None else int(top) + 1
 
 
-SUBMITTED_ORDER = [F.col("submitted_at").asc(), F.col("submission_id").asc()]
-ARRIVAL_ORDER = [F.col("received_at").asc(), F.col("submission_id").asc()]
+def submitted_order() -> list[Column]:
+    """Numbering order of batch appends: client submission time, then id."""
+    return [F.col("submitted_at").asc(), F.col("submission_id").asc()]
+
+
+def arrival_order() -> list[Column]:
+    """Numbering order of streamed appends: server receipt time, then id."""
+    return [F.col("received_at").asc(), F.col("submission_id").asc()]
 
 
 def append_submissions(subs: DataFrame, forum: S.Forum, already: DataFrame | None = None,
@@ -85,5 +91,5 @@ def append_submissions(subs: DataFrame, forum: S.Forum, already: DataFrame | Non
     if already is not None:
         subs = subs.join(already.select("submission_id"), "submission_id", "left_anti")
     resolved = resolve_submissions(subs, forum.topics, forum.users)
-    numbered = number_accepted(resolved, next_post_id(forum.posts), order or SUBMITTED_ORDER)
+    numbered = number_accepted(resolved, next_post_id(forum.posts), order or submitted_order())
     return submission_results(numbered), new_posts(numbered)

@@ -15,22 +15,28 @@ from pyspark.sql import functions as F
 
 from threadwork import schema as S
 
-# Layout name -> (table, row filter or None, ordering).
-LOOKUP_LAYOUTS: dict[str, tuple[str, Column | None, list[Column]]] = {
-    "posts_by_topic": ("posts", None, [F.col("topic_id").asc(), F.col("id").desc()]),
-    "posts_by_user": ("posts", None, [F.col("user_id").asc(), F.col("id").desc()]),
-    "link_posts": ("posts", F.col("url").isNotNull(), [F.col("url").asc(), F.col("id").asc()]),
-    "comments_by_post": ("comments", None, [F.col("post_id").asc(), F.col("id").desc()]),
-    "top_level_comments": ("comments", F.col("parent_comment_id").isNull(),
-                           [F.col("post_id").asc(), F.col("id").desc()]),
-    "comments_by_parent": ("comments", None,
-                           [F.col("parent_comment_id").asc(), F.col("id").desc()]),
-    "comments_by_user": ("comments", None, [F.col("user_id").asc(), F.col("id").desc()]),
-    "votes_by_post": ("votes", None, [F.col("post_id").asc(), F.col("id").asc()]),
-    "users_by_login": ("users", None, [F.col("last_logged_in_at").asc(), F.col("id").asc()]),
+# Layout name -> (table, row filter or None, ordering), as SQL text.
+LOOKUP_LAYOUTS: dict[str, tuple[str, str | None, list[str]]] = {
+    "posts_by_topic": ("posts", None, ["topic_id ASC", "id DESC"]),
+    "posts_by_user": ("posts", None, ["user_id ASC", "id DESC"]),
+    "link_posts": ("posts", "url IS NOT NULL", ["url ASC", "id ASC"]),
+    "comments_by_post": ("comments", None, ["post_id ASC", "id DESC"]),
+    "top_level_comments": ("comments", "parent_comment_id IS NULL", ["post_id ASC", "id DESC"]),
+    "comments_by_parent": ("comments", None, ["parent_comment_id ASC", "id DESC"]),
+    "comments_by_user": ("comments", None, ["user_id ASC", "id DESC"]),
+    "votes_by_post": ("votes", None, ["post_id ASC", "id ASC"]),
+    "users_by_login": ("users", None, ["last_logged_in_at ASC", "id ASC"]),
 }
 
 
+def _order(spec: list[str]) -> list[Column]:
+    out = []
+    for item in spec:
+        name, direction = item.split()
+        out.append(F.col(name).desc() if direction == "DESC" else F.col(name).asc())
+    return out
+
+
 def write_clustered(df: DataFrame, path: str, order: list[Column],
                     num_partitions: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted by ``order``."""
@@ -54,8 +60,8 @@ def write_lookup_layouts(spark: SparkSession, forum: S.Forum, root: str,
         path = f"{root.rstrip('/')}/{name}"
         df = tables[table]
         if predicate is not None:
-            write_subset(df, path, predicate, order)
+            write_subset(df, path, F.expr(predicate), _order(order))
         else:
-            write_clustered(df, path, order)
+            write_clustered(df, path, _order(order))
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "layout string, row_count bigint")

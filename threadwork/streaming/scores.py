@@ -36,7 +36,7 @@ def read_post_scores(spark: SparkSession, out_root: str) -> DataFrame:
     rows = spark.read.parquet(f"{out_root.rstrip('/')}/totals")
     latest = rows.groupBy("post_id").agg(
         F.max_by(F.struct("score", "votes"), "batch").alias("_t"))
-    return latest.select("post_id", F.col("_t.score").alias("score"),
+    return latest.select("post_id", F.coalesce(F.col("_t.score"), F.lit(0)).alias("score"),
                          F.col("_t.votes").alias("votes"))
 
 
