@@ -6,11 +6,13 @@ import pytest
 
 from tests.compare import duck, rows_of, spark_rows
 from tests.conftest import data_dir
+from threadwork.operators.constraints import ConstraintViolation
 from threadwork.plans import jobs
 from threadwork.plans.reference import reference_names, reference_sql
 
 JOB_NAMES = {"read_legacy": "read_legacy_job"}
 NAMES = reference_names()
+LOADS = {"migrate_legacy", "reload_tables"}
 
 
 def _job(name):
@@ -21,6 +23,11 @@ def _job(name):
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference(spark, name, folder):
     path = data_dir(folder)
+    if name in LOADS and jobs.migration_blockers(spark, path).count() > 0:
+        # A load with blocking rows must be rejected as a whole.
+        with pytest.raises(ConstraintViolation):
+            _job(name)(spark, path)
+        return
     d_cols, d_rows = duck(path, reference_sql(name))
     s_cols, s_rows = spark_rows(_job(name)(spark, path))
     assert s_cols == d_cols

@@ -4,7 +4,7 @@ A global ``row_number()`` moves every row to one task. Instead the rows are
 range-partitioned and sorted on the key order, each row takes its position in
 its partition, and a tiny table of per-partition counts (one row per
 partition, so its size is bounded by the partition count, not the data) gives
-each partition its offset. The ranged rows are checkpointed to the shared
+each partition its offset. The ranged rows are written once to the shared
 checkpoint folder first: range bounds come from sampling, so a recomputation
 after a lost executor could otherwise draw other bounds and break density.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadwork.session import checkpoint_dir
+from threadwork.session import materialize
 
 _PART, _POS, _OFF = "_key_part", "_key_pos", "_key_offset"
 
@@ -27,14 +27,13 @@ def assign_dense_ids(df: DataFrame, order: list[Column], id_col: str = "id",
     order. The result does not depend on the input's partitioning.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
                 .withColumn(_PART, F.spark_partition_id())
                 .withColumn(_POS, F.monotonically_increasing_id()
                             - F.shiftleft(F.col(_PART).cast("long"), 33)))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "ranged-keys")
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
                .withColumn(_OFF, F.coalesce(F.sum("_n").over(before), F.lit(0)))

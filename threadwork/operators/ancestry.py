@@ -16,8 +16,8 @@ in one of three ways, recorded in ``status``:
 * ``cycle``   just before the walk would repeat a comment. ``cycle_length``
               is set when the comment itself lies on the loop.
 
-Resolved rows are written once to the shared checkpoint folder; the
-unresolved remainder is checkpointed per round to keep the lineage short.
+Each round's rows are written once to the shared checkpoint folder, which
+keeps the lineage short; resolved rows are never touched again.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadwork.session import checkpoint_dir
+from threadwork.session import materialize
 
 ROOT, MISSING, CYCLE = "root", "missing", "cycle"
 
@@ -48,8 +48,6 @@ def comment_ancestry(comments: DataFrame, same_post: bool = False,
     With ``same_post`` a parent link only counts when the parent is on the
     same post as the reply, as the delete cascade requires.
     """
-    spark = comments.sparkSession
-    checkpoint_dir(spark)
     if same_post:
         nodes = same_post_parents(comments)
     else:
@@ -62,7 +60,7 @@ def comment_ancestry(comments: DataFrame, same_post: bool = False,
         F.lit(None).cast("int").alias("cycle_length"))
     # A comment that is its own parent is a loop of length one.
     start = _close_cycles(start)
-    start = start.checkpoint(eager=True)
+    start = materialize(start, "ancestry")
     resolved = [start.where(F.col("status").isNotNull())]
     pending = start.where(F.col("status").isNull())
     rounds = 0
@@ -82,7 +80,7 @@ def comment_ancestry(comments: DataFrame, same_post: bool = False,
             F.when(F.col("_found").isNull(), F.lit(MISSING))
              .otherwise(F.col("_next_status")).alias("status"),
             F.lit(None).cast("int").alias("cycle_length"))
-        step = _close_cycles(step).checkpoint(eager=True)
+        step = materialize(_close_cycles(step), "ancestry")
         resolved.append(step.where(F.col("status").isNotNull()))
         pending = step.where(F.col("status").isNull())
     return _union(resolved)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from threadwork import schema as S
 from threadwork.operators.ancestry import comment_ancestry
+from threadwork.session import materialize
 
 ENTITIES = ("user", "topic", "post", "comment")
 REMOVED, CLEARED = "removed", "user_cleared"
@@ -79,7 +80,7 @@ def plan_deletes(forum: S.Forum, requests: DataFrame,
     for table, ids in removed.items():
         part = _log(ids, table, REMOVED)
         removal_log = part if removal_log is None else removal_log.unionByName(part)
-    removal_log = removal_log.checkpoint(eager=True)
+    removal_log = materialize(removal_log, "removed-rows")
 
     def gone(table: str) -> DataFrame:
         return removal_log.where(F.col("table_name") == table).select("id")

@@ -17,7 +17,7 @@ from threadwork.operators import activity, ancestry, approx, constraints, delete
 from threadwork.operators import migrate as mig
 from threadwork.operators import submissions as subs_ops
 from threadwork.operators import threads, validate
-from threadwork.session import scratch_path
+from threadwork.session import materialize, scratch_path
 from threadwork.sources import layouts
 from threadwork.sources.store import TableStore
 from threadwork.sources.tables import (legacy_rows, read_delete_requests, read_forum,
@@ -145,7 +145,7 @@ def migrate_into(spark: SparkSession, folder: str, store_root: str) -> TableStor
     """
     legacy = read_legacy(spark, folder)
     built = mig.migrate(legacy)
-    forum = built.with_tables(**{n: df.checkpoint(eager=True)
+    forum = built.with_tables(**{n: materialize(df, f"migrated-{n}")
                                  for n, df in built.tables().items()})
     constraints.check_constraints(forum, strict=True)
     following = {r.table_name: r.next_id for r in mig.next_ids(forum).collect()}
@@ -413,8 +413,8 @@ def append_post_submissions(spark, folder, store_root: str | None = None):
     already = store.read("submission_results") if seeded and store.has("submission_results") \
         else None
     results, added = subs_ops.append_submissions(read_submissions(spark, folder), forum, already)
-    results = results.checkpoint(eager=True)
-    added = added.checkpoint(eager=True)
+    results = materialize(results, "submission-results")
+    added = materialize(added, "submitted-posts")
     all_results = results if already is None else already.unionByName(results)
     tables = dict(forum.with_tables(posts=forum.posts.unionByName(added)).tables())
     tables["submission_results"] = all_results

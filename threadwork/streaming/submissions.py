@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from threadwork import schema as S
 from threadwork.operators.submissions import (arrival_order, new_posts, number_accepted,
                                               resolve_submissions, submission_results)
+from threadwork.session import materialize
 from threadwork.streaming import batch_folder, table_stream
 
 
@@ -45,7 +46,8 @@ def start_submissions(spark: SparkSession, folder: str, forum: S.Forum, out_root
         if added is not None:
             top = max(top, added.agg(F.max("id")).first()[0] or 0)
         resolved = resolve_submissions(fresh, forum.topics, forum.users)
-        numbered = number_accepted(resolved, top + 1, arrival_order()).checkpoint(eager=True)
+        numbered = materialize(number_accepted(resolved, top + 1, arrival_order()),
+                               "streamed-submissions")
         new_posts(numbered).write.mode("append").parquet(
             batch_folder(out_root, "posts", batch_id))
         submission_results(numbered).write.mode("append").parquet(
