@@ -16,12 +16,22 @@ from pyspark.sql import types as T
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over ``<folder>/<name>.parquet`` (and later files of that name)."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """A file stream over the table ``<folder>/<name>.parquet``.
+
+    A table stored as a folder of part files is streamed from that folder, so
+    every new part file is a new arrival; a table stored as one file is
+    streamed from its parent folder with a file-name filter.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def batch_folder(root: str, part: str, batch_id: int) -> str:
