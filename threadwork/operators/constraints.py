@@ -11,7 +11,7 @@ row is reported once without shuffling the whole table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,21 +57,23 @@ ROW_RULE_KINDS = ("not_null", "max_length", "not_blank", "exactly_one", "vote_do
 KEY_RULE_KINDS = ("primary_key", "unique", "foreign_key", "parent_same_post")
 
 
-def _row_rules(table: str, kinds: Iterable[str]) -> list[tuple[str, Column]]:
+def _row_rules(table: str, kinds: Iterable[str]) -> list[tuple[str, Callable[[], Column]]]:
+    """Row-level rules of a table as ``(rule name, condition builder)``."""
     kinds = set(kinds)
-    rules: list[tuple[str, Column]] = []
+    rules: list[tuple[str, Callable[[], Column]]] = []
     if "not_null" in kinds:
-        rules += [(f"{c}_not_null", F.col(c).isNull()) for c in NOT_NULL.get(table, [])]
+        rules += [(f"{c}_not_null", lambda c=c: F.col(c).isNull())
+                  for c in NOT_NULL.get(table, [])]
     if "max_length" in kinds:
-        rules += [(f"{c}_too_long", too_long(c, n))
+        rules += [(f"{c}_too_long", lambda c=c, n=n: too_long(c, n))
                   for (t, c), n in S.MAX_LENGTHS.items() if t == table]
     if "not_blank" in kinds:
-        rules += [(f"{c}_blank", is_blank(c)) for c in NOT_BLANK.get(table, [])]
+        rules += [(f"{c}_blank", lambda c=c: is_blank(c)) for c in NOT_BLANK.get(table, [])]
     if "exactly_one" in kinds and table == "posts":
         rules.append(("exactly_one_content",
-                      F.col("url").isNull() == F.col("text_content").isNull()))
+                      lambda: F.col("url").isNull() == F.col("text_content").isNull()))
     if "vote_domain" in kinds and table == "votes":
-        rules.append(("vote_domain", ~F.col("vote").isin(*VOTE_VALUES)))
+        rules.append(("vote_domain", lambda: ~F.col("vote").isin(*VOTE_VALUES)))
     return rules
 
 
@@ -93,7 +95,7 @@ def row_rule_violations(forum: S.Forum, kinds: Iterable[str] = ROW_RULE_KINDS) -
         rules = _row_rules(table, kinds)
         if not rules:
             continue
-        broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
+        broken = F.array_compact(F.array(*[F.when(cond(), F.lit(name)) for name, cond in rules]))
         parts.append(df.select(F.lit(table).alias("table_name"),
                                F.explode(broken).alias("rule"),
                                F.col("id").alias("row_id")))
