@@ -180,3 +180,21 @@ def test_tab_is_content_but_space_is_blank(spark):
     assert check_constraints(migrate.migrate(legacy(spark, comments=tab)), strict=True)
     with pytest.raises(ConstraintViolation):
         check_constraints(migrate.migrate(legacy(spark, comments=space)), strict=True)
+
+
+def test_append_rows_continues_above_the_high_water_mark(spark, forum):
+    new = spark.createDataFrame([(1, None, None, "n1", None, "a"), (1, None, None, "n0", None, "b")],
+                                "topic_id long, user_id long, x long, title string, url string, "
+                                "text_content string").drop("x")
+    out = migrate.append_rows(forum.posts, new, [F.col("title")])
+    added = sorted((r.id, r.title) for r in out.where("id > 5").collect())
+    assert added == [(6, "n0"), (7, "n1")]
+    kept = migrate.append_rows(forum.posts, new, [F.col("title")], next_id=40)
+    assert sorted(r.id for r in kept.where("id > 5").collect()) == [40, 41]
+
+
+def test_explode_list_keeps_repeats_and_positions(spark):
+    from threadwork.functions.lists import explode_list
+    df = spark.createDataFrame([(1, " a ,, b,a,"), (2, None), (3, "")], "k long, v string")
+    got = sorted(tuple(r) for r in explode_list(df, "v", position_col="pos").collect())
+    assert got == [(1, "a", 1), (1, "a", 4), (1, "b", 3)]

@@ -108,3 +108,13 @@ def test_submission_stream_numbers_in_arrival_order_across_restarts(spark, out_d
     ids = sorted(r[1] for r in got.values() if r[4])
     top = forum.posts.agg(F.max("id")).first()[0]
     assert ids == list(range(top + 1, top + 1 + len(ids)))
+
+
+def test_create_tables_publishes_empty_typed_tables(spark, out_dir):
+    from threadwork import schema as S
+    store = TableStore(spark, os.path.join(out_dir, "store"))
+    store.create_tables()
+    forum = store.read_forum()
+    for name, df in forum.tables().items():
+        assert df.count() == 0
+        assert [f.name for f in df.schema] == [f.name for f in S.FORUM_SCHEMAS[name]]

@@ -71,8 +71,12 @@ def comment_ancestry(comments: DataFrame, same_post: bool = False,
         known = _union(resolved + [pending]).select(
             F.col("id").alias("_last"), F.col("chain").alias("_next"),
             F.col("status").alias("_next_status"), F.lit(True).alias("_found"))
-        step = (pending.withColumn("_last", F.try_element_at("chain", F.lit(-1)))
-                .join(known, "_last", "left"))
+        pending = pending.withColumn("_last", F.try_element_at("chain", F.lit(-1)))
+        # Only the chains of ancestors some pending row ends at are needed; once
+        # few rows are pending, that key set is small enough to broadcast and
+        # the known chains are filtered in place instead of shuffled.
+        needed = known.join(pending.select("_last").distinct(), "_last", "left_semi")
+        step = pending.join(needed, "_last", "left")
         step = step.select(
             "id", "post_id",
             F.when(F.col("_found").isNull(), F.col("chain"))

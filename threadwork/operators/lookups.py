@@ -7,8 +7,9 @@ window per key; ``row_number() <= n`` lets Spark keep only the top n rows per
 key on the map side (``WindowGroupLimit``) before the shuffle, so a very
 active user or topic does not load one task with all of its rows.
 
-Repeated identical user rows count once: user rows are deduplicated on ``id``
-(rows sharing an id are copies), after any filter on them.
+Repeated identical user rows count once: rows sharing an id are whole copies,
+so user rows are deduplicated with ``distinct()`` (a hash aggregate with a
+map-side partial step), after any filter on them.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ DEFAULT_AS_OF = datetime(2027, 1, 1, tzinfo=timezone.utc)
 
 
 def distinct_users(users: DataFrame) -> DataFrame:
-    """One row per user id."""
-    return users.dropDuplicates(["id"])
+    """One row per user id (rows sharing an id are copies)."""
+    return users.distinct()
 
 
 def with_usernames(df: DataFrame, users: DataFrame, user_col: str = "user_id",
@@ -37,7 +38,7 @@ def with_usernames(df: DataFrame, users: DataFrame, user_col: str = "user_id",
     ``df`` joins a small slice of the users table.
     """
     ids = df.select(F.col(user_col).alias("id")).where(F.col("id").isNotNull())
-    names = (users.join(ids, "id", "left_semi").dropDuplicates(["id"])
+    names = (users.join(ids, "id", "left_semi").select("id", "username").distinct()
              .select(F.col("id").alias(user_col), F.col("username").alias(out)))
     return df.join(names, user_col, how)
 
@@ -60,8 +61,7 @@ def inactive_users(users: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFra
     """Users never logged in, or last logged in strictly before the cutoff; by name."""
     return (users.where(F.col("last_logged_in_at").isNull()
                         | (F.col("last_logged_in_at") < cutoff(as_of)))
-            .dropDuplicates(["id"])
-            .select("id", "username", "last_logged_in_at")
+            .select("id", "username", "last_logged_in_at").distinct()
             .orderBy(F.col("username").asc_nulls_last()))
 
 
@@ -75,7 +75,7 @@ def users_without_posts(forum: S.Forum) -> DataFrame:
 def user_by_name(users: DataFrame, username: str) -> DataFrame:
     """Users whose name equals the argument cut to 25 characters."""
     return (users.where(F.col("username") == F.lit(cut(username, 25)))
-            .dropDuplicates(["id"]).select("id", "username", "last_logged_in_at"))
+            .select("id", "username", "last_logged_in_at").distinct())
 
 
 def topics_without_posts(forum: S.Forum) -> DataFrame:

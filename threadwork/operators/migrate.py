@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from threadwork import schema as S
 from threadwork.functions.keys import assign_dense_ids
+from threadwork.functions.lists import explode_list
 from threadwork.functions.text import is_blank, rstrip_spaces, strip_spaces, stripped_or_null
 
 # ---------------------------------------------------------------------------
@@ -31,17 +32,11 @@ def voter_tokens(bad_posts: DataFrame) -> DataFrame:
     lists = bad_posts.select(
         F.col("id").alias("post_id"),
         F.explode(F.array(
-            F.struct(F.lit("upvotes").alias("list"),
-                     F.split("upvotes", ",", -1).alias("pieces")),
-            F.struct(F.lit("downvotes").alias("list"),
-                     F.split("downvotes", ",", -1).alias("pieces")),
-        )).alias("l"))
-    pieces = lists.select("post_id", F.col("l.list").alias("list"),
-                          F.posexplode("l.pieces").alias("pos", "piece"))
-    return (pieces
-            .select("post_id", "list", (F.col("pos") + 1).cast("int").alias("position"),
-                    strip_spaces("piece").alias("token"))
-            .where(F.length("token") > 0))
+            F.struct(F.lit("upvotes").alias("list"), F.col("upvotes").alias("voters")),
+            F.struct(F.lit("downvotes").alias("list"), F.col("downvotes").alias("voters")),
+        )).alias("l")).select("post_id", "l.list", "l.voters")
+    return explode_list(lists, "voters", position_col="position") \
+        .select("post_id", "list", "position", "token")
 
 
 def unpivot_votes(bad_posts: DataFrame) -> DataFrame:
@@ -131,6 +126,20 @@ def next_ids(forum: S.Forum) -> DataFrame:
     return one("posts", forum.posts).unionByName(one("comments", forum.comments))
 
 
+def append_rows(table: DataFrame, rows: DataFrame, order: list,
+                next_id: int | None = None) -> DataFrame:
+    """``table`` plus ``rows`` numbered above every id already used.
+
+    New ids start at ``next_id`` when a high-water mark was recorded (ids of
+    deleted rows are never reused), otherwise at the table's largest id + 1.
+    """
+    if next_id is None:
+        top = table.agg(F.max("id")).first()[0]
+        next_id = 1 if top is None else int(top) + 1
+    numbered = assign_dense_ids(rows, order, start=next_id)
+    return table.unionByName(numbered.select(*table.columns))
+
+
 # ---------------------------------------------------------------------------
 # Rows that block or miss the migration
 

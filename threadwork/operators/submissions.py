@@ -25,7 +25,7 @@ def resolve_submissions(subs: DataFrame, topics: DataFrame, users: DataFrame) ->
     once = subs.dropDuplicates(["submission_id"])
     topic_keys = (topics.where(F.col("name").isNotNull())
                   .groupBy(F.col("name").alias("_topic")).agg(F.min("id").alias("topic_id")))
-    author_keys = (users.where(F.col("username").isNotNull()).dropDuplicates(["id"])
+    author_keys = (users.where(F.col("username").isNotNull()).select("id", "username").distinct()
                    .groupBy(F.col("username").alias("_author"))
                    .agg(F.count(F.lit(1)).alias("_ids"), F.min("id").alias("_uid"))
                    .select("_author", F.when(F.col("_ids") == 1, F.col("_uid")).alias("user_id")))

@@ -105,5 +105,11 @@ class TableStore:
             out.close()
         return version
 
+    def create_tables(self) -> int:
+        """Publish the five forum tables empty, with their declared types."""
+        return self.publish({name: self.spark.createDataFrame([], sch)
+                             for name, sch in S.FORUM_SCHEMAS.items()},
+                            meta={"next_ids": {"posts": 2, "comments": 2}})
+
     def counts(self, version: int | None = None) -> dict[str, int]:
         return dict(self.manifest(version)["tables"])
