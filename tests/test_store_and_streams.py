@@ -118,3 +118,28 @@ def test_create_tables_publishes_empty_typed_tables(spark, out_dir):
     for name, df in forum.tables().items():
         assert df.count() == 0
         assert [f.name for f in df.schema] == [f.name for f in S.FORUM_SCHEMAS[name]]
+
+
+def test_delete_stream_in_two_batches_equals_applying_all_at_once(spark, out_dir):
+    from threadwork.streaming import deletes as stream_deletes
+    src = data_dir("sf0.01")
+    folder = os.path.join(out_dir, "src")
+    os.makedirs(folder)
+    paths = _split_table(os.path.join(src, "delete_requests.parquet"),
+                         os.path.join(folder, "delete_requests.parquet"), 2)
+    held = os.path.join(out_dir, "held.parquet")
+    shutil.move(paths[-1], held)
+    base = jobs.read_forum(spark, src)
+    out = os.path.join(out_dir, "deletes")
+    stream_deletes.start_delete_requests(spark, folder, base, out).awaitTermination()
+    shutil.move(held, paths[-1])
+    stream_deletes.start_delete_requests(spark, folder, base, out).awaitTermination()
+    streamed = sorted(tuple(r) for r in stream_deletes.read_change_log(spark, out).collect())
+    at_once = sorted(tuple(r) for r in jobs.apply_delete_requests(
+        spark, src, os.path.join(out_dir, "once")).collect())
+    assert streamed == at_once
+    final = TableStore(spark, os.path.join(out, "tables")).read_forum()
+    once = TableStore(spark, os.path.join(out_dir, "once")).read_forum()
+    for name in ("users", "topics", "posts", "comments", "votes"):
+        assert sorted(map(tuple, getattr(final, name).collect()), key=str) == \
+            sorted(map(tuple, getattr(once, name).collect()), key=str)

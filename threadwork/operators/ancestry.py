@@ -150,3 +150,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def thread_depth_profile(depths: DataFrame) -> DataFrame:
+    """``post_id, depth, comments``: how many comments of each post sit at each depth.
+
+    Comments off a root (under a missing parent or on a loop) have no depth
+    and are not counted.
+    """
+    return (depths.where(F.col("depth").isNotNull()).groupBy("post_id", "depth")
+            .agg(F.count(F.lit(1)).alias("comments")))

@@ -13,20 +13,28 @@ from threadwork import schema as S
 from threadwork.operators.lookups import vote_totals
 from threadwork.operators.migrate import legacy_names
 
-# Relative standard deviations of the distinct-count sketches.
-VOTERS_RSD = 0.01
+# Sketch sizes: log2 of the HLL register count for voters per topic (about
+# 0.8% standard error), and the relative standard deviation for legacy names.
+VOTERS_LG_K = 14
 NAMES_RSD = 0.004
 
 
-def approx_distinct_voters_per_topic(forum: S.Forum, rsd: float = VOTERS_RSD) -> DataFrame:
-    """Per topic, the estimated number of distinct users voting on its posts."""
-    voters = forum.votes.where(F.col("user_id").isNotNull()).select(
-        F.col("post_id").alias("id"), "user_id")
-    per_topic = (forum.posts.select("id", "topic_id").join(voters, "id", "inner")
-                 .groupBy("topic_id").agg(F.approx_count_distinct("user_id", rsd).alias("_v")))
+def approx_distinct_voters_per_topic(forum: S.Forum, lg_k: int = VOTERS_LG_K) -> DataFrame:
+    """Per topic, the estimated number of distinct users voting on its posts.
+
+    Votes are first folded into one mergeable HyperLogLog sketch per post, so
+    the join with posts carries one row per post instead of every vote; the
+    post sketches are then unioned per topic.
+    """
+    per_post = (forum.votes.where(F.col("user_id").isNotNull())
+                .groupBy(F.col("post_id").alias("id"))
+                .agg(F.hll_sketch_agg("user_id", lg_k).alias("_sk")))
+    per_topic = (forum.posts.select("id", "topic_id").join(per_post, "id", "inner")
+                 .groupBy("topic_id").agg(F.hll_union_agg("_sk").alias("_sk")))
     return (forum.topics.select(F.col("id").alias("topic_id"))
             .join(per_topic, "topic_id", "left")
-            .select("topic_id", F.coalesce("_v", F.lit(0)).cast("double").alias("voters")))
+            .select("topic_id", F.coalesce(F.hll_sketch_estimate("_sk"), F.lit(0))
+                    .cast("double").alias("voters")))
 
 
 def approx_legacy_user_count(legacy: S.Legacy, rsd: float = NAMES_RSD) -> DataFrame:

@@ -314,6 +314,12 @@ def post_thread_stats(spark, folder):
     return ancestry.post_thread_stats(forum.posts, forum.comments, depths)
 
 
+def thread_depth_profile(spark, folder):
+    comments = read_forum(spark, folder).comments
+    return ancestry.thread_depth_profile(
+        ancestry.comment_depths(ancestry.comment_ancestry(comments)))
+
+
 # ---------------------------------------------------------------------------
 # Integrity checks and validation lists
 
