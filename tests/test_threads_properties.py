@@ -142,3 +142,8 @@ def test_full_and_three_level_trees_match_brute_force(spark):
     for post in (10, 11, 12, 13, 14, 15):
         assert full[post] == _tree(edges, names, post)
         assert three[post] == _tree(edges, names, post, depth_cap=3)
+
+
+def test_trees_assembled_over_many_id_ranges_keep_order(spark, monkeypatch):
+    monkeypatch.setattr(threads, "ASSEMBLY_ID_RANGE", 3)
+    test_full_and_three_level_trees_match_brute_force(spark)

@@ -63,12 +63,21 @@ def _root_objects(roots: DataFrame, comments: DataFrame, users: DataFrame) -> Da
                                        .alias("children")), _JSON).alias("obj")))
 
 
+# Top-level comments of one post are first joined in contiguous id ranges of
+# this width, each range in its own task, so a post holding a large share of
+# all comments is not sorted and concatenated in a single task.
+ASSEMBLY_ID_RANGE = 1 << 16
+
+
 def _assemble(objects: DataFrame) -> DataFrame:
     """``post_id, comment_tree``: objects joined into one array per post by id."""
-    return objects.groupBy("post_id").agg(
+    ranged = objects.groupBy("post_id", F.floor(F.col("id") / ASSEMBLY_ID_RANGE).alias("_r")).agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("id", "obj"))),
+                                 lambda x: x["obj"]), ",").alias("_part"))
+    return ranged.groupBy("post_id").agg(
         F.concat(F.lit("["),
-                 F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("id", "obj"))),
-                                          lambda x: x["obj"]), ","),
+                 F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_r", "_part"))),
+                                          lambda x: x["_part"]), ","),
                  F.lit("]")).alias("comment_tree"))
 
 
