@@ -1,10 +1,11 @@
 """Comment threads as nested JSON.
 
 Three-level trees are built bottom-up with joins: level-3 comments are
-grouped under their parent, those groups attached to level-2 comments, and
-so on. Each top-level comment's object is rendered to JSON text where it is
-built, so the last step per post only concatenates finished strings in id
-order instead of nesting every struct of a large thread in one task.
+rendered to JSON text and joined under their parent, those texts become the
+``children`` of level-2 objects, and so on up to the post. Every object is
+rendered where it is built, and the texts of one parent are joined in two
+steps (contiguous id ranges first), so no level nests every struct of a large
+thread in one task.
 
 Full-depth trees cannot be a Spark struct type (its nesting would be
 unbounded), so they are assembled as text in preorder: every comment opens
@@ -30,55 +31,61 @@ def _node(id_col: str = "id") -> list[Column]:
     return [F.col(id_col).alias("comment_id"), F.col("username"), F.col("text_content")]
 
 
-def _children(df: DataFrame, value: Column) -> DataFrame:
-    """Group objects under their parent id, ordered by comment id."""
-    return df.groupBy(F.col("parent_comment_id").alias("_parent")).agg(
-        F.sort_array(F.collect_list(value)).alias("children"))
+def _leaf_text() -> Column:
+    """A comment object without ``children``, as JSON text."""
+    return F.to_json(F.struct(*_node()), _JSON)
+
+
+def _opened_text() -> Column:
+    """A comment object as JSON text, left open after ``"children":[``."""
+    return F.concat(F.regexp_replace(_leaf_text(), r"\}$", ""), F.lit(',"children":['))
+
+
+def _with_children(children: str) -> Column:
+    return F.concat(_opened_text(), F.coalesce(F.col(children), F.lit("")), F.lit("]}"))
+
+
+# Texts of one group are first joined in contiguous id ranges of this width,
+# each range in its own task, and then the few range texts are joined per
+# group; a post or comment with a very large share of replies is thus not
+# sorted and concatenated in one task.
+ASSEMBLY_ID_RANGE = 1 << 16
+
+
+def _join_texts(df: DataFrame, group: str, text: str, out: str) -> DataFrame:
+    """``group, out``: the ``text`` values of each group joined by commas in ``id`` order."""
+    ranged = df.groupBy(group, F.floor(F.col("id") / ASSEMBLY_ID_RANGE).alias("_r")).agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("id", text))),
+                                 lambda x: x[text]), ",").alias("_part"))
+    return ranged.groupBy(group).agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_r", "_part"))),
+                                 lambda x: x["_part"]), ",").alias(out))
 
 
 def _root_objects(roots: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
     """``post_id, id, obj`` (JSON text) for each top-level comment with two levels below."""
+    cols = ["id", "parent_comment_id", "user_id", "text_content"]
     roots = with_usernames(roots.select("id", "post_id", "user_id", "text_content"), users)
     level2 = comments.join(roots.select(F.col("id").alias("parent_comment_id")),
-                           "parent_comment_id", "left_semi")
+                           "parent_comment_id", "left_semi").select(*cols)
     level3 = comments.join(level2.select(F.col("id").alias("parent_comment_id")),
-                           "parent_comment_id", "left_semi")
-    level3 = with_usernames(level3.select("id", "parent_comment_id", "user_id", "text_content"),
-                            users)
-    leaves = _children(level3, F.struct(*_node()))
-    empty = F.array().cast("array<struct<comment_id:bigint,username:string,text_content:string>>")
-    level2 = with_usernames(level2.select("id", "parent_comment_id", "user_id", "text_content"),
-                            users)
-    mids = (level2.join(leaves.withColumnRenamed("_parent", "id"), "id", "left")
-            .select("parent_comment_id",
-                    F.struct(*_node(), F.coalesce("children", empty).alias("children"))
-                    .alias("_obj")))
-    mid_groups = _children(mids, F.col("_obj"))
-    mid_type = "array<struct<comment_id:bigint,username:string,text_content:string,children:" \
-               "array<struct<comment_id:bigint,username:string,text_content:string>>>>"
-    return (roots.join(mid_groups.withColumnRenamed("_parent", "id"), "id", "left")
-            .select("post_id", "id",
-                    F.to_json(F.struct(*_node(),
-                                       F.coalesce("children", F.array().cast(mid_type))
-                                       .alias("children")), _JSON).alias("obj")))
-
-
-# Top-level comments of one post are first joined in contiguous id ranges of
-# this width, each range in its own task, so a post holding a large share of
-# all comments is not sorted and concatenated in a single task.
-ASSEMBLY_ID_RANGE = 1 << 16
+                           "parent_comment_id", "left_semi").select(*cols)
+    leaves = with_usernames(level3, users).select("id", "parent_comment_id",
+                                                  _leaf_text().alias("obj"))
+    under2 = _join_texts(leaves, "parent_comment_id", "obj", "_kids") \
+        .withColumnRenamed("parent_comment_id", "id")
+    mids = (with_usernames(level2, users).join(under2, "id", "left")
+            .select("id", "parent_comment_id", _with_children("_kids").alias("obj")))
+    under1 = _join_texts(mids, "parent_comment_id", "obj", "_kids") \
+        .withColumnRenamed("parent_comment_id", "id")
+    return roots.join(under1, "id", "left").select("post_id", "id",
+                                                   _with_children("_kids").alias("obj"))
 
 
 def _assemble(objects: DataFrame) -> DataFrame:
-    """``post_id, comment_tree``: objects joined into one array per post by id."""
-    ranged = objects.groupBy("post_id", F.floor(F.col("id") / ASSEMBLY_ID_RANGE).alias("_r")).agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("id", "obj"))),
-                                 lambda x: x["obj"]), ",").alias("_part"))
-    return ranged.groupBy("post_id").agg(
-        F.concat(F.lit("["),
-                 F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_r", "_part"))),
-                                          lambda x: x["_part"]), ","),
-                 F.lit("]")).alias("comment_tree"))
+    """``post_id, comment_tree``: top-level objects joined into one array per post by id."""
+    return _join_texts(objects, "post_id", "obj", "_all").select(
+        "post_id", F.concat(F.lit("["), F.col("_all"), F.lit("]")).alias("comment_tree"))
 
 
 def comment_tree(forum: S.Forum, post_id: int = 1) -> DataFrame:
@@ -116,12 +123,8 @@ def full_comment_trees(forum: S.Forum, ancestry: DataFrame | None = None) -> Dat
         F.col("id").alias("root_id"), F.col("post_id").alias("tree_post"))
     body = forum.comments.select("id", "user_id", "text_content")
     nodes = with_usernames(placed.join(root_posts, "root_id").join(body, "id"), forum.users)
-    obj = F.to_json(F.struct(*_node()), _JSON)
-    # The object without its closing brace, followed by an open children array.
-    opened = F.concat(F.expr("substring(_o, 1, length(_o) - 1)"), F.lit(',"children":['))
     pieces = nodes.select("tree_post", "root_id", "path", F.size("path").alias("depth"),
-                          obj.alias("_o")).select("tree_post", "root_id", "path", "depth",
-                                                  opened.alias("piece"))
+                          _opened_text().alias("piece"))
     per_root = pieces.groupBy("tree_post", "root_id").agg(
         F.sort_array(F.collect_list(F.struct("path", "depth", "piece"))).alias("_n"))
     arr = F.col("_n")
