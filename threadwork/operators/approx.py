@@ -1,4 +1,4 @@
-"""Sketch-based estimates: distinct counts (HyperLogLog++) and score quantiles.
+"""Sketch-based estimates: distinct counts (HyperLogLog sketches) and score quantiles.
 
 The sketches merge across partitions, so each estimate is one partial
 aggregate per task plus a merge, whatever the size of a group.
@@ -13,10 +13,10 @@ from threadwork import schema as S
 from threadwork.operators.lookups import vote_totals
 from threadwork.operators.migrate import legacy_names
 
-# Sketch sizes: log2 of the HLL register count for voters per topic (about
-# 0.8% standard error), and the relative standard deviation for legacy names.
+# Sketch sizes, as log2 of the HLL register count: about 0.8% standard error
+# for voters per topic and about 0.4% for the legacy name count.
 VOTERS_LG_K = 14
-NAMES_RSD = 0.004
+NAMES_LG_K = 16
 
 
 def approx_distinct_voters_per_topic(forum: S.Forum, lg_k: int = VOTERS_LG_K) -> DataFrame:
@@ -37,10 +37,14 @@ def approx_distinct_voters_per_topic(forum: S.Forum, lg_k: int = VOTERS_LG_K) ->
                     .cast("double").alias("voters")))
 
 
-def approx_legacy_user_count(legacy: S.Legacy, rsd: float = NAMES_RSD) -> DataFrame:
-    """One row: the estimated number of distinct names in the legacy export."""
+def approx_legacy_user_count(legacy: S.Legacy, lg_k: int = NAMES_LG_K) -> DataFrame:
+    """One row: the estimated number of distinct names in the legacy export.
+
+    Each task folds its names into a HyperLogLog sketch; only the sketches
+    are merged, so no exact distinct set is ever built.
+    """
     return legacy_names(legacy).agg(
-        F.approx_count_distinct("username", rsd).cast("double").alias("names"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("username", lg_k)).cast("double").alias("names"))
 
 
 def approx_score_quantiles_per_topic(forum: S.Forum, accuracy: int = 10000) -> DataFrame:
