@@ -1,6 +1,7 @@
 """Activity and moderation lookups, for one key or for every key at once.
 
-Single-key lookups pass their argument as a literal so the equality filter
+Presentation sorts break ties by id, so a sort key shared by many rows is
+still split across range partitions. Single-key lookups pass their argument as a literal so the equality filter
 reaches the Parquet scan; they join author and topic names only onto the few
 rows that survive the filter or the top-n. Whole-table forms rank with a
 window per key; ``row_number() <= n`` lets Spark keep only the top n rows per
@@ -62,14 +63,14 @@ def inactive_users(users: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFra
     return (users.where(F.col("last_logged_in_at").isNull()
                         | (F.col("last_logged_in_at") < cutoff(as_of)))
             .select("id", "username", "last_logged_in_at").distinct()
-            .orderBy(F.col("username").asc_nulls_last()))
+            .orderBy(F.col("username").asc_nulls_last(), "id"))
 
 
 def users_without_posts(forum: S.Forum) -> DataFrame:
     """Users no post names as author; by name."""
     authors = forum.posts.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id"))
     return (distinct_users(forum.users).join(authors, "id", "left_anti")
-            .select("id", "username").orderBy(F.col("username").asc_nulls_last()))
+            .select("id", "username").orderBy(F.col("username").asc_nulls_last(), "id"))
 
 
 def user_by_name(users: DataFrame, username: str) -> DataFrame:
@@ -82,7 +83,7 @@ def topics_without_posts(forum: S.Forum) -> DataFrame:
     """Topics no post belongs to; by name."""
     used = forum.posts.select(F.col("topic_id").alias("id"))
     return (forum.topics.join(used, "id", "left_anti").select("id", "name")
-            .orderBy(F.col("name").asc_nulls_last()))
+            .orderBy(F.col("name").asc_nulls_last(), "id"))
 
 
 def topic_by_name(topics: DataFrame, name: str) -> DataFrame:
