@@ -9,9 +9,10 @@ thread in one task.
 
 Full-depth trees cannot be a Spark struct type (its nesting would be
 unbounded), so they are assembled as text in preorder: every comment opens
-its object and the closing brackets are derived from the depth of the next
-comment. The preorder key is the comment's path of ids from its root, taken
-from :mod:`threadwork.operators.ancestry`.
+its object and the closing brackets are derived from the depth of the
+comment before. The preorder key is the comment's path of ids from its root,
+taken from :mod:`threadwork.operators.ancestry`; each subtree below a
+top-level comment is assembled in its own group.
 """
 
 from __future__ import annotations
@@ -125,8 +126,13 @@ def full_comment_trees(forum: S.Forum, ancestry: DataFrame | None = None) -> Dat
     nodes = with_usernames(placed.join(root_posts, "root_id").join(body, "id"), forum.users)
     pieces = nodes.select("tree_post", "root_id", "path", F.size("path").alias("depth"),
                           _opened_text().alias("piece"))
-    per_root = pieces.groupBy("tree_post", "root_id").agg(
-        F.sort_array(F.collect_list(F.struct("path", "depth", "piece"))).alias("_n"))
+    # Each subtree under a top-level comment is rendered as its own group; the
+    # top-level object then joins its subtree texts in two steps, so one huge
+    # top-level comment is spread over several tasks.
+    below = (pieces.where(F.col("depth") >= 2)
+             .withColumn("_top", F.element_at("path", 2))
+             .groupBy("root_id", "_top")
+             .agg(F.sort_array(F.collect_list(F.struct("path", "depth", "piece"))).alias("_n")))
     arr = F.col("_n")
 
     def joined(x, i):
@@ -137,10 +143,16 @@ def full_comment_trees(forum: S.Forum, ancestry: DataFrame | None = None) -> Dat
         ).otherwise(F.lit(""))
         return F.concat(closes, x["piece"])
 
+    # Close every object still open after the last one, down to the subtree's top.
     subtree = F.concat(F.array_join(F.transform(arr, joined), ""),
-                       F.repeat(F.lit("]}"), F.element_at(arr, -1)["depth"]))
-    rooted = per_root.select(F.col("tree_post").alias("post_id"), F.col("root_id").alias("id"),
-                             subtree.alias("obj"))
+                       F.repeat(F.lit("]}"), F.element_at(arr, -1)["depth"] - 1))
+    subtrees = below.select("root_id", F.col("_top").alias("id"), subtree.alias("obj"))
+    kids = _join_texts(subtrees, "root_id", "obj", "_kids")
+    rooted = (pieces.where(F.col("depth") == 1)
+              .select(F.col("tree_post").alias("post_id"), F.col("root_id").alias("id"), "piece")
+              .join(kids.withColumnRenamed("root_id", "id"), "id", "left")
+              .select("post_id", "id",
+                      F.concat("piece", F.coalesce("_kids", F.lit("")), F.lit("]}")).alias("obj")))
     trees = _assemble(rooted)
     return (forum.posts.select(F.col("id").alias("post_id")).join(trees, "post_id", "left")
             .select("post_id", F.coalesce("comment_tree", F.lit(EMPTY_TREE)).alias("comment_tree")))

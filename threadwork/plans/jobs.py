@@ -139,7 +139,8 @@ validate_migration = _reconcile(lambda lg, fm: validate.validate_migration(lg, f
 def migrate_into(spark: SparkSession, folder: str, store_root: str) -> TableStore:
     """Build, check (strictly) and publish the five tables as one store version.
 
-    The built tables are checkpointed once, checked, and only then written;
+    The built tables are written once to the checkpoint folder, checked, and
+    only then published;
     any broken rule raises before the store gets a new version. The next post
     and comment ids are recorded in the version's manifest.
     """
