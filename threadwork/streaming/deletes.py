@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadwork import schema as S
-from threadwork.operators.deletes import REMOVED, plan_deletes
+from threadwork.operators.deletes import CLEARED, REMOVED, plan_deletes
 from threadwork.sources.store import TableStore
 from threadwork.streaming import table_stream
 
@@ -44,17 +44,14 @@ def start_delete_requests(spark: SparkSession, folder: str, base: S.Forum, out_r
 def read_change_log(spark: SparkSession, out_root: str) -> DataFrame:
     """One row per affected ``(table_name, id)`` over all published batches."""
     store = TableStore(spark, f"{out_root.rstrip('/')}/tables")
-    logs = None
-    for v in store.committed():
-        part = store.read(LOG, v)
-        logs = part if logs is None else logs.unionByName(part)
-    if logs is None:
+    paths = [f"{store.version_path(v)}/{LOG}" for v in store.committed()]
+    if not paths:
         return spark.createDataFrame([], "table_name string, id bigint, change string")
+    logs = spark.read.parquet(*paths)
     return (logs.groupBy("table_name", "id")
-            .agg(F.max((F.col("change") == REMOVED).cast("int")).alias("_gone"),
-                 F.first("change").alias("_any"))
+            .agg(F.max((F.col("change") == REMOVED).cast("int")).alias("_gone"))
             .select("table_name", "id",
-                    F.when(F.col("_gone") == 1, F.lit(REMOVED)).otherwise(F.col("_any"))
+                    F.when(F.col("_gone") == 1, F.lit(REMOVED)).otherwise(F.lit(CLEARED))
                     .alias("change")))
 
 
