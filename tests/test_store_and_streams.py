@@ -143,3 +143,16 @@ def test_delete_stream_in_two_batches_equals_applying_all_at_once(spark, out_dir
     for name in ("users", "topics", "posts", "comments", "votes"):
         assert sorted(map(tuple, getattr(final, name).collect()), key=str) == \
             sorted(map(tuple, getattr(once, name).collect()), key=str)
+
+
+def test_streams_over_empty_tables_give_empty_results(spark, out_dir):
+    from threadwork import schema as S
+    folder = os.path.join(out_dir, "src")
+    spark.createDataFrame([], S.VOTES).write.parquet(os.path.join(folder, "forum_votes.parquet"))
+    spark.createDataFrame([], S.POST_SUBMISSIONS).write.parquet(
+        os.path.join(folder, "post_submissions.parquet"))
+    assert scores.stream_post_scores(spark, folder, os.path.join(out_dir, "s")).count() == 0
+    forum = jobs.read_forum(spark, data_dir("sf0.001"))
+    got = submissions.stream_post_submissions(spark, folder, forum, os.path.join(out_dir, "p"))
+    assert got.count() == 0
+    assert got.columns == ["submission_id", "post_id", "topic_id", "user_id", "accepted"]

@@ -36,3 +36,10 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
 
 def batch_folder(root: str, part: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{part}/batch={batch_id:012d}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

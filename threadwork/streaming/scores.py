@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadwork import schema as S
-from threadwork.streaming import batch_folder, table_stream
+from threadwork.streaming import batch_folder, exists, table_stream
 
 
 def start_post_scores(spark: SparkSession, folder: str, out_root: str,
@@ -33,7 +33,10 @@ def start_post_scores(spark: SparkSession, folder: str, out_root: str,
 
 def read_post_scores(spark: SparkSession, out_root: str) -> DataFrame:
     """``post_id, score, votes`` as of the latest batch that touched each post."""
-    rows = spark.read.parquet(f"{out_root.rstrip('/')}/totals")
+    path = f"{out_root.rstrip('/')}/totals"
+    if not exists(spark, path):
+        return spark.createDataFrame([], "post_id bigint, score bigint, votes bigint")
+    rows = spark.read.parquet(path)
     latest = rows.groupBy("post_id").agg(
         F.max_by(F.struct("score", "votes"), "batch").alias("_t"))
     return latest.select("post_id", F.coalesce(F.col("_t.score"), F.lit(0)).alias("score"),

@@ -17,15 +17,12 @@ from threadwork import schema as S
 from threadwork.operators.submissions import (arrival_order, new_posts, number_accepted,
                                               resolve_submissions, submission_results)
 from threadwork.session import materialize
-from threadwork.streaming import batch_folder, table_stream
+from threadwork.streaming import batch_folder, exists, table_stream
 
 
 def _earlier(spark: SparkSession, out_root: str, part: str, batch_id: int) -> DataFrame | None:
     path = f"{out_root.rstrip('/')}/{part}"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    if not exists(spark, path):
         return None
     rows = spark.read.parquet(path)
     return rows.where(F.col("batch") < batch_id).drop("batch")
@@ -61,7 +58,11 @@ def start_submissions(spark: SparkSession, folder: str, forum: S.Forum, out_root
 
 def read_submission_results(spark: SparkSession, out_root: str) -> DataFrame:
     """One row per handled submission (a replayed batch's copies collapse)."""
-    return (spark.read.parquet(f"{out_root.rstrip('/')}/results").drop("batch")
+    path = f"{out_root.rstrip('/')}/results"
+    if not exists(spark, path):
+        return spark.createDataFrame([], "submission_id bigint, post_id bigint, topic_id bigint, "
+                                         "user_id bigint, accepted boolean")
+    return (spark.read.parquet(path).drop("batch")
             .dropDuplicates(["submission_id"])
             .select("submission_id", "post_id", "topic_id", "user_id", "accepted"))
 
