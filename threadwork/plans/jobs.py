@@ -139,15 +139,17 @@ validate_migration = _reconcile(lambda lg, fm: validate.validate_migration(lg, f
 def migrate_into(spark: SparkSession, folder: str, store_root: str) -> TableStore:
     """Build, check (strictly) and publish the five tables as one store version.
 
-    The built tables are written once to the checkpoint folder, checked, and
-    only then published;
-    any broken rule raises before the store gets a new version. The next post
-    and comment ids are recorded in the version's manifest.
+    The built tables are checked and only then published; any broken rule
+    raises before the store gets a new version. The next post and comment ids
+    are recorded in the version's manifest.
     """
     legacy = read_legacy(spark, folder)
     built = mig.migrate(legacy)
-    forum = built.with_tables(**{n: materialize(df, f"migrated-{n}")
-                                 for n, df in built.tables().items()})
+    # Users, topics and votes read their ids from rows already written by the
+    # key assignment; posts and comments come out of joins over the export,
+    # so they are written once here instead of being re-joined by every check.
+    forum = built.with_tables(posts=materialize(built.posts, "migrated-posts"),
+                              comments=materialize(built.comments, "migrated-comments"))
     constraints.check_constraints(forum, strict=True)
     following = {r.table_name: r.next_id for r in mig.next_ids(forum).collect()}
     store = TableStore(spark, store_root)
