@@ -93,3 +93,16 @@ def append_submissions(subs: DataFrame, forum: S.Forum, already: DataFrame | Non
     resolved = resolve_submissions(subs, forum.topics, forum.users)
     numbered = number_accepted(resolved, next_post_id(forum.posts), order or submitted_order())
     return submission_results(numbered), new_posts(numbered)
+
+
+def late_submissions(subs: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
+    """Submissions received more than ``max_delay_seconds`` after they were made.
+
+    One row per submission id (repeated deliveries are copies):
+    ``submission_id, submitted_at, received_at, delay_seconds``, the delay in
+    whole seconds between client and server time.
+    """
+    delay = F.unix_seconds("received_at") - F.unix_seconds("submitted_at")
+    return (subs.select("submission_id", "submitted_at", "received_at").distinct()
+            .withColumn("delay_seconds", delay.cast("long"))
+            .where(F.col("delay_seconds") > max_delay_seconds))

@@ -431,6 +431,10 @@ def append_post_submissions(spark, folder, store_root: str | None = None):
     return store.read("submission_results")
 
 
+def late_submissions(spark, folder):
+    return subs_ops.late_submissions(read_submissions(spark, folder))
+
+
 def write_lookup_layouts(spark, folder, root: str | None = None):
     return layouts.write_lookup_layouts(spark, read_forum(spark, folder),
                                         _out(spark, root, "layouts"))
