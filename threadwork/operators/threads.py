@@ -94,9 +94,8 @@ def comment_tree(forum: S.Forum, post_id: int = 1) -> DataFrame:
     roots = forum.comments.where((F.col("post_id") == F.lit(post_id))
                                  & F.col("parent_comment_id").isNull())
     trees = _assemble(_root_objects(roots, forum.comments, forum.users))
-    one = forum.users.sparkSession.range(1).select(F.lit(post_id).cast("long").alias("post_id"))
-    return one.join(trees, "post_id", "left").select(
-        F.coalesce("comment_tree", F.lit(EMPTY_TREE)).alias("comment_tree"))
+    # A global aggregate always returns one row, with or without a tree.
+    return trees.agg(F.coalesce(F.max("comment_tree"), F.lit(EMPTY_TREE)).alias("comment_tree"))
 
 
 def comment_trees(forum: S.Forum) -> DataFrame:

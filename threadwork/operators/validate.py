@@ -20,9 +20,12 @@ CHECK_ORDER = ("users", "topics", "posts", "comments", "votes",
 
 
 def _check(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """Join two one-row counts into a check row."""
-    return (expected.select(F.col(expected.columns[0]).cast("long").alias("expected"))
-            .crossJoin(actual.select(F.col(actual.columns[0]).cast("long").alias("actual")))
+    """Combine two one-row counts into a check row (a union and one aggregate)."""
+    sides = (expected.select(F.col(expected.columns[0]).cast("long").alias("expected"),
+                             F.lit(None).cast("long").alias("actual"))
+             .unionByName(actual.select(F.lit(None).cast("long").alias("expected"),
+                                        F.col(actual.columns[0]).cast("long").alias("actual"))))
+    return (sides.agg(F.max("expected").alias("expected"), F.max("actual").alias("actual"))
             .select(F.lit(name).alias("check_name"), "expected", "actual",
                     (F.col("expected") == F.col("actual")).alias("ok")))
 
@@ -119,8 +122,9 @@ def validate_migration(legacy: S.Legacy, forum: S.Forum, strict: bool = False) -
 
 def table_counts(forum: S.Forum) -> DataFrame:
     """One row with the stored row count of each of the five tables."""
-    out = None
+    tagged = None
     for name, df in forum.tables().items():
-        one = df.agg(F.count(F.lit(1)).alias(name))
-        out = one if out is None else out.crossJoin(one)
-    return out
+        one = df.select(F.lit(name).alias("_table"))
+        tagged = one if tagged is None else tagged.unionByName(one)
+    return tagged.agg(*[F.count_if(F.col("_table") == name).alias(name)
+                        for name in forum.tables()])
