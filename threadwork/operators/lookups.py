@@ -32,14 +32,18 @@ def distinct_users(users: DataFrame) -> DataFrame:
 
 
 def with_usernames(df: DataFrame, users: DataFrame, user_col: str = "user_id",
-                   out: str = "username", how: str = "left") -> DataFrame:
+                   out: str = "username", how: str = "left", few: bool = True) -> DataFrame:
     """Attach the name of the user whose id is ``user_col``.
 
-    Only users referenced by ``df`` are kept before deduplication, so a small
-    ``df`` joins a small slice of the users table.
+    With ``few`` (a lookup's handful of rows) only the users referenced by
+    ``df`` are deduplicated and joined, a slice small enough to broadcast.
+    Whole-table forms pass ``few=False`` and join the deduplicated users
+    directly, so ``df`` is computed once.
     """
-    ids = df.select(F.col(user_col).alias("id")).where(F.col("id").isNotNull())
-    names = (users.join(ids, "id", "left_semi").select("id", "username").distinct()
+    if few:
+        ids = df.select(F.col(user_col).alias("id")).where(F.col("id").isNotNull())
+        users = users.join(ids, "id", "left_semi")
+    names = (users.select("id", "username").distinct()
              .select(F.col("id").alias(user_col), F.col("username").alias(out)))
     return df.join(names, user_col, how)
 
@@ -158,7 +162,7 @@ def latest_posts_per_topic(forum: S.Forum, n: int = 20) -> DataFrame:
     top = (forum.posts.select("id", "topic_id", "title", "url", "text_content", "user_id")
            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn"))
     topics = forum.topics.select(F.col("id").alias("topic_id"), F.col("name").alias("topic_name"))
-    return (with_usernames(top.join(topics, "topic_id", "inner"), forum.users)
+    return (with_usernames(top.join(topics, "topic_id", "inner"), forum.users, few=False)
             .select("topic_id", "topic_name", "id", "title", "url", "text_content", "username"))
 
 

@@ -63,19 +63,21 @@ def _join_texts(df: DataFrame, group: str, text: str, out: str) -> DataFrame:
                                  lambda x: x["_part"]), ",").alias(out))
 
 
-def _root_objects(roots: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
+def _root_objects(roots: DataFrame, comments: DataFrame, users: DataFrame,
+                  few: bool) -> DataFrame:
     """``post_id, id, obj`` (JSON text) for each top-level comment with two levels below."""
     cols = ["id", "parent_comment_id", "user_id", "text_content"]
-    roots = with_usernames(roots.select("id", "post_id", "user_id", "text_content"), users)
+    roots = with_usernames(roots.select("id", "post_id", "user_id", "text_content"), users,
+                           few=few)
     level2 = comments.join(roots.select(F.col("id").alias("parent_comment_id")),
                            "parent_comment_id", "left_semi").select(*cols)
     level3 = comments.join(level2.select(F.col("id").alias("parent_comment_id")),
                            "parent_comment_id", "left_semi").select(*cols)
-    leaves = with_usernames(level3, users).select("id", "parent_comment_id",
+    leaves = with_usernames(level3, users, few=few).select("id", "parent_comment_id",
                                                   _leaf_text().alias("obj"))
     under2 = _join_texts(leaves, "parent_comment_id", "obj", "_kids") \
         .withColumnRenamed("parent_comment_id", "id")
-    mids = (with_usernames(level2, users).join(under2, "id", "left")
+    mids = (with_usernames(level2, users, few=few).join(under2, "id", "left")
             .select("id", "parent_comment_id", _with_children("_kids").alias("obj")))
     under1 = _join_texts(mids, "parent_comment_id", "obj", "_kids") \
         .withColumnRenamed("parent_comment_id", "id")
@@ -93,7 +95,7 @@ def comment_tree(forum: S.Forum, post_id: int = 1) -> DataFrame:
     """One row: the three-level JSON tree of one post (``[]`` if it has none)."""
     roots = forum.comments.where((F.col("post_id") == F.lit(post_id))
                                  & F.col("parent_comment_id").isNull())
-    trees = _assemble(_root_objects(roots, forum.comments, forum.users))
+    trees = _assemble(_root_objects(roots, forum.comments, forum.users, few=True))
     # A global aggregate always returns one row, with or without a tree.
     return trees.agg(F.coalesce(F.max("comment_tree"), F.lit(EMPTY_TREE)).alias("comment_tree"))
 
@@ -101,7 +103,7 @@ def comment_tree(forum: S.Forum, post_id: int = 1) -> DataFrame:
 def comment_trees(forum: S.Forum) -> DataFrame:
     """Every post with its three-level JSON tree (``[]`` without top-level comments)."""
     roots = forum.comments.where(F.col("parent_comment_id").isNull())
-    trees = _assemble(_root_objects(roots, forum.comments, forum.users))
+    trees = _assemble(_root_objects(roots, forum.comments, forum.users, few=False))
     return (forum.posts.select(F.col("id").alias("post_id")).join(trees, "post_id", "left")
             .select("post_id", F.coalesce("comment_tree", F.lit(EMPTY_TREE)).alias("comment_tree")))
 
@@ -122,7 +124,8 @@ def full_comment_trees(forum: S.Forum, ancestry: DataFrame | None = None) -> Dat
     root_posts = forum.comments.where(F.col("parent_comment_id").isNull()).select(
         F.col("id").alias("root_id"), F.col("post_id").alias("tree_post"))
     body = forum.comments.select("id", "user_id", "text_content")
-    nodes = with_usernames(placed.join(root_posts, "root_id").join(body, "id"), forum.users)
+    nodes = with_usernames(placed.join(root_posts, "root_id").join(body, "id"), forum.users,
+                           few=False)
     pieces = nodes.select("tree_post", "root_id", "path", F.size("path").alias("depth"),
                           _opened_text().alias("piece"))
     # Each subtree under a top-level comment is rendered as its own group; the
