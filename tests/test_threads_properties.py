@@ -147,3 +147,56 @@ def test_full_and_three_level_trees_match_brute_force(spark):
 def test_trees_assembled_over_many_id_ranges_keep_order(spark, monkeypatch):
     monkeypatch.setattr(threads, "ASSEMBLY_ID_RANGE", 3)
     test_full_and_three_level_trees_match_brute_force(spark)
+
+
+@pytest.mark.parametrize("seed", [3, 11])
+def test_random_parent_graphs_match_brute_force(spark, seed):
+    import random
+    rnd = random.Random(seed)
+    n = 60
+    edges = []
+    for i in range(1, n + 1):
+        roll = rnd.random()
+        if roll < 0.2:
+            parent = None
+        elif roll < 0.25:
+            parent = 1000 + i          # a parent id that is no comment
+        else:
+            parent = rnd.randint(1, n)  # anywhere, loops included
+        edges.append((i, rnd.randint(1, 4), parent))
+    anc = ancestry.comment_ancestry(comments_df(spark, edges))
+    expect = brute(edges)
+    depths = {r.id: (r.root_id, r.depth) for r in ancestry.comment_depths(anc).collect()}
+    loops = {r.id: r.cycle_length for r in ancestry.parent_cycles(anc).collect()}
+    below = {r.id: r.descendants for r in ancestry.comment_descendant_counts(anc).collect()}
+    counts = {i: 0 for i, _, _ in edges}
+    for i, (status, walk, loop) in expect.items():
+        if status == "root":
+            assert depths[i] == ((walk[-1] if walk else i), len(walk) + 1)
+        else:
+            assert depths[i] == (None, None)
+        assert loops.get(i) == loop
+        for a in set(walk):
+            if a in counts and a != i:
+                counts[a] += 1
+    assert below == counts
+
+
+@pytest.mark.parametrize("seed", [5])
+def test_random_delete_closures_match_brute_force(spark, seed):
+    import random
+    rnd = random.Random(seed)
+    n = 60
+    edges = [(i, rnd.randint(1, 3), None if rnd.random() < 0.2 else rnd.randint(1, n))
+             for i in range(1, n + 1)]
+    seeds = rnd.sample(range(1, n + 1), 4) + [999]
+    post = {i: p for i, p, _ in edges}
+    gone, frontier = set(), [s for s in seeds if s in post]
+    while frontier:
+        gone |= set(frontier)
+        frontier = [i for i, p, par in edges
+                    if par in set(frontier) and post.get(par) == p and i not in gone]
+    got = {r.id for r in deletes.comment_closure(
+        comments_df(spark, edges), spark.createDataFrame([(s,) for s in seeds], "id long"))
+        .collect()}
+    assert got == gone
