@@ -156,3 +156,16 @@ def test_streams_over_empty_tables_give_empty_results(spark, out_dir):
     got = submissions.stream_post_submissions(spark, folder, forum, os.path.join(out_dir, "p"))
     assert got.count() == 0
     assert got.columns == ["submission_id", "post_id", "topic_id", "user_id", "accepted"]
+
+
+def test_comment_deletes_carry_unchanged_tables(spark, out_dir):
+    folder = data_dir("sf0.01")
+    root = os.path.join(out_dir, "forum")
+    removed = jobs.delete_comments(spark, folder, store_root=root).count()
+    store = TableStore(spark, root)
+    manifest = store.manifest()
+    assert set(manifest["paths"]) == {"users", "topics", "posts", "votes"}
+    assert not os.path.exists(os.path.join(store.version_path(store.latest()), "posts"))
+    base = jobs.read_forum(spark, folder)
+    assert store.read("posts").count() == base.posts.count()
+    assert store.read("comments").count() == base.comments.count() - removed

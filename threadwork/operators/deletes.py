@@ -26,6 +26,19 @@ from threadwork.session import materialize
 ENTITIES = ("user", "topic", "post", "comment")
 REMOVED, CLEARED = "removed", "user_cleared"
 
+# The tables each kind of request can change.
+CHANGES = {
+    "user": ("users", "topics", "posts", "comments", "votes"),
+    "topic": ("topics", "posts", "comments", "votes"),
+    "post": ("posts", "comments", "votes"),
+    "comment": ("comments",),
+}
+
+
+def changed_tables(entities: tuple[str, ...]) -> set[str]:
+    """Tables that requests of the given kinds may change; the rest stay as they are."""
+    return {t for e in entities for t in CHANGES[e]}
+
 
 @dataclass(frozen=True)
 class DeleteOutcome:

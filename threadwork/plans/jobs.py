@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from threadwork.operators import activity, ancestry, approx, constraints, deletes, lookups
 from threadwork.operators import migrate as mig
 from threadwork.operators import submissions as subs_ops
+from threadwork import schema as S
 from threadwork.operators import threads, validate
 from threadwork.session import materialize, scratch_path
 from threadwork.sources import layouts
 from threadwork.sources.store import TableStore
 from threadwork.sources.tables import (legacy_rows, read_delete_requests, read_forum,
-                                       read_legacy, read_submissions)
+                                       read_legacy, read_submissions, table_path)
 from threadwork.streaming import deletes as stream_deletes
 from threadwork.streaming import scores as stream_scores
 from threadwork.streaming import submissions as stream_subs
@@ -396,9 +397,12 @@ def _deletes(entities):
         forum = read_forum(spark, folder)
         outcome = deletes.plan_deletes(forum, read_delete_requests(spark, folder), entities)
         store = TableStore(spark, _out(spark, store_root, "forum-store"))
-        tables = dict(outcome.forum.tables())
+        changed = deletes.changed_tables(entities)
+        tables = {t: df for t, df in outcome.forum.tables().items() if t in changed}
         tables["changes"] = outcome.changes
-        store.publish(tables, meta={"deleted": list(entities)})
+        carried = {t: table_path(folder, f"forum_{t}") for t in S.FORUM_TABLES
+                   if t not in changed}
+        store.publish(tables, meta={"deleted": list(entities)}, carried=carried)
         return store.read("changes")
     return job
 
@@ -454,5 +458,6 @@ def stream_post_submissions(spark, folder, out_root: str | None = None):
 
 
 def stream_delete_requests(spark, folder, out_root: str | None = None):
+    paths = {t: table_path(folder, f"forum_{t}") for t in S.FORUM_TABLES}
     return stream_deletes.stream_delete_requests(spark, folder, read_forum(spark, folder),
-                                                 _out(spark, out_root, "deletes"))
+                                                 _out(spark, out_root, "deletes"), paths)

@@ -1,8 +1,9 @@
 """Carrying out delete requests as they arrive.
 
 Each micro-batch applies its requests to the newest published version of the
-forum tables and publishes the tables after the change, with the batch's
-change log, as the next version of a :class:`TableStore`. A batch replayed
+forum tables and publishes the tables it changed, with the batch's change
+log, as the next version of a :class:`TableStore`; unchanged tables are
+carried over by reference. A batch replayed
 after a stop meets tables that already hold its effect, so it changes
 nothing more. The overall change log is the union of the versions' logs,
 one row per ``(table_name, id)``; a row that was cleared and later removed is
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadwork import schema as S
-from threadwork.operators.deletes import CLEARED, REMOVED, plan_deletes
+from threadwork.operators.deletes import (CLEARED, ENTITIES, REMOVED, changed_tables,
+                                         plan_deletes)
 from threadwork.sources.store import TableStore
 from threadwork.streaming import table_stream
 
@@ -23,17 +25,30 @@ LOG = "changes"
 
 
 def start_delete_requests(spark: SparkSession, folder: str, base: S.Forum, out_root: str,
-                          available_now: bool = True):
-    """Start the stream over ``delete_requests``; returns the ``StreamingQuery``."""
+                          available_now: bool = True, base_paths: dict[str, str] | None = None):
+    """Start the stream over ``delete_requests``; returns the ``StreamingQuery``.
+
+    Each batch rewrites only the tables its kinds of request can change; the
+    others are carried over from the previous version (or from
+    ``base_paths``, where the base tables are stored, for the first batch).
+    """
     store = TableStore(spark, f"{out_root.rstrip('/')}/tables")
     requests = table_stream(spark, folder, "delete_requests", S.DELETE_REQUESTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = store.read_forum() if store.latest() is not None else base
-        outcome = plan_deletes(current, batch)
-        tables = dict(outcome.forum.tables())
+        first = store.latest() is None
+        current = base if first else store.read_forum()
+        present = {r.entity for r in batch.select("entity").distinct().collect()}
+        kinds = tuple(e for e in ENTITIES if e in present)
+        outcome = plan_deletes(current, batch, kinds)
+        changed = changed_tables(kinds)
+        if first and base_paths is None:
+            changed = set(S.FORUM_TABLES)
+        tables = {t: df for t, df in outcome.forum.tables().items() if t in changed}
         tables[LOG] = outcome.changes
-        store.publish(tables, meta={"batch_id": batch_id})
+        carried = {t: (base_paths[t] if first else store.table_path(t))
+                   for t in S.FORUM_TABLES if t not in changed}
+        store.publish(tables, meta={"batch_id": batch_id}, carried=carried)
 
     writer = (requests.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{out_root.rstrip('/')}/_progress"))
@@ -56,6 +71,7 @@ def read_change_log(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def stream_delete_requests(spark: SparkSession, folder: str, base: S.Forum,
-                           out_root: str) -> DataFrame:
-    start_delete_requests(spark, folder, base, out_root).awaitTermination()
+                           out_root: str, base_paths: dict[str, str] | None = None) -> DataFrame:
+    start_delete_requests(spark, folder, base, out_root,
+                          base_paths=base_paths).awaitTermination()
     return read_change_log(spark, out_root)
