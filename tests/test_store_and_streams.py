@@ -48,6 +48,8 @@ def test_append_submissions_twice_appends_once(spark, out_dir):
     second = sorted(jobs.append_post_submissions(spark, folder, store_root=root).collect())
     assert first == second
     assert TableStore(spark, root).read("posts").count() == posts_after_first
+    # Only the new posts were written; the original table is carried as a part.
+    assert len(TableStore(spark, root).table_paths("posts")) == 3
     accepted = [r for r in first if r.accepted]
     base = spark.read.parquet(os.path.join(folder, "forum_posts.parquet"))
     assert posts_after_first == base.count() + len(accepted)
@@ -165,6 +167,7 @@ def test_comment_deletes_carry_unchanged_tables(spark, out_dir):
     store = TableStore(spark, root)
     manifest = store.manifest()
     assert set(manifest["paths"]) == {"users", "topics", "posts", "votes"}
+    assert all(len(parts) == 1 for parts in manifest["paths"].values())
     assert not os.path.exists(os.path.join(store.version_path(store.latest()), "posts"))
     base = jobs.read_forum(spark, folder)
     assert store.read("posts").count() == base.posts.count()

@@ -400,7 +400,7 @@ def _deletes(entities):
         changed = deletes.changed_tables(entities)
         tables = {t: df for t, df in outcome.forum.tables().items() if t in changed}
         tables["changes"] = outcome.changes
-        carried = {t: table_path(folder, f"forum_{t}") for t in S.FORUM_TABLES
+        carried = {t: [table_path(folder, f"forum_{t}")] for t in S.FORUM_TABLES
                    if t not in changed}
         store.publish(tables, meta={"deleted": list(entities)}, carried=carried)
         return store.read("changes")
@@ -417,8 +417,10 @@ apply_delete_requests = _deletes(deletes.ENTITIES)
 def append_post_submissions(spark, folder, store_root: str | None = None):
     """Append accepted submissions to the posts table in a new store version.
 
-    The store keeps the per-submission results next to the tables; a rerun
-    skips submissions already in them, so nothing is appended twice.
+    Only the new posts are written; the existing posts and the other tables
+    are carried into the version by path. The store keeps the per-submission
+    results next to the tables; a rerun skips submissions already in them,
+    so nothing is appended twice.
     """
     store = TableStore(spark, _out(spark, store_root, "forum-store"))
     seeded = store.latest() is not None
@@ -429,9 +431,13 @@ def append_post_submissions(spark, folder, store_root: str | None = None):
     results = materialize(results, "submission-results")
     added = materialize(added, "submitted-posts")
     all_results = results if already is None else already.unionByName(results)
-    tables = dict(forum.with_tables(posts=forum.posts.unionByName(added)).tables())
-    tables["submission_results"] = all_results
-    store.publish(tables, meta={"appended": "post_submissions"})
+
+    def parts(t: str) -> list[str]:
+        return store.table_paths(t) if seeded else [table_path(folder, f"forum_{t}")]
+
+    carried = {t: parts(t) for t in S.FORUM_TABLES}
+    store.publish({"posts": added, "submission_results": all_results},
+                  meta={"appended": "post_submissions"}, carried=carried)
     return store.read("submission_results")
 
 
@@ -458,6 +464,6 @@ def stream_post_submissions(spark, folder, out_root: str | None = None):
 
 
 def stream_delete_requests(spark, folder, out_root: str | None = None):
-    paths = {t: table_path(folder, f"forum_{t}") for t in S.FORUM_TABLES}
+    paths = {t: [table_path(folder, f"forum_{t}")] for t in S.FORUM_TABLES}
     return stream_deletes.stream_delete_requests(spark, folder, read_forum(spark, folder),
                                                  _out(spark, out_root, "deletes"), paths)

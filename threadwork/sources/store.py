@@ -4,8 +4,9 @@ Parquet has no multi-table transaction. Each publish writes every table into a
 new version folder ``<root>/v00000007/<table>`` and only then writes the
 marker ``_COMMITTED`` holding the manifest. Readers take the newest version
 with a marker, so they see the previous complete version until the marker
-exists. A version may also carry an unchanged table by the path it is
-already stored at, so a change to one table does not rewrite the others.
+exists. A version may also carry tables, or parts of a table, by the paths
+they are already stored at, so a change to one table does not rewrite the
+others and an append writes only the new rows.
 A run that stops midway leaves a folder without marker, which
 readers ignore; the next run picks a higher version number and never writes
 into it. Versions are immutable. The store assumes a single writer at a time.
@@ -75,16 +76,16 @@ class TableStore:
         return json.loads("\n".join(lines))
 
     # -- reading ---------------------------------------------------------
-    def table_path(self, table: str, version: int | None = None) -> str:
-        """Where a table of a version is stored (its own folder, or a carried path)."""
+    def table_paths(self, table: str, version: int | None = None) -> list[str]:
+        """Where a table of a version is stored: its own folder and/or carried parts."""
         v = self.latest() if version is None else version
         if v is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         carried = self.manifest(v).get("paths", {})
-        return carried.get(table, f"{self.version_path(v)}/{table}")
+        return list(carried.get(table, [f"{self.version_path(v)}/{table}"]))
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(table, version))
+        return self.spark.read.parquet(*self.table_paths(table, version))
 
     def has(self, table: str, version: int | None = None) -> bool:
         v = self.latest() if version is None else version
@@ -95,23 +96,26 @@ class TableStore:
 
     # -- writing ---------------------------------------------------------
     def publish(self, tables: dict[str, DataFrame], meta: dict | None = None,
-                carried: dict[str, str] | None = None) -> int:
+                carried: dict[str, list[str]] | None = None) -> int:
         """Write the tables as one new version and commit it; return its number.
 
-        ``carried`` names unchanged tables by the path they are already stored
-        at; the version refers to them instead of writing them again. Those
-        paths must not be changed afterwards.
+        ``carried`` lists, per table, parts already stored elsewhere that the
+        version refers to instead of writing them again: an unchanged table
+        is carried whole, and a table that is also in ``tables`` is the
+        carried parts plus the newly written rows (an append). Carried paths
+        must not be changed afterwards.
         """
         existing = self._version_dirs()
         version = (existing[-1] if existing else 0) + 1
         base = self.version_path(version)
-        counts = {}
+        paths = {name: list(parts) for name, parts in (carried or {}).items()}
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{base}/{name}")
-            counts[name] = self.spark.read.parquet(f"{base}/{name}").count()
-        for name, path in (carried or {}).items():
-            counts[name] = self.spark.read.parquet(path).count()
-        body = json.dumps({"version": version, "tables": counts, "paths": dict(carried or {}),
+            if name in paths:
+                paths[name].append(f"{base}/{name}")
+        counts = {name: self.spark.read.parquet(*paths.get(name, [f"{base}/{name}"])).count()
+                  for name in set(tables) | set(paths)}
+        body = json.dumps({"version": version, "tables": counts, "paths": paths,
                            "meta": meta or {}}, sort_keys=True)
         out = self._fs.create(self._path(f"{base}/{MARKER}"), False)
         try:

@@ -25,7 +25,8 @@ LOG = "changes"
 
 
 def start_delete_requests(spark: SparkSession, folder: str, base: S.Forum, out_root: str,
-                          available_now: bool = True, base_paths: dict[str, str] | None = None):
+                          available_now: bool = True,
+                          base_paths: dict[str, list[str]] | None = None):
     """Start the stream over ``delete_requests``; returns the ``StreamingQuery``.
 
     Each batch rewrites only the tables its kinds of request can change; the
@@ -46,7 +47,7 @@ def start_delete_requests(spark: SparkSession, folder: str, base: S.Forum, out_r
             changed = set(S.FORUM_TABLES)
         tables = {t: df for t, df in outcome.forum.tables().items() if t in changed}
         tables[LOG] = outcome.changes
-        carried = {t: (base_paths[t] if first else store.table_path(t))
+        carried = {t: (base_paths[t] if first else store.table_paths(t))
                    for t in S.FORUM_TABLES if t not in changed}
         store.publish(tables, meta={"batch_id": batch_id}, carried=carried)
 
@@ -71,7 +72,8 @@ def read_change_log(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def stream_delete_requests(spark: SparkSession, folder: str, base: S.Forum,
-                           out_root: str, base_paths: dict[str, str] | None = None) -> DataFrame:
+                           out_root: str,
+                           base_paths: dict[str, list[str]] | None = None) -> DataFrame:
     start_delete_requests(spark, folder, base, out_root,
                           base_paths=base_paths).awaitTermination()
     return read_change_log(spark, out_root)
