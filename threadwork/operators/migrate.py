@@ -120,10 +120,27 @@ def migrate(legacy: S.Legacy) -> S.Forum:
 
 def next_ids(forum: S.Forum) -> DataFrame:
     """Next post and comment id: max + 1, or 2 for an empty table."""
+    return next_ids_of(forum.posts, forum.comments)
+
+
+def next_ids_of(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """``table_name, next_id`` for the given post and comment rows (only ``id`` is read)."""
     def one(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.coalesce(F.max("id") + 1, F.lit(2)).cast("long").alias("next_id")) \
                  .select(F.lit(name).alias("table_name"), "next_id")
-    return one("posts", forum.posts).unionByName(one("comments", forum.comments))
+    return one("posts", posts).unionByName(one("comments", comments))
+
+
+def next_ids_of_export(legacy: S.Legacy) -> DataFrame:
+    """:func:`next_ids` of the migration, from the legacy rows it keeps.
+
+    Posts keep their ids when their trimmed topic is non-empty and comments
+    keep theirs when their post is kept, so no key needs to be assigned.
+    """
+    kept_posts = legacy.bad_posts.where(stripped_or_null("topic").isNotNull()).select("id")
+    kept_comments = legacy.bad_comments.join(
+        kept_posts.select(F.col("id").alias("post_id")), "post_id", "left_semi").select("id")
+    return next_ids_of(kept_posts, kept_comments)
 
 
 def append_rows(table: DataFrame, rows: DataFrame, order: list,

@@ -91,7 +91,7 @@ def build_votes(spark, folder):
 
 
 def next_ids(spark, folder):
-    return mig.next_ids(mig.migrate(read_legacy(spark, folder)))
+    return mig.next_ids_of_export(read_legacy(spark, folder))
 
 
 def migration_blockers(spark, folder):
