@@ -121,20 +121,34 @@ def approx_legacy_user_count(spark, folder):
     return approx.approx_legacy_user_count(read_legacy(spark, folder))
 
 
-def _reconcile(check):
-    def job(spark, folder):
-        legacy = read_legacy(spark, folder)
-        forum = mig.migrate(legacy)
-        return check(legacy, forum)
-    return job
+def reconcile_users(spark, folder):
+    legacy = read_legacy(spark, folder)
+    return validate.reconcile_users(legacy, mig.build_users(legacy))
+
+
+def reconcile_topics(spark, folder):
+    legacy = read_legacy(spark, folder)
+    return validate.reconcile_topics(legacy, mig.build_topics(legacy.bad_posts))
+
+
+def reconcile_posts(spark, folder):
+    legacy = read_legacy(spark, folder)
+    return validate.reconcile_posts(legacy, build_posts(spark, folder))
 
 
-reconcile_users = _reconcile(lambda lg, fm: validate.reconcile_users(lg, fm.users))
-reconcile_topics = _reconcile(lambda lg, fm: validate.reconcile_topics(lg, fm.topics))
-reconcile_posts = _reconcile(lambda lg, fm: validate.reconcile_posts(lg, fm.posts))
-reconcile_comments = _reconcile(lambda lg, fm: validate.reconcile_comments(lg, fm.comments))
-reconcile_votes = _reconcile(lambda lg, fm: validate.reconcile_votes(lg, fm.votes))
-validate_migration = _reconcile(lambda lg, fm: validate.validate_migration(lg, fm))
+def reconcile_comments(spark, folder):
+    legacy = read_legacy(spark, folder)
+    return validate.reconcile_comments(legacy, build_comments(spark, folder))
+
+
+def reconcile_votes(spark, folder):
+    legacy = read_legacy(spark, folder)
+    return validate.reconcile_votes(legacy, build_votes(spark, folder))
+
+
+def validate_migration(spark, folder):
+    legacy = read_legacy(spark, folder)
+    return validate.validate_migration(legacy, mig.migrate(legacy))
 
 
 def migrate_into(spark: SparkSession, folder: str, store_root: str) -> TableStore:
