@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadwork.llm import mixing, quality, simhash
+from threadwork.llm import decontaminate, mixing, passages, quality, simhash
 from threadwork.session import materialize
 from threadwork.sources.tables import table_path
 
@@ -33,12 +33,31 @@ def _held_out(parts: int, kept_out: int) -> Column:
                       F.lit(False))
 
 
+def training_labels(spark: SparkSession, folder: str, column: str, parts: int, kept_out: int) -> DataFrame:
+    """(doc_id, label) of the documents that a classifier may learn from."""
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    return labels.where(~_held_out(parts, kept_out)).select("doc_id", F.col(column).alias("label"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; a fifth of the labels is kept out to test with."""
     docs = spark.read.parquet(table_path(folder, "documents"))
-    labels = spark.read.parquet(table_path(folder, "labels"))
-    seen = labels.where(~_held_out(5, 0)).select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit_quality(docs, seen)
+    model = quality.fit_quality(docs, training_labels(spark, folder, "quality", 5, 0))
     return (quality.score_quality(docs.select("doc_id", "text"), model)
             .select("doc_id", _held_out(5, 0).alias("held_out"), "score",
                     (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    return passages.repeated_passages(docs, least_words=50).select(
+        "doc_id", "start_word", "n_words", "first_doc_id")
+
+
+def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, verbatim or with other values."""
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    items = spark.read.parquet(table_path(folder, "benchmark"))
+    return decontaminate.contaminated_documents(docs, items).select(
+        "doc_id", "item_id", "matched_words", "item_words", "verbatim")

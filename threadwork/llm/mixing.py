@@ -110,3 +110,24 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_epochs: f
     return (even.unionByName(edge)
             .withColumn("taken", (F.col("_epochs") * F.col("size") + F.col("_more")).cast("bigint"))
             .select(*docs.columns, "source_size", "target", "taken"))
+
+
+def repeat_documents(mixed: DataFrame) -> DataFrame:
+    """Carry out a mix: one row per copy of a document that is taken, none for the others.
+
+    ``mixed`` is a result of :func:`mix_sources` with the column text. Adds
+    copy, counted from 1. A copy taken in part keeps its first words, joined
+    by spaces; its ``n_chars``, if there, is counted anew.
+    """
+    rest = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    part = rest < F.col("size")
+    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)),
+                                       F.lit(1), rest.cast("int")), " ")
+    copies = (mixed.where("taken > 0")
+              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+              .withColumn("_part", part)
+              .withColumn("text", F.when(F.col("_part"), first_words).otherwise(F.col("text"))))
+    if "n_chars" in mixed.columns:
+        copies = copies.withColumn("n_chars", F.when(F.col("_part"), F.length("text").cast("bigint"))
+                                   .otherwise(F.col("n_chars")))
+    return copies.drop("_part")

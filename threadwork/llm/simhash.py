@@ -180,3 +180,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     members = named.join(least, "component").select("bits", "component_id")
     return found.join(members, "bits").select(F.col("id").alias(id_column), "bits", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """One document of each near-duplicate group, the one with the least doc_id; columns unchanged.
+
+    Of repeated rows one stays; different texts under that one id all stay.
+    Rows with a null id cannot be told apart and all stay.
+    """
+    named = docs.where(F.col("doc_id").isNotNull())
+    kept = near_duplicate_groups(named, shingle_words, max_distance).where(
+        "doc_id = component_id").select("doc_id").distinct()
+    return (named.join(kept, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
+            .dropDuplicates(["doc_id", "_text"]).drop("_text")
+            .unionByName(docs.where(F.col("doc_id").isNull())))
