@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadwork.llm import decontaminate, mixing, passages, quality, simhash
+from threadwork.llm import decontaminate, licenses, mixing, passages, quality, simhash, toxicity
 from threadwork.session import materialize
 from threadwork.sources.tables import table_path
 
@@ -61,3 +61,17 @@ def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFram
     items = spark.read.parquet(table_path(folder, "benchmark"))
     return decontaminate.contaminated_documents(docs, items).select(
         "doc_id", "item_id", "matched_words", "item_words", "verbatim")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence texts and notices found in documents."""
+    return licenses.find_licenses(spark.read.parquet(table_path(folder, "documents")))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a third of the labels is kept out to test with."""
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    model = toxicity.fit_toxicity(docs, training_labels(spark, folder, "toxic", 3, 1))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", _held_out(3, 1).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -137,15 +137,16 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS,
     leaders = texts.groupBy("text_key").agg(F.min("doc_id").alias("leader"))
     each = (texts.select("doc_id", "text_key", F.explode(F.arrays_zip("suffixes", "places")).alias("s"))
             .select("doc_id", "text_key", F.col("s.suffixes").alias("suffix"), F.col("s.places").alias("place")))
-    shared = (each.groupBy("suffix").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"))
-              .where("a <> b").select("suffix"))
+    # Written out, so that the join reads both sides anew and a very common suffix can be split.
+    shared = materialize(each.groupBy("suffix").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"))
+                         .where("a <> b").select("suffix"), "shared-suffixes")
     places = (each.join(shared, "suffix").groupBy("doc_id", "text_key")
               .agg(F.collect_set("place").alias("places")))
     searched = places.join(leaders, "text_key").where("doc_id = leader").drop("leader")
     runs = materialize(_runs_around(known.join(searched, ["doc_id", "text_key"]), least_words,
                                     suffix_words), "passage-runs")
-    first = (runs.groupBy("run").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-             .where("first_doc_id < last").drop("last"))
+    first = materialize(runs.groupBy("run").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+                        .where("first_doc_id < last").drop("last"), "repeated-runs")
     hits = runs.join(first, "run").where("doc_id > first_doc_id")
     by_start = Window.partitionBy("doc_id", "text_key").orderBy("start")
     apart = F.col("start") > F.coalesce(F.lag("start").over(by_start), F.lit(-1 << 30)) + least_words

@@ -48,7 +48,7 @@ class TextBlock:
         return len(self.offsets) - 1
 
 
-def text_blocks(column: pa.Array, limit: int = 4 * BLOCK_BYTES,
+def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES,
                 max_rows: int = 4096) -> Iterator[TextBlock]:
     """Cut a string column into blocks of whole rows of about ``limit`` bytes.
 
@@ -132,12 +132,18 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span; spans are given in ascending order.
+    """A 64-bit hash of each byte span; spans are given in ascending order."""
+    return hash_prefixes(data, starts, ends, [])[0]
 
+
+def hash_prefixes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """Hashes of whole spans, then of their first ``size`` bytes for each of ``sizes``.
+
+    A span is its own prefix if it is shorter.
     Prefix sums of ``byte * base**position`` give any span's hash by one
     subtraction. They are built over about ``BLOCK_BYTES`` at a time.
     """
-    out = np.empty(len(starts), dtype=np.uint64)
+    out = np.empty((len(sizes) + 1, len(starts)), dtype=np.uint64)
     i = 0
     while i < len(starts):
         origin = int(starts[i])
@@ -149,7 +155,10 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         # Bytes count from 1, so that a leading zero byte changes the hash.
         np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * powers[:len(piece)], out=sums[1:])
         s, e = starts[i:j] - origin, ends[i:j] - origin
-        out[i:j] = (sums[e] - sums[s]) * inverse[s]
+        before, scale = sums[s], inverse[s]
+        out[0, i:j] = (sums[e] - before) * scale
+        for k, size in enumerate(sizes, start=1):
+            out[k, i:j] = (sums[np.minimum(e, s + size)] - before) * scale
         i = j
     return mix(out)
 
