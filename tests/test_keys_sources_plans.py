@@ -100,5 +100,14 @@ def test_no_python_functions_in_plans(spark):
 
 
 def test_per_key_top_n_is_limited_before_the_shuffle(spark):
-    plan = _plan(jobs.latest_comments_per_user(spark, data_dir("sf0.01")))
-    assert "WindowGroupLimit" in plan
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (jobs.latest_comments_per_user, jobs.latest_posts_per_user):
+            lines = _plan(job(spark, data_dir("sf0.01"))).splitlines()
+            limits = [n for n, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+            shuffles = [n for n, line in enumerate(lines) if "Exchange hashpartitioning(user_id" in line]
+            # A plan is printed from its end: the partial limit stands below the shuffle by user.
+            assert limits and any(n < limits[0] for n in shuffles)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from threadwork.plans import jobs
-from threadwork.sources.store import TableStore
+from threadwork.sources.store import TableStore, open_forum_store
 from threadwork.streaming import scores, submissions
 
 
@@ -48,13 +48,44 @@ def test_append_submissions_twice_appends_once(spark, out_dir):
     second = sorted(jobs.append_post_submissions(spark, folder, store_root=root).collect())
     assert first == second
     assert TableStore(spark, root).read("posts").count() == posts_after_first
-    # Only the new posts were written; the original table is carried as a part.
+    # Only the new posts were written; the table copied at first is carried as a part.
     assert len(TableStore(spark, root).table_paths("posts")) == 3
     accepted = [r for r in first if r.accepted]
     base = spark.read.parquet(os.path.join(folder, "forum_posts.parquet"))
     assert posts_after_first == base.count() + len(accepted)
 
 
+def test_changes_to_one_store_keep_each_other(spark, out_dir):
+    folder, root = os.path.join(out_dir, "src"), os.path.join(out_dir, "forum")
+    shutil.copytree(data_dir("sf0.01"), folder)
+    os.chmod(folder, 0o755)
+    store = TableStore(spark, root)
+    results = sorted(map(tuple, jobs.append_post_submissions(spark, folder, store_root=root).collect()), key=str)
+    posts = sorted(r.id for r in store.read("posts").select("id").collect())
+    gone = {r.id for r in jobs.delete_comments(spark, folder, store_root=root).collect()}
+    users = {r.id for r in jobs.delete_users(spark, folder, store_root=root)
+             .where("table_name = 'users'").collect()}
+    assert gone and users
+    # Files of the source no longer matter once the store has its copy.
+    for name in ("forum_posts", "forum_comments", "forum_users"):
+        path = os.path.join(folder, f"{name}.parquet")
+        os.chmod(path, 0o644)
+        pq.write_table(pq.read_table(path).slice(0, 0), path)
+    assert sorted(r.id for r in store.read("posts").select("id").collect()) == posts
+    assert not gone & {r.id for r in store.read("comments").select("id").collect()}
+    assert not users & {r.id for r in store.read("users").select("id").collect()}
+    assert sorted(map(tuple, store.read("submission_results").collect()), key=str) == results
+
+
+def test_ids_of_deleted_posts_are_not_used_again(spark, out_dir):
+    src = data_dir("sf0.001")
+    store = open_forum_store(spark, os.path.join(out_dir, "forum"), jobs.read_forum(spark, src))
+    top = store.read("posts").agg(F.max("id")).first()[0]
+    store.change(replaced={"posts": store.read("posts").where(F.col("id") < top)})
+    added = jobs.append_post_submissions(spark, src, store_root=store.root)
+    assert added.agg(F.min("post_id")).first()[0] == top + 1
+
+
 def _split_table(src: str, dst_dir: str, parts: int) -> list[str]:
     """Copy a Parquet table as a folder of ``parts`` files; return their paths."""
     table = pq.read_table(src)
@@ -108,6 +139,8 @@ def test_submission_stream_numbers_in_arrival_order_across_restarts(spark, out_d
              jobs.stream_post_submissions(spark, src, os.path.join(out_dir, "one")).collect()}
     assert got == whole
     ids = sorted(r[1] for r in got.values() if r[4])
+    posts = [r.id for r in TableStore(spark, out).read("posts").select("id").collect()]
+    assert sorted(posts) == sorted([r.id for r in forum.posts.select("id").collect()] + ids)
     top = forum.posts.agg(F.max("id")).first()[0]
     assert ids == list(range(top + 1, top + 1 + len(ids)))
 

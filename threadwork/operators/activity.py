@@ -126,3 +126,21 @@ def reply_graph(comments: DataFrame) -> DataFrame:
         F.col("id").alias("_parent"), F.col("user_id").alias("to_user_id"))
     return (replies.join(parents, "_parent", "inner")
             .groupBy("from_user_id", "to_user_id").agg(F.sum("_n").alias("replies")))
+
+
+def stale_topics(forum: S.Forum) -> DataFrame:
+    """Topics whose newest post is older than that of more than half of all topics with posts.
+
+    Newest means the highest post id. ``post_id_gap`` is the distance to the
+    newest post of all; the largest gap has rank 1. One row per topic is all
+    that is ordered in one place.
+    """
+    newest = forum.posts.groupBy(F.col("topic_id").alias("id")).agg(F.max("id").alias("newest_post_id"))
+    compared = forum.topics.select("id", "name").distinct().join(newest, "id")
+    everything = Window.partitionBy()
+    return (compared
+            .withColumn("post_id_gap", F.max("newest_post_id").over(everything) - F.col("newest_post_id"))
+            .withColumn("topics", F.count("*").over(everything))
+            .withColumn("rank", F.row_number().over(Window.orderBy("newest_post_id")))
+            .where((F.col("topics") - F.col("rank")) * 2 > F.col("topics"))
+            .select(F.col("id").alias("topic_id"), "name", "newest_post_id", "post_id_gap", "rank"))

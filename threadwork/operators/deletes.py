@@ -115,29 +115,3 @@ def plan_deletes(forum: S.Forum, requests: DataFrame,
         new_tables[table] = marked.select(*cols)
     changes = removal_log.unionByName(cleared_log)
     return DeleteOutcome(forum=S.Forum(**new_tables), changes=changes)
-
-
-def _as_requests(ids: DataFrame, entity: str) -> DataFrame:
-    return ids.select(F.lit(None).cast("long").alias("request_id"),
-                      F.lit(None).cast("timestamp").alias("requested_at"),
-                      F.lit(entity).alias("entity"), F.col("id").cast("long").alias("entity_id"))
-
-
-def delete_users(forum: S.Forum, ids: DataFrame) -> DeleteOutcome:
-    """Remove users (``ids.id``); their content stays with the user cleared."""
-    return plan_deletes(forum, _as_requests(ids, "user"), ("user",))
-
-
-def delete_topics(forum: S.Forum, ids: DataFrame) -> DeleteOutcome:
-    """Remove topics with their posts and those posts' comments and votes."""
-    return plan_deletes(forum, _as_requests(ids, "topic"), ("topic",))
-
-
-def delete_posts(forum: S.Forum, ids: DataFrame) -> DeleteOutcome:
-    """Remove posts with their comments and votes."""
-    return plan_deletes(forum, _as_requests(ids, "post"), ("post",))
-
-
-def delete_comments(forum: S.Forum, ids: DataFrame) -> DeleteOutcome:
-    """Remove comments with their same-post replies at any depth."""
-    return plan_deletes(forum, _as_requests(ids, "comment"), ("comment",))

@@ -167,14 +167,17 @@ def latest_posts_per_topic(forum: S.Forum, n: int = 20) -> DataFrame:
 
 
 def latest_posts_per_user(forum: S.Forum, n: int = 20) -> DataFrame:
-    """For every user, their n newest posts that have a known topic."""
+    """For every user, their n newest posts that have a known topic.
+
+    Posts are ranked before users are joined, so each task keeps n rows of a
+    user at most before any shuffle by user.
+    """
     topics = forum.topics.select(F.col("id").alias("topic_id"), F.col("name").alias("topic_name"))
     users = distinct_users(forum.users).select(F.col("id").alias("user_id"), "username")
     w = Window.partitionBy("user_id").orderBy(F.col("id").desc())
     top = (forum.posts.where(F.col("user_id").isNotNull())
            .select("id", "title", "topic_id", "user_id")
            .join(topics, "topic_id", "inner")
-           .join(users.select("user_id"), "user_id", "left_semi")
            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n))
     return top.join(users, "user_id", "inner").select("user_id", "username", "id", "title",
                                                       "topic_name")
@@ -224,12 +227,11 @@ def latest_comments_by_user(forum: S.Forum, username: str, n: int = 20) -> DataF
 
 
 def latest_comments_per_user(forum: S.Forum, n: int = 20) -> DataFrame:
-    """For every user, their n newest comments at any depth."""
+    """For every user, their n newest comments at any depth; ranked before users are joined."""
     users = distinct_users(forum.users).select(F.col("id").alias("user_id"), "username")
     w = Window.partitionBy("user_id").orderBy(F.col("id").desc())
     top = (forum.comments.where(F.col("user_id").isNotNull())
            .select("id", "post_id", "text_content", "user_id")
-           .join(users.select("user_id"), "user_id", "left_semi")
            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n))
     return top.join(users, "user_id", "inner").select("user_id", "username", "id", "post_id",
                                                       "text_content")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from threadwork import schema as S
 from threadwork.functions.keys import assign_dense_ids
 from threadwork.functions.text import is_blank, stripped_or_null, too_long
+from threadwork.session import materialize
+from threadwork.sources.store import TableStore
 
 RESULT_COLUMNS = ["submission_id", "post_id", "topic_id", "user_id", "accepted"]
 
@@ -82,19 +84,39 @@ def arrival_order() -> list[Column]:
 
 
 def append_submissions(subs: DataFrame, forum: S.Forum, already: DataFrame | None = None,
-                       order: list[Column] | None = None) -> tuple[DataFrame, DataFrame]:
+                       order: list[Column] | None = None,
+                       first_id: int = 1) -> tuple[DataFrame, DataFrame]:
     """Resolve and number submissions not in ``already``; return (results, new posts).
 
+    New ids start at ``first_id`` or above the highest post id, whichever is
+    larger, so that the ids of deleted posts are not used again.
+
     ``already`` is an earlier result table; its submissions are skipped so a
     rerun appends nothing twice.
     """
     if already is not None:
         subs = subs.join(already.select("submission_id"), "submission_id", "left_anti")
     resolved = resolve_submissions(subs, forum.topics, forum.users)
-    numbered = number_accepted(resolved, next_post_id(forum.posts), order or submitted_order())
+    numbered = materialize(number_accepted(resolved, max(first_id, next_post_id(forum.posts)),
+                                           order or submitted_order()), "numbered-submissions")
     return submission_results(numbered), new_posts(numbered)
 
 
+def append_to_store(store: TableStore, subs: DataFrame, order: list[Column], meta: dict) -> None:
+    """Append submissions that the store has not handled yet, as one new version.
+
+    Only new posts and results are written; the mark of the next post id
+    moves on.
+    """
+    already = store.read("submission_results") if store.has("submission_results") else None
+    marks = store.next_ids()
+    results, added = append_submissions(subs, store.read_forum(), already, order, marks.get("posts", 1))
+    top = added.agg(F.max("id")).first()[0]
+    if top is not None:
+        marks["posts"] = int(top) + 1
+    store.change(added={"posts": added, "submission_results": results}, meta={**meta, "next_ids": marks})
+
+
 def late_submissions(subs: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     """Submissions received more than ``max_delay_seconds`` after they were made.
 

@@ -13,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadwork.operators import activity, ancestry, approx, constraints, deletes, lookups
+from threadwork.operators import activity, ancestry, approx, constraints, deletes, export, lookups
 from threadwork.operators import migrate as mig
 from threadwork.operators import submissions as subs_ops
-from threadwork import schema as S
 from threadwork.operators import threads, validate
 from threadwork.session import materialize, scratch_path
 from threadwork.sources import layouts
-from threadwork.sources.store import TableStore
+from threadwork.sources.store import TableStore, open_forum_store
 from threadwork.sources.tables import (legacy_rows, read_delete_requests, read_forum,
                                        read_legacy, read_submissions, table_path)
 from threadwork.streaming import deletes as stream_deletes
@@ -151,6 +150,14 @@ def validate_migration(spark, folder):
     return validate.validate_migration(legacy, mig.migrate(legacy))
 
 
+def audit_migration_values(spark, folder):
+    """How many legacy values of each column the migration kept, trimmed or lost."""
+    legacy = read_legacy(spark, folder)
+    built = mig.migrate(legacy)
+    return export.audit_values(legacy, built.with_tables(
+        posts=materialize(built.posts, "migrated-posts"), votes=materialize(built.votes, "migrated-votes")))
+
+
 def migrate_into(spark: SparkSession, folder: str, store_root: str) -> TableStore:
     """Build, check (strictly) and publish the five tables as one store version.
 
@@ -168,7 +175,8 @@ def migrate_into(spark: SparkSession, folder: str, store_root: str) -> TableStor
     constraints.check_constraints(forum, strict=True)
     following = {r.table_name: r.next_id for r in mig.next_ids(forum).collect()}
     store = TableStore(spark, store_root)
-    store.publish(forum.tables(), meta={"next_ids": following})
+    used = store.next_ids()  # a refresh never goes back to ids that were given out
+    store.publish(forum.tables(), meta={"next_ids": {t: max(n, used.get(t, 1)) for t, n in following.items()}})
     return store
 
 
@@ -295,6 +303,10 @@ def shared_links(spark, folder):
     return activity.shared_links(read_forum(spark, folder).posts)
 
 
+def stale_topics(spark, folder):
+    return activity.stale_topics(read_forum(spark, folder))
+
+
 def reply_graph(spark, folder):
     return activity.reply_graph(read_forum(spark, folder).comments)
 
@@ -408,15 +420,11 @@ def table_counts(spark, folder):
 
 def _deletes(entities):
     def job(spark, folder, store_root: str | None = None):
-        forum = read_forum(spark, folder)
-        outcome = deletes.plan_deletes(forum, read_delete_requests(spark, folder), entities)
-        store = TableStore(spark, _out(spark, store_root, "forum-store"))
+        store = open_forum_store(spark, _out(spark, store_root, "forum-store"), read_forum(spark, folder))
+        outcome = deletes.plan_deletes(store.read_forum(), read_delete_requests(spark, folder), entities)
         changed = deletes.changed_tables(entities)
         tables = {t: df for t, df in outcome.forum.tables().items() if t in changed}
-        tables["changes"] = outcome.changes
-        carried = {t: [table_path(folder, f"forum_{t}")] for t in S.FORUM_TABLES
-                   if t not in changed}
-        store.publish(tables, meta={"deleted": list(entities)}, carried=carried)
+        store.change(replaced={**tables, "changes": outcome.changes}, meta={"deleted": list(entities)})
         return store.read("changes")
     return job
 
@@ -431,30 +439,25 @@ apply_delete_requests = _deletes(deletes.ENTITIES)
 def append_post_submissions(spark, folder, store_root: str | None = None):
     """Append accepted submissions to the posts table in a new store version.
 
-    Only the new posts are written; the existing posts and the other tables
-    are carried into the version by path. The store keeps the per-submission
-    results next to the tables; a rerun skips submissions already in them,
-    so nothing is appended twice.
+    A store without versions starts from the tables of ``folder``. Only the
+    new posts and their results are written. A rerun skips submissions that
+    have a result, so nothing is appended twice.
     """
-    store = TableStore(spark, _out(spark, store_root, "forum-store"))
-    seeded = store.latest() is not None
-    forum = store.read_forum() if seeded else read_forum(spark, folder)
-    already = store.read("submission_results") if seeded and store.has("submission_results") \
-        else None
-    results, added = subs_ops.append_submissions(read_submissions(spark, folder), forum, already)
-    results = materialize(results, "submission-results")
-    added = materialize(added, "submitted-posts")
-    all_results = results if already is None else already.unionByName(results)
-
-    def parts(t: str) -> list[str]:
-        return store.table_paths(t) if seeded else [table_path(folder, f"forum_{t}")]
-
-    carried = {t: parts(t) for t in S.FORUM_TABLES}
-    store.publish({"posts": added, "submission_results": all_results},
-                  meta={"appended": "post_submissions"}, carried=carried)
+    store = open_forum_store(spark, _out(spark, store_root, "forum-store"), read_forum(spark, folder))
+    subs_ops.append_to_store(store, read_submissions(spark, folder), subs_ops.submitted_order(),
+                             {"appended": "post_submissions"})
     return store.read("submission_results")
 
 
+def export_legacy_tables(spark, folder, root: str | None = None):
+    """Write the forum as the two flat legacy tables under ``root``; return their rows."""
+    forum, root = read_forum(spark, folder), _out(spark, root, "legacy-export")
+    export.flat_posts(forum).write.parquet(table_path(root, "bad_posts"))
+    export.flat_comments(forum).write.parquet(table_path(root, "bad_comments"))
+    return legacy_rows(read_legacy(spark, root)).select(
+        "table_name", "id", "topic", "username", "post_id", "title", "url", "text_content", "upvotes", "downvotes")
+
+
 def late_submissions(spark, folder):
     return subs_ops.late_submissions(read_submissions(spark, folder))
 
@@ -478,6 +481,5 @@ def stream_post_submissions(spark, folder, out_root: str | None = None):
 
 
 def stream_delete_requests(spark, folder, out_root: str | None = None):
-    paths = {t: [table_path(folder, f"forum_{t}")] for t in S.FORUM_TABLES}
     return stream_deletes.stream_delete_requests(spark, folder, read_forum(spark, folder),
-                                                 _out(spark, out_root, "deletes"), paths)
+                                                 _out(spark, out_root, "deletes"))

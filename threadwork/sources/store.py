@@ -21,6 +21,7 @@ import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadwork import schema as S
 
@@ -124,6 +125,22 @@ class TableStore:
             out.close()
         return version
 
+    def change(self, replaced: dict[str, DataFrame] | None = None,
+               added: dict[str, DataFrame] | None = None, meta: dict | None = None) -> int:
+        """Publish the newest version with some tables replaced or added to.
+
+        Everything else is carried over: other tables, and all recorded
+        values that ``meta`` does not name.
+        """
+        replaced, before = replaced or {}, self.manifest()
+        carried = {t: self.table_paths(t) for t in before["tables"] if t not in replaced}
+        return self.publish({**replaced, **(added or {})}, meta={**before["meta"], **(meta or {})},
+                            carried=carried)
+
+    def next_ids(self) -> dict[str, int]:
+        """The recorded next id by table; empty for a store without versions."""
+        return {} if self.latest() is None else dict(self.manifest()["meta"].get("next_ids", {}))
+
     def create_tables(self) -> int:
         """Publish the five forum tables empty, with their declared types."""
         return self.publish({name: self.spark.createDataFrame([], sch)
@@ -132,3 +149,18 @@ class TableStore:
 
     def counts(self, version: int | None = None) -> dict[str, int]:
         return dict(self.manifest(version)["tables"])
+
+
+def open_forum_store(spark: SparkSession, root: str, forum: S.Forum) -> TableStore:
+    """The store at ``root``, ready for changes.
+
+    A store without versions first gets a copy of ``forum``, so that later
+    versions do not depend on files outside the store, and the next post and
+    comment ids.
+    """
+    store = TableStore(spark, root)
+    if store.latest() is None:
+        following = {t: (getattr(forum, t).agg(F.max("id")).first()[0] or 0) + 1
+                     for t in ("posts", "comments")}
+        store.publish(forum.tables(), meta={"next_ids": following})
+    return store

@@ -18,38 +18,30 @@ from pyspark.sql import functions as F
 from threadwork import schema as S
 from threadwork.operators.deletes import (CLEARED, ENTITIES, REMOVED, changed_tables,
                                          plan_deletes)
-from threadwork.sources.store import TableStore
+from threadwork.sources.store import TableStore, open_forum_store
 from threadwork.streaming import table_stream
 
 LOG = "changes"
 
 
 def start_delete_requests(spark: SparkSession, folder: str, base: S.Forum, out_root: str,
-                          available_now: bool = True,
-                          base_paths: dict[str, list[str]] | None = None):
+                          available_now: bool = True, files_per_batch: int = 100):
     """Start the stream over ``delete_requests``; returns the ``StreamingQuery``.
 
-    Each batch rewrites only the tables its kinds of request can change; the
-    others are carried over from the previous version (or from
-    ``base_paths``, where the base tables are stored, for the first batch).
+    The store starts from a copy of ``base``. Each batch rewrites only the
+    tables its kinds of request can change and carries the others over.
     """
-    store = TableStore(spark, f"{out_root.rstrip('/')}/tables")
-    requests = table_stream(spark, folder, "delete_requests", S.DELETE_REQUESTS)
+    store = open_forum_store(spark, f"{out_root.rstrip('/')}/tables", base)
+    requests = table_stream(spark, folder, "delete_requests", S.DELETE_REQUESTS, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = store.latest() is None
-        current = base if first else store.read_forum()
-        present = {r.entity for r in batch.select("entity").distinct().collect()}
+        known = batch.where(F.col("entity").isin(*ENTITIES))
+        present = {r.entity for r in known.select("entity").distinct().collect()}
         kinds = tuple(e for e in ENTITIES if e in present)
-        outcome = plan_deletes(current, batch, kinds)
+        outcome = plan_deletes(store.read_forum(), batch, kinds)
         changed = changed_tables(kinds)
-        if first and base_paths is None:
-            changed = set(S.FORUM_TABLES)
         tables = {t: df for t, df in outcome.forum.tables().items() if t in changed}
-        tables[LOG] = outcome.changes
-        carried = {t: (base_paths[t] if first else store.table_paths(t))
-                   for t in S.FORUM_TABLES if t not in changed}
-        store.publish(tables, meta={"batch_id": batch_id}, carried=carried)
+        store.change(replaced={**tables, LOG: outcome.changes}, meta={"batch_id": batch_id})
 
     writer = (requests.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{out_root.rstrip('/')}/_progress"))
@@ -60,7 +52,8 @@ def start_delete_requests(spark: SparkSession, folder: str, base: S.Forum, out_r
 def read_change_log(spark: SparkSession, out_root: str) -> DataFrame:
     """One row per affected ``(table_name, id)`` over all published batches."""
     store = TableStore(spark, f"{out_root.rstrip('/')}/tables")
-    paths = [f"{store.version_path(v)}/{LOG}" for v in store.committed()]
+    paths = sorted({path for v in store.committed() if store.has(LOG, v)
+                    for path in store.table_paths(LOG, v)})
     if not paths:
         return spark.createDataFrame([], "table_name string, id bigint, change string")
     logs = spark.read.parquet(*paths)
@@ -72,8 +65,6 @@ def read_change_log(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def stream_delete_requests(spark: SparkSession, folder: str, base: S.Forum,
-                           out_root: str,
-                           base_paths: dict[str, list[str]] | None = None) -> DataFrame:
-    start_delete_requests(spark, folder, base, out_root,
-                          base_paths=base_paths).awaitTermination()
+                           out_root: str) -> DataFrame:
+    start_delete_requests(spark, folder, base, out_root).awaitTermination()
     return read_change_log(spark, out_root)

@@ -16,9 +16,9 @@ from threadwork.streaming import batch_folder, exists, table_stream
 
 
 def start_post_scores(spark: SparkSession, folder: str, out_root: str,
-                      available_now: bool = True):
+                      available_now: bool = True, files_per_batch: int = 100):
     """Start the stream; returns the ``StreamingQuery``."""
-    votes = table_stream(spark, folder, "forum_votes", S.VOTES)
+    votes = table_stream(spark, folder, "forum_votes", S.VOTES, files_per_batch)
     totals = votes.groupBy("post_id").agg(F.sum("vote").cast("long").alias("score"),
                                           F.count(F.lit(1)).alias("votes"))
 

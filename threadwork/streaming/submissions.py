@@ -1,79 +1,57 @@
 """Appending post submissions as they arrive.
 
-Every micro-batch drops submissions already handled by earlier batches (and
-repeats within itself), resolves and validates the rest, numbers the accepted
-ones in arrival order above the highest post id so far, and appends them to
-the posts added by the stream together with the per-submission results. Late
-submissions are never dropped: there is no watermark, and "already handled"
-is read from the result table of earlier batches.
+Every micro-batch drops submissions already handled (and repeats within
+itself), resolves and validates the rest, numbers the accepted ones in arrival
+order above every post id ever used, and publishes them with the old posts and
+the per-submission results as the next version of a store. A batch that was
+published before a stop is not applied again. Late submissions are never
+dropped: there is no watermark.
+
+The store may be the one that batch appends and deletes use; one writer at a
+time. The whole backlog is one batch, because ids follow the time of receipt
+and stored files need not.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadwork import schema as S
-from threadwork.operators.submissions import (arrival_order, new_posts, number_accepted,
-                                              resolve_submissions, submission_results)
-from threadwork.session import materialize
-from threadwork.streaming import batch_folder, exists, table_stream
+from threadwork.operators.submissions import append_to_store, arrival_order
+from threadwork.sources.store import TableStore, open_forum_store
+from threadwork.streaming import table_stream
 
 
-def _earlier(spark: SparkSession, out_root: str, part: str, batch_id: int) -> DataFrame | None:
-    path = f"{out_root.rstrip('/')}/{part}"
-    if not exists(spark, path):
-        return None
-    rows = spark.read.parquet(path)
-    return rows.where(F.col("batch") < batch_id).drop("batch")
-
-
-def start_submissions(spark: SparkSession, folder: str, forum: S.Forum, out_root: str,
+def start_submissions(spark: SparkSession, folder: str, forum: S.Forum, store_root: str,
                       available_now: bool = True):
-    """Start the stream over ``post_submissions``; returns the ``StreamingQuery``."""
+    """Start the stream over ``post_submissions``; returns the ``StreamingQuery``.
+
+    A store without versions starts from a copy of ``forum``.
+    """
     subs = table_stream(spark, folder, "post_submissions", S.POST_SUBMISSIONS)
-    base_top = forum.posts.agg(F.max("id")).first()[0] or 0
+    store = open_forum_store(spark, store_root, forum)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = _earlier(spark, out_root, "results", batch_id)
-        added = _earlier(spark, out_root, "posts", batch_id)
-        fresh = batch if done is None else batch.join(
-            done.select("submission_id"), "submission_id", "left_anti")
-        top = base_top
-        if added is not None:
-            top = max(top, added.agg(F.max("id")).first()[0] or 0)
-        resolved = resolve_submissions(fresh, forum.topics, forum.users)
-        numbered = materialize(number_accepted(resolved, top + 1, arrival_order()),
-                               "streamed-submissions")
-        new_posts(numbered).write.mode("append").parquet(
-            batch_folder(out_root, "posts", batch_id))
-        submission_results(numbered).write.mode("append").parquet(
-            batch_folder(out_root, "results", batch_id))
+        if store.manifest()["meta"].get("submission_batch", -1) < batch_id:
+            append_to_store(store, batch, arrival_order(), {"submission_batch": batch_id})
 
     writer = (subs.writeStream.foreachBatch(handle)
-              .option("checkpointLocation", f"{out_root.rstrip('/')}/_progress"))
+              .option("checkpointLocation", f"{store_root.rstrip('/')}/_submission_progress"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_submission_results(spark: SparkSession, out_root: str) -> DataFrame:
-    """One row per handled submission (a replayed batch's copies collapse)."""
-    path = f"{out_root.rstrip('/')}/results"
-    if not exists(spark, path):
-        return spark.createDataFrame([], "submission_id bigint, post_id bigint, topic_id bigint, "
-                                         "user_id bigint, accepted boolean")
-    return (spark.read.parquet(path).drop("batch")
-            .dropDuplicates(["submission_id"])
-            .select("submission_id", "post_id", "topic_id", "user_id", "accepted"))
-
-
-def read_appended_posts(spark: SparkSession, out_root: str) -> DataFrame:
-    return (spark.read.parquet(f"{out_root.rstrip('/')}/posts").drop("batch")
-            .dropDuplicates(["id"]))
+def read_submission_results(spark: SparkSession, store_root: str) -> DataFrame:
+    """One row per handled submission."""
+    store = TableStore(spark, store_root)
+    if store.has("submission_results"):
+        return store.read("submission_results")
+    return spark.createDataFrame([], "submission_id bigint, post_id bigint, topic_id bigint, "
+                                     "user_id bigint, accepted boolean")
 
 
 def stream_post_submissions(spark: SparkSession, folder: str, forum: S.Forum,
-                            out_root: str) -> DataFrame:
+                            store_root: str) -> DataFrame:
     """Run the stream over everything available, then return the results."""
-    start_submissions(spark, folder, forum, out_root).awaitTermination()
-    return read_submission_results(spark, out_root)
+    start_submissions(spark, folder, forum, store_root).awaitTermination()
+    return read_submission_results(spark, store_root)
