@@ -1,27 +1,28 @@
-"""Ancestor chains of comments by pointer jumping.
+"""Where the parent links of comments lead, by pointer jumping.
 
 Threads nest to any depth and the stored parent links may dangle or loop.
 Following links one level per join would take as many rounds as the deepest
-thread; instead every unresolved comment appends, each round, the chain its
-current last ancestor has already collected. Chains double in length per
-round, so a thread of depth d resolves in about log2(d) rounds, and each round
-only joins the still-unresolved rows.
-
-A chain lists a comment's distinct ancestors from its parent upward. It ends
-in one of three ways, recorded in ``status``:
-
-* ``root``    at a comment whose parent is NULL (the chain's last element,
-              or the comment itself when the chain is empty);
-* ``missing`` at a parent id that is no comment (the last element);
-* ``cycle``   just before the walk would repeat a comment. ``cycle_length``
-              is set when the comment itself lies on the loop.
-
-Each round's rows are written once to the shared checkpoint folder, which
-keeps the lineage short; resolved rows are never touched again.
+thread; instead every comment keeps one pointer to an ancestor and doubles its
+distance each round, so a thread of depth d takes about log2(d) rounds. A row
+keeps a fixed number of values, however deep its thread is.
+
+A comment's walk upward ends in one of three ways, recorded in ``status``:
+
+* ``root``    at a comment whose parent is NULL (``last``; the comment itself
+              when it has no parent);
+* ``missing`` at a parent id that is no comment (``last``);
+* ``cycle``   never, because it enters a loop. ``cycle_length`` is set when
+              the comment itself lies on the loop.
+
+Each round writes the rows whose walk is still open to the shared checkpoint
+folder, which keeps the lineage short. Pointers may lead to rows that ended in
+any earlier round, so those are read again but not rewritten.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,100 +31,124 @@ from threadwork.session import materialize
 ROOT, MISSING, CYCLE = "root", "missing", "cycle"
 
 
+def parent_links(comments: DataFrame) -> DataFrame:
+    """``id, post_id, parent`` as stored."""
+    return comments.select("id", "post_id", F.col("parent_comment_id").alias("parent"))
+
+
 def same_post_parents(comments: DataFrame) -> DataFrame:
     """``id, post_id, parent``: the parent link kept only if the parent is on the same post."""
     parents = comments.select(F.col("id").alias("parent"), F.col("post_id").alias("_pp"),
                               F.lit(True).alias("_ok"))
-    return (comments.select("id", "post_id", F.col("parent_comment_id").alias("parent"))
-            .join(parents, "parent", "left")
+    return (parent_links(comments).join(parents, "parent", "left")
             .select("id", "post_id",
                     F.when(F.col("_ok") & (F.col("_pp") == F.col("post_id")), F.col("parent"))
                     .alias("parent")))
 
 
-def comment_ancestry(comments: DataFrame, same_post: bool = False,
-                     max_rounds: int = 64) -> DataFrame:
-    """``id, post_id, chain, status, cycle_length`` for every comment.
+def comment_ancestry(comments: DataFrame, counts: bool = True) -> DataFrame:
+    """:func:`follow_parents` over the stored parent links."""
+    return follow_parents(parent_links(comments), counts)
 
-    With ``same_post`` a parent link only counts when the parent is on the
-    same post as the reply, as the delete cascade requires.
+
+def follow_parents(links: DataFrame, counts: bool = False) -> DataFrame:
+    """``id, post_id, last, steps, distance, status, cycle_length`` for every link row.
+
+    ``links`` has ``id, post_id, parent`` and may have ``weight``. ``steps``
+    is the number of links from the comment to ``last`` and ``distance`` the
+    sum of their weights. With ``counts`` there is also ``descendants``, the
+    number of other comments whose walk passes through the comment.
+    """
+    weight = F.col("weight") if "weight" in links.columns else F.lit(1)
+    top = F.col("parent").isNull()
+    state = materialize(links.select(
+        "id", "post_id", F.col("parent").alias("jump"), F.coalesce("parent", "id").alias("last"),
+        F.when(top, 0).otherwise(1).cast("long").alias("steps"),
+        F.when(top, 0).otherwise(weight).cast("long").alias("distance"),
+        F.when(top, F.lit(ROOT)).alias("status"),
+        F.col("id").alias("low"), F.lit(1).cast("long").alias("size")), "ancestry")
+    ended, rounds, reach, only_loops = [], [], 1, False
+    while True:
+        ended.append(state.where(F.col("jump").isNull()))
+        pending = state.where(F.col("jump").isNotNull())
+        n_ended, n_open = state.agg(F.count_if(F.col("jump").isNull()), F.count("jump")).first()
+        # A walk of finite length above ``reach`` passes a comment whose walk ended in
+        # this round; if none did, every open walk leads into a loop.
+        only_loops = only_loops or (reach > 1 and n_ended == 0)
+        if n_open == 0 or (only_loops and reach >= n_open):
+            break
+        rounds.append(pending)
+        state = materialize(_double(pending, _union(ended + [pending]), counts), "ancestry")
+        reach *= 2
+    result = _union(ended).select("id", "post_id", "last", "steps", "distance", "status",
+                                  F.lit(None).cast("int").alias("cycle_length"),
+                                  F.lit(None).cast("long").alias("_around"))
+    if n_open:
+        result = result.unionByName(_loops(pending))
+    if not counts:
+        return result.drop("_around")
+    if not rounds:
+        return result.withColumn("descendants", F.lit(0).cast("long")).drop("_around")
+    below = (_union(rounds).groupBy(F.col("jump").alias("id")).agg(F.sum("size").alias("_below")))
+    return (result.join(below, "id", "left")
+            .withColumn("descendants", F.coalesce("_around", "_below", F.lit(0)).cast("long"))
+            .drop("_around", "_below"))
+
+
+def _double(pending: DataFrame, known: DataFrame, counts: bool) -> DataFrame:
+    """Move every open pointer on by the pointer of the comment it leads to.
+
+    ``low`` is the least id among the comments passed, and ``size`` the number
+    of comments that reach this one in fewer links than its pointer spans.
     """
-    if same_post:
-        nodes = same_post_parents(comments)
-    else:
-        nodes = comments.select("id", "post_id", F.col("parent_comment_id").alias("parent"))
-    empty = F.array().cast("array<bigint>")
-    start = nodes.select(
-        "id", "post_id",
-        F.when(F.col("parent").isNull(), empty).otherwise(F.array("parent")).alias("chain"),
-        F.when(F.col("parent").isNull(), F.lit(ROOT)).alias("status"),
-        F.lit(None).cast("int").alias("cycle_length"))
-    # A comment that is its own parent is a loop of length one.
-    start = _close_cycles(start)
-    start = materialize(start, "ancestry")
-    resolved = [start.where(F.col("status").isNotNull())]
-    pending = start.where(F.col("status").isNull())
-    rounds = 0
-    while not pending.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("ancestor chains did not resolve; parent links are inconsistent")
-        known = _union(resolved + [pending]).select(
-            F.col("id").alias("_last"), F.col("chain").alias("_next"),
-            F.col("status").alias("_next_status"), F.lit(True).alias("_found"))
-        pending = pending.withColumn("_last", F.try_element_at("chain", F.lit(-1)))
-        # Only the chains of ancestors some pending row ends at are needed; once
-        # few rows are pending, that key set is small enough to broadcast and
-        # the known chains are filtered in place instead of shuffled.
-        needed = known.join(pending.select("_last").distinct(), "_last", "left_semi")
-        step = pending.join(needed, "_last", "left")
-        step = step.select(
-            "id", "post_id",
-            F.when(F.col("_found").isNull(), F.col("chain"))
-             .otherwise(F.concat("chain", "_next")).alias("chain"),
-            F.when(F.col("_found").isNull(), F.lit(MISSING))
-             .otherwise(F.col("_next_status")).alias("status"),
-            F.lit(None).cast("int").alias("cycle_length"))
-        step = materialize(_close_cycles(step), "ancestry")
-        resolved.append(step.where(F.col("status").isNotNull()))
-        pending = step.where(F.col("status").isNull())
-    return _union(resolved)
-
-
-def _close_cycles(df: DataFrame) -> DataFrame:
-    """Mark chains whose walk repeats a comment, and cut them before the repeat."""
-    walk = F.concat(F.array("id"), F.col("chain"))
-    repeats = F.size(F.array_distinct(walk)) < F.size(walk)
-    on_loop = F.array_contains("chain", F.col("id"))
-    return df.select(
-        "id", "post_id",
-        F.when(repeats, F.slice(F.array_distinct(walk), 2, 1 << 30)).otherwise(F.col("chain"))
-         .alias("chain"),
-        F.when(repeats, F.lit(CYCLE)).otherwise(F.col("status")).alias("status"),
-        F.when(repeats & on_loop, F.array_position("chain", F.col("id")).cast("int"))
-         .otherwise(F.col("cycle_length")).alias("cycle_length"))
+    ahead = known.select(
+        F.col("id").alias("jump"), F.col("jump").alias("_jump"), F.col("last").alias("_last"),
+        F.col("steps").alias("_steps"), F.col("distance").alias("_distance"),
+        F.col("status").alias("_status"), F.col("low").alias("_low"), F.lit(True).alias("_found"))
+    # Once few walks are open, their targets are few enough to broadcast, and the
+    # known rows are filtered in place instead of shuffled.
+    ahead = ahead.join(pending.select("jump").distinct(), "jump", "left_semi")
+    rows = pending.join(ahead, "jump", "left")
+    size = F.col("size")
+    if counts:
+        arrived = pending.groupBy(F.col("jump").alias("id")).agg(F.sum("size").alias("_arrived"))
+        rows = rows.join(arrived, "id", "left")
+        size = size + F.coalesce("_arrived", F.lit(0))
+    return rows.select(
+        "id", "post_id", F.col("_jump").alias("jump"), F.coalesce("_last", "last").alias("last"),
+        (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"),
+        (F.col("distance") + F.coalesce("_distance", F.lit(0))).alias("distance"),
+        F.when(F.col("_found"), F.col("_status")).otherwise(F.lit(MISSING)).alias("status"),
+        F.least("low", "_low").alias("low"), size.alias("size"))
+
+
+def _loops(rows: DataFrame) -> DataFrame:
+    """Result rows of comments on or below a loop.
+
+    Their pointers span more links than there are such comments, so each leads
+    to a comment on the loop, every loop comment is led to, and ``low`` of a
+    loop comment is the least id of its loop.
+    """
+    led_to = rows.groupBy(F.col("jump").alias("id")).agg(F.count(F.lit(1)).alias("_led"))
+    on_loop = rows.select("id", "low").join(led_to, "id")
+    sizes = on_loop.groupBy("low").agg(F.count(F.lit(1)).cast("int").alias("cycle_length"),
+                                       (F.sum("_led") - 1).alias("_around"))
+    loop_rows = on_loop.select("id", "low").join(sizes, "low").select("id", "cycle_length", "_around")
+    return (rows.join(loop_rows, "id", "left")
+            .select("id", "post_id", "last", "steps", "distance", F.lit(CYCLE).alias("status"),
+                    "cycle_length", "_around"))
 
 
 def comment_depths(ancestry: DataFrame) -> DataFrame:
     """``id, post_id, root_id, depth``; NULL root and depth off a root."""
     at_root = F.col("status") == ROOT
-    return ancestry.select(
-        "id", "post_id",
-        F.when(at_root, F.coalesce(F.try_element_at("chain", F.lit(-1)), F.col("id")))
-         .alias("root_id"),
-        F.when(at_root, F.size("chain") + 1).cast("int").alias("depth"))
+    return ancestry.select("id", "post_id", F.when(at_root, F.col("last")).alias("root_id"),
+                           F.when(at_root, F.col("steps") + 1).cast("int").alias("depth"))
 
 
 def comment_descendant_counts(ancestry: DataFrame) -> DataFrame:
-    """``id, descendants``: comments whose chain passes through each comment.
-
-    Each comment contributes one to every distinct comment on its chain; the
-    counts are summed with a partial aggregation per task before the shuffle.
-    """
-    contributions = (ancestry.select(F.explode("chain").alias("id"))
-                     .groupBy("id").agg(F.count(F.lit(1)).alias("_d")))
-    return (ancestry.select("id").join(contributions, "id", "left")
-            .select("id", F.coalesce("_d", F.lit(0)).cast("long").alias("descendants")))
+    """``id, descendants``: comments whose walk upward passes through each comment."""
+    return ancestry.select("id", "descendants")
 
 
 def parent_cycles(ancestry: DataFrame) -> DataFrame:
@@ -146,10 +171,7 @@ def post_thread_stats(posts: DataFrame, comments: DataFrame, depths: DataFrame)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def thread_depth_profile(depths: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadwork import schema as S
-from threadwork.operators.ancestry import comment_ancestry
+from threadwork.operators.ancestry import ROOT, follow_parents, same_post_parents
 from threadwork.session import materialize
 
 ENTITIES = ("user", "topic", "post", "comment")
@@ -53,12 +53,18 @@ def requested(requests: DataFrame, entity: str) -> DataFrame:
 
 
 def comment_closure(comments: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``id`` of the seed comments and all their same-post replies at any depth."""
-    seed_rows = comments.join(seeds, "id", "left_semi")
+    """``id`` of the seed comments and all their same-post replies at any depth.
+
+    The seeds' own parent links are cut, so a comment goes exactly when its
+    walk upward ends at a seed.
+    """
+    seed_rows = comments.join(seeds, "id", "left_semi").select("id", "post_id").distinct()
     scope = comments.join(seed_rows.select("post_id").distinct(), "post_id", "left_semi")
-    anc = comment_ancestry(scope, same_post=True)
-    reached = anc.select("id", F.explode(F.concat(F.array("id"), "chain")).alias("_anc"))
-    return (reached.join(seed_rows.select(F.col("id").alias("_anc")), "_anc", "left_semi")
+    cut = seed_rows.select("id", F.lit(True).alias("_seed"))
+    links = same_post_parents(scope).join(cut, "id", "left").select(
+        "id", "post_id", F.when(F.col("_seed").isNull(), F.col("parent")).alias("parent"))
+    return (follow_parents(links).where(F.col("status") == ROOT)
+            .join(seed_rows.select(F.col("id").alias("last")), "last", "left_semi")
             .select("id").distinct())
 
 

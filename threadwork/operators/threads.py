@@ -10,19 +10,19 @@ thread in one task.
 Full-depth trees cannot be a Spark struct type (its nesting would be
 unbounded), so they are assembled as text in preorder: every comment opens
 its object and the closing brackets are derived from the depth of the
-comment before. The preorder key is the comment's path of ids from its root,
-taken from :mod:`threadwork.operators.ancestry`; each subtree below a
-top-level comment is assembled in its own group.
+comment before. Each comment's place in that order is a number, so the texts
+are joined in ranges of places first, and no task sorts a whole large tree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadwork import schema as S
-from threadwork.operators.ancestry import ROOT, comment_ancestry
+from threadwork.operators.ancestry import ROOT, comment_ancestry, follow_parents, parent_links
 from threadwork.operators.lookups import with_usernames
+from threadwork.session import materialize
 
 _JSON = {"ignoreNullFields": "false"}
 EMPTY_TREE = "[]"
@@ -108,7 +108,59 @@ def comment_trees(forum: S.Forum) -> DataFrame:
             .select("post_id", F.coalesce("comment_tree", F.lit(EMPTY_TREE)).alias("comment_tree")))
 
 
-def full_comment_trees(forum: S.Forum, ancestry: DataFrame | None = None) -> DataFrame:
+def _preorder(comments: DataFrame) -> DataFrame:
+    """``id, root_id, depth, place``: each comment's place in its tree, the root at 0.
+
+    A comment stands behind its parent and the subtrees of its earlier
+    siblings. The sizes of those are summed first within id ranges and then
+    over the ranges, so a comment with very many replies is split; places are
+    the sums of these offsets on the way up to the root.
+    """
+    rooted = comment_ancestry(comments).where(F.col("status") == ROOT)
+    sized = (parent_links(comments).join(rooted.select("id", "descendants"), "id")
+             .select("id", "post_id", "parent", (F.col("descendants") + 1).alias("_size"),
+                     F.floor(F.col("id") / ASSEMBLY_ID_RANGE).alias("_r")))
+    sized = materialize(sized, "subtree-sizes")
+    replies = sized.where(F.col("parent").isNotNull())
+    before = (Window.unboundedPreceding, -1)
+    ranges = replies.groupBy("parent", "_r").agg(F.sum("_size").alias("_n")).select(
+        "parent", "_r", F.sum("_n").over(
+            Window.partitionBy("parent").orderBy("_r").rowsBetween(*before)).alias("_ranges"))
+    near = F.sum("_size").over(
+        Window.partitionBy("parent", "_r").orderBy("id").rowsBetween(*before))
+    offsets = (replies.withColumn("_near", near).join(ranges, ["parent", "_r"])
+               .select("id", "post_id", "parent",
+                       (F.coalesce("_near", F.lit(0)) + F.coalesce("_ranges", F.lit(0)) + 1)
+                       .alias("weight")))
+    roots = sized.where(F.col("parent").isNull()).select(
+        "id", "post_id", "parent", F.lit(0).cast("long").alias("weight"))
+    return follow_parents(offsets.unionByName(roots)).select(
+        "id", F.col("last").alias("root_id"), (F.col("steps") + 1).cast("int").alias("depth"),
+        F.col("distance").alias("place"))
+
+
+def _join_open(df: DataFrame, keys: list[str], place: str) -> DataFrame:
+    """``keys, first, final, text``: texts of each group joined in the order of ``place``.
+
+    A text begins with an object at depth ``first`` and leaves the objects
+    down to depth ``final`` open; the next text closes those it is not in.
+    """
+    groups = df.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(place, "first", "final", "text"))).alias("_n"))
+    arr = F.col("_n")
+
+    def joined(x, i):
+        prev = F.get(arr, i - 1)  # NULL for the first
+        closes = F.when(x["first"] <= prev["final"],
+                        F.concat(F.repeat(F.lit("]}"), prev["final"] - x["first"] + 1), F.lit(",")))
+        return F.concat(F.coalesce(closes, F.lit("")), x["text"])
+
+    return groups.select(*keys, F.element_at(arr, 1)["first"].alias("first"),
+                         F.element_at(arr, -1)["final"].alias("final"),
+                         F.array_join(F.transform(arr, joined), "").alias("text"))
+
+
+def full_comment_trees(forum: S.Forum) -> DataFrame:
     """Every post with its whole comment tree as JSON, at any depth.
 
     The tree of a post holds its top-level comments and every comment whose
@@ -116,45 +168,16 @@ def full_comment_trees(forum: S.Forum, ancestry: DataFrame | None = None) -> Dat
     ``comment_id, username, text_content, children``, children by id.
     Comments on loops or under missing parents belong to no tree.
     """
-    anc = ancestry if ancestry is not None else comment_ancestry(forum.comments)
-    placed = (anc.where(F.col("status") == ROOT)
-              .select("id",
-                      F.coalesce(F.try_element_at("chain", F.lit(-1)), F.col("id")).alias("root_id"),
-                      F.concat(F.reverse("chain"), F.array("id")).alias("path")))
-    root_posts = forum.comments.where(F.col("parent_comment_id").isNull()).select(
-        F.col("id").alias("root_id"), F.col("post_id").alias("tree_post"))
     body = forum.comments.select("id", "user_id", "text_content")
-    nodes = with_usernames(placed.join(root_posts, "root_id").join(body, "id"), forum.users,
-                           few=False)
-    pieces = nodes.select("tree_post", "root_id", "path", F.size("path").alias("depth"),
-                          _opened_text().alias("piece"))
-    # Each subtree under a top-level comment is rendered as its own group; the
-    # top-level object then joins its subtree texts in two steps, so one huge
-    # top-level comment is spread over several tasks.
-    below = (pieces.where(F.col("depth") >= 2)
-             .withColumn("_top", F.element_at("path", 2))
-             .groupBy("root_id", "_top")
-             .agg(F.sort_array(F.collect_list(F.struct("path", "depth", "piece"))).alias("_n")))
-    arr = F.col("_n")
-
-    def joined(x, i):
-        prev = F.get(arr, i - 1)  # the element before x; NULL for the first
-        closes = F.when(i == 0, F.lit("")).when(
-            x["depth"] <= prev["depth"],
-            F.concat(F.repeat(F.lit("]}"), prev["depth"] - x["depth"] + 1), F.lit(",")),
-        ).otherwise(F.lit(""))
-        return F.concat(closes, x["piece"])
-
-    # Close every object still open after the last one, down to the subtree's top.
-    subtree = F.concat(F.array_join(F.transform(arr, joined), ""),
-                       F.repeat(F.lit("]}"), F.element_at(arr, -1)["depth"] - 1))
-    subtrees = below.select("root_id", F.col("_top").alias("id"), subtree.alias("obj"))
-    kids = _join_texts(subtrees, "root_id", "obj", "_kids")
-    rooted = (pieces.where(F.col("depth") == 1)
-              .select(F.col("tree_post").alias("post_id"), F.col("root_id").alias("id"), "piece")
-              .join(kids.withColumnRenamed("root_id", "id"), "id", "left")
+    nodes = with_usernames(_preorder(forum.comments).join(body, "id"), forum.users, few=False)
+    pieces = nodes.select("root_id", "place", F.floor(F.col("place") / ASSEMBLY_ID_RANGE).alias("_r"),
+                          F.col("depth").alias("first"), F.col("depth").alias("final"),
+                          _opened_text().alias("text"))
+    whole = _join_open(_join_open(pieces, ["root_id", "_r"], "place"), ["root_id"], "_r")
+    rooted = (forum.comments.where(F.col("parent_comment_id").isNull())
+              .select("post_id", "id").join(whole.withColumnRenamed("root_id", "id"), "id")
               .select("post_id", "id",
-                      F.concat("piece", F.coalesce("_kids", F.lit("")), F.lit("]}")).alias("obj")))
+                      F.concat("text", F.repeat(F.lit("]}"), F.col("final"))).alias("obj")))
     trees = _assemble(rooted)
     return (forum.posts.select(F.col("id").alias("post_id")).join(trees, "post_id", "left")
             .select("post_id", F.coalesce("comment_tree", F.lit(EMPTY_TREE)).alias("comment_tree")))

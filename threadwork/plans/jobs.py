@@ -325,7 +325,7 @@ def approx_score_quantiles_per_topic(spark, folder):
 
 def comment_depths(spark, folder):
     comments = read_forum(spark, folder).comments
-    return ancestry.comment_depths(ancestry.comment_ancestry(comments))
+    return ancestry.comment_depths(ancestry.comment_ancestry(comments, counts=False))
 
 
 def comment_descendant_counts(spark, folder):
@@ -335,19 +335,19 @@ def comment_descendant_counts(spark, folder):
 
 def parent_cycles(spark, folder):
     comments = read_forum(spark, folder).comments
-    return ancestry.parent_cycles(ancestry.comment_ancestry(comments))
+    return ancestry.parent_cycles(ancestry.comment_ancestry(comments, counts=False))
 
 
 def post_thread_stats(spark, folder):
     forum = read_forum(spark, folder)
-    depths = ancestry.comment_depths(ancestry.comment_ancestry(forum.comments))
+    depths = ancestry.comment_depths(ancestry.comment_ancestry(forum.comments, counts=False))
     return ancestry.post_thread_stats(forum.posts, forum.comments, depths)
 
 
 def thread_depth_profile(spark, folder):
     comments = read_forum(spark, folder).comments
     return ancestry.thread_depth_profile(
-        ancestry.comment_depths(ancestry.comment_ancestry(comments)))
+        ancestry.comment_depths(ancestry.comment_ancestry(comments, counts=False)))
 
 
 # ---------------------------------------------------------------------------
