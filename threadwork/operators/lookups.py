@@ -1,9 +1,10 @@
 """Activity and moderation lookups, for one key or for every key at once.
 
 Presentation sorts break ties by id, so a sort key shared by many rows is
-still split across range partitions. Single-key lookups pass their argument as a literal so the equality filter
-reaches the Parquet scan; they join author and topic names only onto the few
-rows that survive the filter or the top-n. Whole-table forms rank with a
+still split across range partitions. Single-key lookups first resolve a name
+to its ids and filter by those as literals, so the filter reaches the Parquet
+scan; they join author and topic names only onto the few rows that survive
+the filter or the top-n. Whole-table forms rank with a
 window per key; ``row_number() <= n`` lets Spark keep only the top n rows per
 key on the map side (``WindowGroupLimit``) before the shuffle, so a very
 active user or topic does not load one task with all of its rows.
@@ -22,9 +23,22 @@ from pyspark.sql import functions as F
 
 from threadwork import schema as S
 from threadwork.functions.text import cut
+from threadwork.session import materialize
 
 DEFAULT_AS_OF = datetime(2027, 1, 1, tzinfo=timezone.utc)
 
+# Up to this many keys are written into a filter; more are joined.
+MAX_LITERALS = 1000
+
+
+def rows_with(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is one of ``keys`` (a DataFrame of one column)."""
+    keys = keys.toDF(column).where(F.col(column).isNotNull()).distinct()
+    found = [r[0] for r in keys.limit(MAX_LITERALS + 1).collect()]
+    if len(found) > MAX_LITERALS:
+        return df.join(keys, column, "left_semi")
+    return df.where(F.col(column).isin(found))
+
 
 def distinct_users(users: DataFrame) -> DataFrame:
     """One row per user id (rows sharing an id are copies)."""
@@ -36,7 +50,8 @@ def with_usernames(df: DataFrame, users: DataFrame, user_col: str = "user_id",
     """Attach the name of the user whose id is ``user_col``.
 
     With ``few`` (a lookup's handful of rows) only the users referenced by
-    ``df`` are deduplicated and joined, a slice small enough to broadcast.
+    ``df`` are deduplicated and joined, a slice small enough to broadcast;
+    this reads ``df`` twice, so rows that are costly to find are stored first.
     Whole-table forms pass ``few=False`` and join the deduplicated users
     directly, so ``df`` is computed once.
     """
@@ -102,12 +117,11 @@ def topic_by_name(topics: DataFrame, name: str) -> DataFrame:
 
 def latest_posts_in_topic(forum: S.Forum, name: str, n: int = 20) -> DataFrame:
     """The n newest posts of the topic(s) with this name, with author names."""
-    topic_ids = forum.topics.where(F.col("name") == F.lit(cut(name, 30))) \
-        .select(F.col("id").alias("topic_id"))
-    newest = (forum.posts.join(topic_ids, "topic_id", "left_semi")
+    topic_ids = forum.topics.where(F.col("name") == F.lit(cut(name, 30))).select("id")
+    newest = (rows_with(forum.posts, "topic_id", topic_ids)
               .select("id", "title", "url", "text_content", "user_id")
               .orderBy(F.col("id").desc()).limit(n))
-    return (with_usernames(newest, forum.users)
+    return (with_usernames(materialize(newest, "newest-posts"), forum.users)
             .select("id", "title", "url", "text_content", "username")
             .orderBy(F.col("id").desc()))
 
@@ -115,7 +129,7 @@ def latest_posts_in_topic(forum: S.Forum, name: str, n: int = 20) -> DataFrame:
 def latest_posts_by_user(forum: S.Forum, username: str, n: int = 20) -> DataFrame:
     """The n newest posts of the user(s) with this name that have a known topic."""
     topics = forum.topics.select(F.col("id").alias("topic_id"), F.col("name").alias("topic_name"))
-    newest = (forum.posts.join(_ids_named(forum.users, username), "user_id", "left_semi")
+    newest = (rows_with(forum.posts, "user_id", _ids_named(forum.users, username))
               .join(topics, "topic_id", "inner")
               .select("id", "title", "topic_name")
               .orderBy(F.col("id").desc()).limit(n))
@@ -128,7 +142,7 @@ def posts_by_url(forum: S.Forum, url: str) -> DataFrame:
     hits = (forum.posts.where(F.col("url") == F.lit(cut(url, 4000)))
             .select("id", "title", "user_id", "topic_id")
             .join(topics, "topic_id", "inner"))
-    return (with_usernames(hits, forum.users)
+    return (with_usernames(materialize(hits, "posts-by-url"), forum.users)
             .select("id", "title", "username", "topic_name").orderBy("id"))
 
 
@@ -209,19 +223,18 @@ def comment_replies(forum: S.Forum, parent_id: int | None = None) -> DataFrame:
     Without an argument the parent is the first top-level comment of post 1.
     """
     if parent_id is None:
-        target = first_top_level_comment(forum.comments)
-        replies = forum.comments.join(
-            target, forum.comments["parent_comment_id"] == target["parent_id"], "left_semi")
+        replies = rows_with(forum.comments, "parent_comment_id",
+                            first_top_level_comment(forum.comments))
     else:
         replies = forum.comments.where(F.col("parent_comment_id") == F.lit(parent_id))
     replies = replies.select("id", "post_id", "text_content", "user_id")
-    return (with_usernames(replies, forum.users)
+    return (with_usernames(materialize(replies, "replies"), forum.users)
             .select("id", "post_id", "text_content", "username").orderBy("id"))
 
 
 def latest_comments_by_user(forum: S.Forum, username: str, n: int = 20) -> DataFrame:
     """The n newest comments, at any depth, of the user(s) with this name."""
-    return (forum.comments.join(_ids_named(forum.users, username), "user_id", "left_semi")
+    return (rows_with(forum.comments, "user_id", _ids_named(forum.users, username))
             .select("id", "post_id", "text_content")
             .orderBy(F.col("id").desc()).limit(n))
 

@@ -137,10 +137,18 @@ def next_ids_of_export(legacy: S.Legacy) -> DataFrame:
     Posts keep their ids when their trimmed topic is non-empty and comments
     keep theirs when their post is kept, so no key needs to be assigned.
     """
-    kept_posts = legacy.bad_posts.where(stripped_or_null("topic").isNotNull()).select("id")
-    kept_comments = legacy.bad_comments.join(
-        kept_posts.select(F.col("id").alias("post_id")), "post_id", "left_semi").select("id")
-    return next_ids_of(kept_posts, kept_comments)
+    return next_ids_of(kept_posts(legacy.bad_posts), kept_comments(legacy))
+
+
+def kept_posts(bad_posts: DataFrame) -> DataFrame:
+    """``id`` of the legacy posts that are migrated: those with a topic."""
+    return bad_posts.where(stripped_or_null("topic").isNotNull()).select("id")
+
+
+def kept_comments(legacy: S.Legacy) -> DataFrame:
+    """``id`` of the legacy comments that are migrated: those on a migrated post."""
+    posts = kept_posts(legacy.bad_posts).select(F.col("id").alias("post_id"))
+    return legacy.bad_comments.join(posts, "post_id", "left_semi").select("id")
 
 
 def append_rows(table: DataFrame, rows: DataFrame, order: list,

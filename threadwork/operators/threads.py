@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from threadwork import schema as S
 from threadwork.operators.ancestry import ROOT, comment_ancestry, follow_parents, parent_links
-from threadwork.operators.lookups import with_usernames
+from threadwork.operators.lookups import rows_with, with_usernames
 from threadwork.session import materialize
 
 _JSON = {"ignoreNullFields": "false"}
@@ -67,12 +67,20 @@ def _root_objects(roots: DataFrame, comments: DataFrame, users: DataFrame,
                   few: bool) -> DataFrame:
     """``post_id, id, obj`` (JSON text) for each top-level comment with two levels below."""
     cols = ["id", "parent_comment_id", "user_id", "text_content"]
-    roots = with_usernames(roots.select("id", "post_id", "user_id", "text_content"), users,
-                           few=few)
-    level2 = comments.join(roots.select(F.col("id").alias("parent_comment_id")),
-                           "parent_comment_id", "left_semi").select(*cols)
-    level3 = comments.join(level2.select(F.col("id").alias("parent_comment_id")),
-                           "parent_comment_id", "left_semi").select(*cols)
+
+    def replies(parents: DataFrame) -> DataFrame:
+        if few:
+            found = rows_with(comments, "parent_comment_id", parents.select("id"))
+            return materialize(found.select(*cols), "tree-level")
+        keys = parents.select(F.col("id").alias("parent_comment_id"))
+        return comments.join(keys, "parent_comment_id", "left_semi").select(*cols)
+
+    roots = roots.select("id", "post_id", "user_id", "text_content")
+    if few:  # Each level is read once from the comments and stored.
+        roots = materialize(roots, "tree-level")
+    level2 = replies(roots)
+    level3 = replies(level2)
+    roots = with_usernames(roots, users, few=few)
     leaves = with_usernames(level3, users, few=few).select("id", "parent_comment_id",
                                                   _leaf_text().alias("obj"))
     under2 = _join_texts(leaves, "parent_comment_id", "obj", "_kids") \

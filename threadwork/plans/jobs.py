@@ -132,12 +132,12 @@ def reconcile_topics(spark, folder):
 
 def reconcile_posts(spark, folder):
     legacy = read_legacy(spark, folder)
-    return validate.reconcile_posts(legacy, build_posts(spark, folder))
+    return validate.reconcile_posts(legacy, mig.kept_posts(legacy.bad_posts))
 
 
 def reconcile_comments(spark, folder):
     legacy = read_legacy(spark, folder)
-    return validate.reconcile_comments(legacy, build_comments(spark, folder))
+    return validate.reconcile_comments(legacy, mig.kept_comments(legacy))
 
 
 def reconcile_votes(spark, folder):
@@ -147,7 +147,10 @@ def reconcile_votes(spark, folder):
 
 def validate_migration(spark, folder):
     legacy = read_legacy(spark, folder)
-    return validate.validate_migration(legacy, mig.migrate(legacy))
+    built = mig.migrate(legacy)
+    return validate.validate_migration(legacy, built.with_tables(
+        posts=materialize(built.posts, "migrated-posts"),
+        comments=materialize(built.comments, "migrated-comments")))
 
 
 def audit_migration_values(spark, folder):
@@ -192,7 +195,8 @@ def reload_tables(spark, folder, store_root: str | None = None):
 
 
 # ---------------------------------------------------------------------------
-# Forum lookups
+# Forum lookups. With ``layout_root``, the folder of write_lookup_layouts, they read
+# the copy that is sorted for them.
 
 
 def inactive_users(spark, folder):
@@ -215,32 +219,46 @@ def topic_by_name(spark, folder, name: str = DEFAULT_TOPIC):
     return lookups.topic_by_name(read_forum(spark, folder).topics, name)
 
 
-def latest_posts_in_topic(spark, folder, name: str = DEFAULT_TOPIC, n: int = 20):
-    return lookups.latest_posts_in_topic(read_forum(spark, folder), name, n)
+def latest_posts_in_topic(spark, folder, name: str = DEFAULT_TOPIC, n: int = 20,
+                          layout_root: str | None = None):
+    forum = layouts.from_layouts(read_forum(spark, folder), layout_root, posts="posts_by_topic")
+    return lookups.latest_posts_in_topic(forum, name, n)
 
 
-def latest_posts_by_user(spark, folder, username: str = DEFAULT_USERNAME, n: int = 20):
-    return lookups.latest_posts_by_user(read_forum(spark, folder), username, n)
+def latest_posts_by_user(spark, folder, username: str = DEFAULT_USERNAME, n: int = 20,
+                         layout_root: str | None = None):
+    forum = layouts.from_layouts(read_forum(spark, folder), layout_root, posts="posts_by_user")
+    return lookups.latest_posts_by_user(forum, username, n)
 
 
-def posts_by_url(spark, folder, url: str = DEFAULT_URL):
-    return lookups.posts_by_url(read_forum(spark, folder), url)
+def posts_by_url(spark, folder, url: str = DEFAULT_URL,
+                 layout_root: str | None = None):
+    forum = layouts.from_layouts(read_forum(spark, folder), layout_root, posts="link_posts")
+    return lookups.posts_by_url(forum, url)
 
 
-def top_level_comments(spark, folder, post_id: int = DEFAULT_POST_ID):
-    return lookups.top_level_comments(read_forum(spark, folder), post_id)
+def top_level_comments(spark, folder, post_id: int = DEFAULT_POST_ID,
+                       layout_root: str | None = None):
+    forum = layouts.from_layouts(read_forum(spark, folder), layout_root, comments="top_level_comments")
+    return lookups.top_level_comments(forum, post_id)
 
 
-def comment_replies(spark, folder, parent_id: int | None = None):
-    return lookups.comment_replies(read_forum(spark, folder), parent_id)
+def comment_replies(spark, folder, parent_id: int | None = None,
+                    layout_root: str | None = None):
+    forum = layouts.from_layouts(read_forum(spark, folder), layout_root, comments="comments_by_parent")
+    return lookups.comment_replies(forum, parent_id)
 
 
-def latest_comments_by_user(spark, folder, username: str = DEFAULT_USERNAME, n: int = 20):
-    return lookups.latest_comments_by_user(read_forum(spark, folder), username, n)
+def latest_comments_by_user(spark, folder, username: str = DEFAULT_USERNAME, n: int = 20,
+                            layout_root: str | None = None):
+    forum = layouts.from_layouts(read_forum(spark, folder), layout_root, comments="comments_by_user")
+    return lookups.latest_comments_by_user(forum, username, n)
 
 
-def post_score(spark, folder, post_id: int = DEFAULT_POST_ID):
-    return lookups.post_score(read_forum(spark, folder), post_id)
+def post_score(spark, folder, post_id: int = DEFAULT_POST_ID,
+               layout_root: str | None = None):
+    forum = layouts.from_layouts(read_forum(spark, folder), layout_root, votes="votes_by_post")
+    return lookups.post_score(forum, post_id)
 
 
 def post_scores(spark, folder):
@@ -259,8 +277,10 @@ def latest_comments_per_user(spark, folder, n: int = 20):
     return lookups.latest_comments_per_user(read_forum(spark, folder), n)
 
 
-def comment_tree(spark, folder, post_id: int = DEFAULT_POST_ID):
-    return threads.comment_tree(read_forum(spark, folder), post_id)
+def comment_tree(spark, folder, post_id: int = DEFAULT_POST_ID,
+                 layout_root: str | None = None):
+    forum = layouts.from_layouts(read_forum(spark, folder), layout_root, comments="comments_by_parent")
+    return threads.comment_tree(forum, post_id)
 
 
 def comment_trees(spark, folder):

@@ -50,6 +50,19 @@ def write_subset(df: DataFrame, path: str, predicate: Column, order: list[Column
     write_clustered(df.where(predicate), path, order)
 
 
+def from_layouts(forum: S.Forum, root: str | None, **chosen: str) -> S.Forum:
+    """``forum`` with tables read from layouts under ``root``, as ``posts="posts_by_topic"``.
+
+    Without a root the forum stays as it is. A layout with a row filter only
+    serves lookups that ask for such rows.
+    """
+    if root is None:
+        return forum
+    read = forum.users.sparkSession.read
+    return forum.with_tables(**{table: read.parquet(f"{root.rstrip('/')}/{name}")
+                                for table, name in chosen.items()})
+
+
 def write_lookup_layouts(spark: SparkSession, forum: S.Forum, root: str,
                          layouts: dict | None = None) -> DataFrame:
     """Write every lookup layout under ``root``; return ``(layout, row_count)``."""
