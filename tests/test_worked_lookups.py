@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import pytest
 
 from threadwork import schema as S
-from threadwork.operators import lookups, threads, validate
+from threadwork.operators import constraints, lookups, threads, validate
 from threadwork.sources import layouts
 
 
@@ -82,6 +82,27 @@ def test_validation_lists(forum):
     assert rows(validate.duplicate_votes(forum.votes), "post_id", "user_id", "votes") == [(1, 1, 2)]
 
 
+def test_rule_checks_name_each_broken_row(forum):
+    def broken(df):
+        return sorted(rows(df, "table_name", "rule", "row_id"))
+
+    assert broken(constraints.check_not_null(forum)) == [
+        ("comments", "text_content_not_null", 4), ("users", "username_not_null", 4),
+        ("votes", "vote_not_null", 6)]
+    assert broken(constraints.check_not_blank(forum)) == [("comments", "text_content_blank", 2)]
+    assert broken(constraints.check_exactly_one_content(forum)) == [
+        ("posts", "exactly_one_content", 3), ("posts", "exactly_one_content", 4)]
+    assert broken(constraints.check_vote_domain(forum)) == [("votes", "vote_domain", 5)]
+    assert broken(constraints.check_primary_keys(forum)) == [("users", "primary_key", 1)]
+    assert broken(constraints.check_unique_keys(forum)) == [
+        ("topics", "name_unique", 1), ("topics", "name_unique", 3),
+        ("users", "username_unique", 1), ("votes", "user_id_post_id_unique", 1),
+        ("votes", "user_id_post_id_unique", 2)]
+    assert broken(constraints.check_foreign_keys(forum)) == [("posts", "topic_id_fk", 4)]
+    assert broken(constraints.check_parent_same_post(forum.comments)) == [
+        ("comments", "parent_same_post", 3)]
+
+
 def test_each_row_is_searched_once(forum, spark, out_dir, monkeypatch):
     """Scans of the stored tables, counted in every plan that a lookup runs or returns."""
     stored = {}
