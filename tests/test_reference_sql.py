@@ -12,7 +12,7 @@ from threadwork.plans.reference import reference_names, reference_sql
 
 JOB_NAMES = {"read_legacy": "read_legacy_job"}
 NAMES = reference_names()
-LOADS = {"migrate_legacy", "reload_tables"}
+LOADS = {"migrate_legacy", "reload_tables", "merge_legacy_into_forum"}
 
 
 def _job(name):

@@ -128,3 +128,18 @@ def test_each_row_is_searched_once(forum, spark, out_dir, monkeypatch):
     found = scans(lookups.latest_posts_in_topic(forum, "db"), "posts")
     assert len(found) == 1 and "In(topic_id, [" in found[0]
     assert len(scans(threads.comment_tree(forum, 1), "comments")) == 3
+
+
+def test_layouts_are_written_anew_only_after_a_change(spark, forum, out_dir):
+    def stored(names):
+        return S.Forum(**{t: spark.read.parquet(f"{out_dir}/{names[t]}") for t in S.FORUM_TABLES})
+
+    names = {t: t for t in S.FORUM_TABLES}
+    for table, df in forum.tables().items():
+        df.write.parquet(f"{out_dir}/{table}")
+    first = layouts.current_layouts(spark, stored(names), f"{out_dir}/layouts")
+    assert layouts.current_layouts(spark, stored(names), f"{out_dir}/layouts") == first
+    forum.votes.limit(2).write.parquet(f"{out_dir}/newer")
+    second = layouts.current_layouts(spark, stored({**names, "votes": "newer"}), f"{out_dir}/layouts")
+    assert second != first
+    assert spark.read.parquet(f"{second}/votes_by_post").count() == 2

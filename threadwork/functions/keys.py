@@ -42,3 +42,9 @@ def assign_dense_ids(df: DataFrame, order: list[Column], id_col: str = "id",
     return (ranged.join(F.broadcast(offsets), _PART)
             .withColumn(id_col, (first + F.col(_OFF) + F.col(_POS)).cast("long"))
             .drop(_PART, _POS, _OFF))
+
+
+def next_id(table: DataFrame) -> int:
+    """One more than the highest ``id`` (1 for an empty table)."""
+    top = table.agg(F.max("id")).first()[0]
+    return 1 if top is None else int(top) + 1

@@ -12,6 +12,8 @@ row is reported once without shuffling the whole table.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +79,11 @@ def _row_rules(table: str, kinds: Iterable[str]) -> list[tuple[str, Callable[[],
     return rules
 
 
+def breaks_own_rule(table: str) -> Column:
+    """Whether the values of a row, looked at alone, break a rule of its table."""
+    return reduce(or_, [F.coalesce(broken(), F.lit(False)) for _, broken in _row_rules(table, ROW_RULE_KINDS)])
+
+
 def rule_pairs() -> list[tuple[str, str]]:
     """Every ``(table_name, rule)`` the checks can report, in a stable order."""
     pairs = [(t, r) for t in S.FORUM_TABLES for r, _ in _row_rules(t, ROW_RULE_KINDS)]
@@ -150,13 +157,16 @@ def check_unique_keys(forum: S.Forum) -> DataFrame:
     return _union(parts).distinct()
 
 
-def check_foreign_keys(forum: S.Forum) -> DataFrame:
-    """Rows whose non-NULL reference names no row of the parent table."""
-    tables = forum.tables()
+def check_foreign_keys(forum: S.Forum, parents: S.Forum | None = None) -> DataFrame:
+    """Rows whose non-NULL reference names no row of the parent table.
+
+    The parent tables are those of ``parents``, or of ``forum`` itself.
+    """
+    tables, parent_tables = forum.tables(), (parents or forum).tables()
     parts = []
     for child, col, parent in FOREIGN_KEYS:
         refs = tables[child].where(F.col(col).isNotNull()).select("id", col)
-        parent_ids = tables[parent].select(F.col("id").alias(col))
+        parent_ids = parent_tables[parent].select(F.col("id").alias(col))
         parts.append(refs.join(parent_ids, col, "left_anti")
                      .select(F.lit(child).alias("table_name"), F.lit(f"{col}_fk").alias("rule"),
                              F.col("id").alias("row_id")))
@@ -203,13 +213,30 @@ def check_constraints(forum: S.Forum, strict: bool = False) -> DataFrame:
               .select("table_name", "rule",
                       F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
     if strict:
-        broken = report.where("violations > 0").collect()
-        if broken:
-            listed = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in broken)
-            raise ConstraintViolation(f"forum rules broken: {listed}")
+        raise_if_broken(report)
     return report
 
 
+def raise_if_broken(report: DataFrame) -> None:
+    """Raise if a report of ``table_name, rule, violations`` counts any violation."""
+    broken = report.where("violations > 0").collect()
+    if broken:
+        listed = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in broken)
+        raise ConstraintViolation(f"forum rules broken: {listed}")
+
+
+def check_added_rows(added: S.Forum, before: S.Forum) -> None:
+    """Raise if rows to be added to ``before`` break a rule.
+
+    Rows that are there already are not judged, but may be referred to.
+    """
+    after = S.Forum(**{t: df.select("id").unionByName(added.tables()[t].select("id"))
+                       for t, df in before.tables().items()})
+    broken = _union([row_rule_violations(added), check_primary_keys(added), check_unique_keys(added),
+                     check_foreign_keys(added, after), check_parent_same_post(added.comments)])
+    raise_if_broken(broken.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations")))
+
+
 def _union(parts: list[DataFrame]) -> DataFrame | None:
     out = None
     for p in parts:

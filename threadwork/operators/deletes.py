@@ -15,8 +15,9 @@ a requested comment, since replies across posts never cascade.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadwork import schema as S
@@ -34,6 +35,9 @@ CHANGES = {
     "comment": ("comments",),
 }
 
+# Per table the column that names a user; it is cleared when the user goes.
+USER_REFERENCES = {"topics": "creator_user_id", "posts": "user_id", "comments": "user_id", "votes": "user_id"}
+
 
 def changed_tables(entities: tuple[str, ...]) -> set[str]:
     """Tables that requests of the given kinds may change; the rest stay as they are."""
@@ -68,7 +72,8 @@ def comment_closure(comments: DataFrame, seeds: DataFrame) -> DataFrame:
             .select("id").distinct())
 
 
-def _log(df: DataFrame, table: str, change: str) -> DataFrame:
+def log_rows(df: DataFrame, table: str, change: str) -> DataFrame:
+    """``table_name, id, change`` for every row of ``df``."""
     return df.select(F.lit(table).alias("table_name"), F.col("id").cast("long").alias("id"),
                      F.lit(change).alias("change"))
 
@@ -97,7 +102,7 @@ def plan_deletes(forum: S.Forum, requests: DataFrame,
                "comments": gone_comments, "votes": gone_votes}
     removal_log = None
     for table, ids in removed.items():
-        part = _log(ids, table, REMOVED)
+        part = log_rows(ids, table, REMOVED)
         removal_log = part if removal_log is None else removal_log.unionByName(part)
     removal_log = materialize(removal_log, "removed-rows")
 
@@ -106,18 +111,67 @@ def plan_deletes(forum: S.Forum, requests: DataFrame,
 
     user_keys = gone("users")
     kept = {t: forum.tables()[t].join(gone(t), "id", "left_anti") for t in S.FORUM_TABLES}
-    refs = {"topics": "creator_user_id", "posts": "user_id", "comments": "user_id",
-            "votes": "user_id"}
     cleared_log = None
     new_tables = {"users": kept["users"]}
-    for table, col in refs.items():
+    for table, col in USER_REFERENCES.items():
         flag = user_keys.select(F.col("id").alias(col), F.lit(True).alias("_gone"))
         marked = kept[table].join(flag, col, "left")
         cleared = marked.where(F.col("_gone")).select("id").distinct()
-        part = _log(cleared, table, CLEARED)
+        part = log_rows(cleared, table, CLEARED)
         cleared_log = part if cleared_log is None else cleared_log.unionByName(part)
         cols = [F.when(F.col("_gone"), F.lit(None).cast("long")).otherwise(F.col(c)).alias(c)
                 if c == col else F.col(c) for c in forum.tables()[table].columns]
         new_tables[table] = marked.select(*cols)
     changes = removal_log.unionByName(cleared_log)
     return DeleteOutcome(forum=S.Forum(**new_tables), changes=changes)
+
+
+def _effects(df: DataFrame, entity: Column | str, key: str, **counts: Column) -> DataFrame:
+    """What a request for ``(entity, key)`` does, as one count per table and of cleared users."""
+    return df.where(F.col(key).isNotNull()).select(
+        F.lit(entity).alias("entity"), F.col(key).cast("long").alias("entity_id"),
+        *[counts.get(c, F.lit(0)).cast("long").alias(c) for c in (*S.FORUM_TABLES, CLEARED)])
+
+
+def preview_deletes(forum: S.Forum, requests: DataFrame) -> DataFrame:
+    """What each distinct request would remove if it alone were carried out.
+
+    ``entity, entity_id, requests`` (how many requests name the row), the
+    number of rows removed per table, and ``user_cleared``. Comments and votes
+    are counted per post before anything is joined, so neither a busy post nor
+    a request for a busy topic brings its rows into one task.
+    """
+    named = materialize(requests.groupBy("entity", "entity_id").agg(
+        F.countDistinct("request_id").alias("requests")), "named-rows")
+    one = F.lit(1)
+
+    def per(df: DataFrame, column: str, out: str) -> DataFrame:
+        return df.groupBy(F.col(column).alias("id")).agg(F.count(one).alias(out))
+
+    posts = (forum.posts.select("id", "topic_id")
+             .join(per(forum.comments, "post_id", "_comments"), "id", "left")
+             .join(per(forum.votes, "post_id", "_votes"), "id", "left")
+             .select(F.explode(F.array(F.struct(F.lit("post").alias("entity"), F.col("id").alias("of")),
+                                       F.struct(F.lit("topic").alias("entity"), F.col("topic_id").alias("of"))))
+                     .alias("by"), F.coalesce("_comments", F.lit(0)).alias("_comments"),
+                     F.coalesce("_votes", F.lit(0)).alias("_votes"))
+             .select("by.*", "_comments", "_votes"))
+    comments = forum.comments.join(requested(requests, "comment"), "id", "left_semi")
+    scope = forum.comments.join(comments.select("post_id").distinct(), "post_id", "left_semi")
+    threads = follow_parents(same_post_parents(scope), counts=True)
+    parts = [
+        _effects(forum.users.select("id").distinct(), "user", "id", users=one),
+        _effects(forum.topics, "topic", "id", topics=one),
+        _effects(posts, F.col("entity"), "of", posts=one, comments=F.col("_comments"), votes=F.col("_votes")),
+        _effects(threads, "comment", "id", comments=F.col("descendants") + 1),
+        *[_effects(per(forum.tables()[t], column, "_rows"), "user", "id", user_cleared=F.col("_rows"))
+          for t, column in USER_REFERENCES.items()],
+    ]
+    key, counted = ["entity", "entity_id"], [*S.FORUM_TABLES, CLEARED]
+    totals = (reduce(DataFrame.unionByName, parts).join(named, key, "left_semi")
+              .groupBy(*key).agg(*[F.sum(c).alias(c) for c in counted]))
+    # Rows may name a user or topic that does not exist; a request for it does nothing.
+    unknown = (((F.col("entity") == "user") & (F.col("users") == 0))
+               | ((F.col("entity") == "topic") & (F.col("topics") == 0)))
+    return (named.join(totals.where(~unknown), key, "left")
+            .select(*key, "requests", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counted]))

@@ -217,14 +217,16 @@ def first_top_level_comment(comments: DataFrame, post_id: int = 1) -> DataFrame:
         .agg(F.min("id").alias("parent_id"))
 
 
-def comment_replies(forum: S.Forum, parent_id: int | None = None) -> DataFrame:
+def comment_replies(forum: S.Forum, parent_id: int | None = None,
+                    top_level: DataFrame | None = None) -> DataFrame:
     """Direct replies to one comment, on any post, oldest first.
 
-    Without an argument the parent is the first top-level comment of post 1.
+    Without an argument the parent is the first top-level comment of post 1,
+    looked up in ``top_level`` if that copy of such comments is given.
     """
     if parent_id is None:
         replies = rows_with(forum.comments, "parent_comment_id",
-                            first_top_level_comment(forum.comments))
+                            first_top_level_comment(forum.comments if top_level is None else top_level))
     else:
         replies = forum.comments.where(F.col("parent_comment_id") == F.lit(parent_id))
     replies = replies.select("id", "post_id", "text_content", "user_id")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadwork import schema as S
+from threadwork.functions import keys
 from threadwork.functions.keys import assign_dense_ids
 from threadwork.functions.lists import explode_list
 from threadwork.functions.text import is_blank, rstrip_spaces, strip_spaces, stripped_or_null
@@ -100,12 +101,12 @@ def build_comments(bad_comments: DataFrame, posts: DataFrame, users: DataFrame)
                     F.lit(None).cast("bigint").alias("parent_comment_id"), "text_content"))
 
 
-def build_votes(ballots: DataFrame, users: DataFrame) -> DataFrame:
-    """Ballots with voters resolved, ids in ``(post_id, user_id, vote DESC)`` order."""
+def build_votes(ballots: DataFrame, users: DataFrame, first_id: int = 1) -> DataFrame:
+    """Ballots with voters resolved, ids from ``first_id`` in ``(post_id, user_id, vote DESC)`` order."""
     u = users.select(F.col("id").alias("user_id"), "username")
     resolved = ballots.join(u, "username", "inner").select("post_id", "user_id", "vote")
     order = [F.col("post_id").asc(), F.col("user_id").asc(), F.col("vote").desc()]
-    return assign_dense_ids(resolved, order).select("id", "post_id", "user_id", "vote")
+    return assign_dense_ids(resolved, order, start=first_id).select("id", "post_id", "user_id", "vote")
 
 
 def migrate(legacy: S.Legacy) -> S.Forum:
@@ -158,10 +159,7 @@ def append_rows(table: DataFrame, rows: DataFrame, order: list,
     New ids start at ``next_id`` when a high-water mark was recorded (ids of
     deleted rows are never reused), otherwise at the table's largest id + 1.
     """
-    if next_id is None:
-        top = table.agg(F.max("id")).first()[0]
-        next_id = 1 if top is None else int(top) + 1
-    numbered = assign_dense_ids(rows, order, start=next_id)
+    numbered = assign_dense_ids(rows, order, start=keys.next_id(table) if next_id is None else next_id)
     return table.unionByName(numbered.select(*table.columns))
 
 

@@ -10,11 +10,13 @@ Accepted submissions are numbered above the highest existing post id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadwork import schema as S
-from threadwork.functions.keys import assign_dense_ids
+from threadwork.functions.keys import assign_dense_ids, next_id
 from threadwork.functions.text import is_blank, stripped_or_null, too_long
 from threadwork.session import materialize
 from threadwork.sources.store import TableStore
@@ -24,17 +26,24 @@ RESULT_COLUMNS = ["submission_id", "post_id", "topic_id", "user_id", "accepted"]
 
 def resolve_submissions(subs: DataFrame, topics: DataFrame, users: DataFrame) -> DataFrame:
     """One row per submission id with ``topic_id``, ``user_id`` and ``accepted``."""
-    once = subs.dropDuplicates(["submission_id"])
     topic_keys = (topics.where(F.col("name").isNotNull())
                   .groupBy(F.col("name").alias("_topic")).agg(F.min("id").alias("topic_id")))
     author_keys = (users.where(F.col("username").isNotNull()).select("id", "username").distinct()
                    .groupBy(F.col("username").alias("_author"))
                    .agg(F.count(F.lit(1)).alias("_ids"), F.min("id").alias("_uid"))
                    .select("_author", F.when(F.col("_ids") == 1, F.col("_uid")).alias("user_id")))
-    resolved = (once.withColumn("_topic", stripped_or_null("topic"))
-                .withColumn("_author", stripped_or_null("username"))
-                .join(topic_keys, "_topic", "left")
-                .join(author_keys, "_author", "left"))
+    return judge(subs, lambda rows: rows.join(topic_keys, "_topic", "left").join(author_keys, "_author", "left"))
+
+
+def judge(subs: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row per submission id, with the keys that ``resolve`` adds and ``accepted``.
+
+    ``resolve`` finds ``topic_id`` and ``user_id`` for the stripped names
+    ``_topic`` and ``_author``.
+    """
+    resolved = resolve(subs.dropDuplicates(["submission_id"])
+                       .withColumn("_topic", stripped_or_null("topic"))
+                       .withColumn("_author", stripped_or_null("username")))
     has_url, has_text = F.col("url").isNotNull(), F.col("text_content").isNotNull()
     ok = (F.col("topic_id").isNotNull()
           & ~F.coalesce(is_blank("title") | too_long("title", 150), F.lit(True))
@@ -67,12 +76,6 @@ def new_posts(numbered: DataFrame) -> DataFrame:
         F.col("post_id").alias("id"), "topic_id", "user_id", "title", "url", "text_content")
 
 
-def next_post_id(posts: DataFrame) -> int:
-    """One more than the highest post id (1 for an empty table)."""
-    top = posts.agg(F.max("id")).first()[0]
-    return 1 if top is None else int(top) + 1
-
-
 def submitted_order() -> list[Column]:
     """Numbering order of batch appends: client submission time, then id."""
     return [F.col("submitted_at").asc(), F.col("submission_id").asc()]
@@ -97,7 +100,7 @@ def append_submissions(subs: DataFrame, forum: S.Forum, already: DataFrame | Non
     if already is not None:
         subs = subs.join(already.select("submission_id"), "submission_id", "left_anti")
     resolved = resolve_submissions(subs, forum.topics, forum.users)
-    numbered = materialize(number_accepted(resolved, max(first_id, next_post_id(forum.posts)),
+    numbered = materialize(number_accepted(resolved, max(first_id, next_id(forum.posts)),
                                            order or submitted_order()), "numbered-submissions")
     return submission_results(numbered), new_posts(numbered)
 

@@ -10,13 +10,16 @@ output root; by default a new folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadwork.functions.keys import next_id
 from threadwork.operators import activity, ancestry, approx, constraints, deletes, export, lookups
 from threadwork.operators import migrate as mig
 from threadwork.operators import submissions as subs_ops
-from threadwork.operators import threads, validate
+from threadwork.operators import merge, repair, replay, threads, validate
 from threadwork.session import materialize, scratch_path
 from threadwork.sources import layouts
 from threadwork.sources.store import TableStore, open_forum_store
@@ -199,8 +202,9 @@ def reload_tables(spark, folder, store_root: str | None = None):
 # the copy that is sorted for them.
 
 
-def inactive_users(spark, folder):
-    return lookups.inactive_users(read_forum(spark, folder).users)
+def inactive_users(spark, folder, layout_root: str | None = None):
+    forum = layouts.from_layouts(read_forum(spark, folder), layout_root, users="users_by_login")
+    return lookups.inactive_users(forum.users)
 
 
 def users_without_posts(spark, folder):
@@ -245,8 +249,10 @@ def top_level_comments(spark, folder, post_id: int = DEFAULT_POST_ID,
 
 def comment_replies(spark, folder, parent_id: int | None = None,
                     layout_root: str | None = None):
-    forum = layouts.from_layouts(read_forum(spark, folder), layout_root, comments="comments_by_parent")
-    return lookups.comment_replies(forum, parent_id)
+    stored = read_forum(spark, folder)
+    forum = layouts.from_layouts(stored, layout_root, comments="comments_by_parent")
+    top_level = layouts.from_layouts(stored, layout_root, comments="top_level_comments").comments
+    return lookups.comment_replies(forum, parent_id, top_level)
 
 
 def latest_comments_by_user(spark, folder, username: str = DEFAULT_USERNAME, n: int = 20,
@@ -257,10 +263,28 @@ def latest_comments_by_user(spark, folder, username: str = DEFAULT_USERNAME, n:
 
 def post_score(spark, folder, post_id: int = DEFAULT_POST_ID,
                layout_root: str | None = None):
-    forum = layouts.from_layouts(read_forum(spark, folder), layout_root, votes="votes_by_post")
+    forum = layouts.from_layouts(read_forum(spark, folder), layout_root,
+                                 posts="posts_by_topic", votes="votes_by_post")
     return lookups.post_score(forum, post_id)
 
 
+def lookups_from_layouts(spark, folder, layout_store: str | None = None):
+    """The ids that eight lookups find with their default arguments, read from stored layouts.
+
+    Layouts are written if ``layout_store`` has none or older ones than the
+    tables. ``score`` is set for ``post_score`` only.
+    """
+    root = layouts.current_layouts(spark, read_forum(spark, folder), _out(spark, layout_store, "layout-store"))
+    none = F.lit(None).cast("long")
+    found = [post_score(spark, folder, layout_root=root).select(
+        F.lit("post_score").alias("lookup"), F.col("post_id").alias("id"), "score")]
+    for lookup in (latest_posts_in_topic, latest_posts_by_user, posts_by_url, top_level_comments, comment_replies,
+                   latest_comments_by_user, inactive_users):
+        found.append(lookup(spark, folder, layout_root=root).select(
+            F.lit(lookup.__name__).alias("lookup"), "id", none.alias("score")))
+    return reduce(DataFrame.unionByName, found)
+
+
 def post_scores(spark, folder):
     return lookups.post_scores(read_forum(spark, folder))
 
@@ -456,6 +480,25 @@ delete_comments = _deletes(("comment",))
 apply_delete_requests = _deletes(deletes.ENTITIES)
 
 
+def preview_delete_requests(spark, folder):
+    """What each delete request would remove on its own; nothing is written."""
+    return deletes.preview_deletes(read_forum(spark, folder), read_delete_requests(spark, folder))
+
+
+def repair_forum(spark, folder, store_root: str | None = None):
+    """Remove or mend all rows that break a rule; removed rows go to ``quarantine_<table>``.
+
+    The repaired tables are checked against every rule and then published as
+    one version of the store.
+    """
+    store = open_forum_store(spark, _out(spark, store_root, "forum-store"), read_forum(spark, folder))
+    outcome = repair.repair_forum(store.read_forum())
+    constraints.check_constraints(outcome.forum, strict=True)
+    store.change(replaced={**outcome.forum.tables(), "repairs": outcome.changes},
+                 added={f"quarantine_{t}": df for t, df in outcome.quarantine.items()})
+    return store.read("repairs")
+
+
 def append_post_submissions(spark, folder, store_root: str | None = None):
     """Append accepted submissions to the posts table in a new store version.
 
@@ -469,6 +512,55 @@ def append_post_submissions(spark, folder, store_root: str | None = None):
     return store.read("submission_results")
 
 
+def replay_forum_changes(spark, folder, store_root: str | None = None):
+    """Submissions and delete requests applied in the order they happened; returns the posts left.
+
+    A later run starts from the newest version of the store and leaves out
+    submissions and requests that an earlier one handled.
+    """
+    store = open_forum_store(spark, _out(spark, store_root, "forum-store"), read_forum(spark, folder))
+    subs, requests = read_submissions(spark, folder), read_delete_requests(spark, folder)
+    if store.has("submission_results"):
+        subs = subs.join(store.read("submission_results"), "submission_id", "left_anti")
+    if store.has("handled_requests"):
+        requests = requests.join(store.read("handled_requests"), "request_id", "left_anti")
+    forum, marks = store.read_forum(), store.next_ids()
+    numbered, outcome = replay.replay(forum, subs, requests, max(marks.get("posts", 1), next_id(forum.posts)))
+    top = numbered.agg(F.max("post_id")).first()[0]
+    if top is not None:
+        marks["posts"] = int(top) + 1
+    store.change(replaced={**outcome.forum.tables(), "changes": outcome.changes},
+                 added={"submission_results": subs_ops.submission_results(numbered),
+                        "handled_requests": requests.select("request_id").distinct()},
+                 meta={"next_ids": marks})
+    origin = (store.read("submission_results").where("accepted")
+              .select(F.col("post_id").alias("id"), "submission_id"))
+    return store.read("posts").join(origin, "id", "left").select("id", "submission_id", "topic_id", "user_id")
+
+
+def merge_legacy_into_forum(spark, folder, store_root: str | None = None):
+    """The legacy export added to the live forum; returns the new id of every post and comment.
+
+    Nothing is written if the export has rows that a migration would reject,
+    or if an added row breaks a rule. A store takes the export once: a rerun
+    returns what the first run added.
+    """
+    root, legacy = _out(spark, store_root, "forum-store"), read_legacy(spark, folder)
+    if TableStore(spark, root).has("merged_rows"):
+        return TableStore(spark, root).read("merged_rows")
+    constraints.raise_if_broken(mig.migration_blockers(legacy).groupBy("table_name", F.col("reason").alias("rule"))
+                                .agg(F.count(F.lit(1)).alias("violations")))
+    store = open_forum_store(spark, root, read_forum(spark, folder))
+    forum, marks = store.read_forum(), store.next_ids()
+    first_ids = {t: max(marks.get(t, 1), next_id(df)) for t, df in forum.tables().items()}
+    merged = merge.merge_legacy(legacy, forum, first_ids)
+    constraints.check_added_rows(merged.added, forum)
+    following = {t: max(first_ids[t], next_id(merged.added.tables()[t])) for t in ("posts", "comments")}
+    store.change(added={**merged.added.tables(), "merged_rows": merged.rows},
+                 meta={"next_ids": {**marks, **following}})
+    return store.read("merged_rows")
+
+
 def export_legacy_tables(spark, folder, root: str | None = None):
     """Write the forum as the two flat legacy tables under ``root``; return their rows."""
     forum, root = read_forum(spark, folder), _out(spark, root, "legacy-export")

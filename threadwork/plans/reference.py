@@ -19,6 +19,10 @@ _CHECKS = ("check_not_null", "check_max_length", "check_not_blank", "check_exact
            "check_parent_same_post")
 
 
+_LOOKUPS = ("latest_posts_in_topic", "latest_posts_by_user", "posts_by_url", "top_level_comments",
+            "comment_replies", "latest_comments_by_user", "inactive_users")
+
+
 def _raw(name: str) -> str:
     text = resources.files("threadwork.plans").joinpath(f"sql/{name}.sql").read_text("utf-8")
     return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
@@ -36,10 +40,18 @@ def check_constraints_sql() -> str:
             "GROUP BY p.table_name, p.rule")
 
 
+def lookups_from_layouts_sql() -> str:
+    """The ids found by eight lookups, from the statement of each."""
+    parts = [f"SELECT '{n}' AS lookup, id, CAST(NULL AS BIGINT) AS score FROM ({_raw(n)})" for n in _LOOKUPS]
+    return "\nUNION ALL\n".join([*parts, f"SELECT 'post_score', post_id, score FROM ({_raw('post_score')})"])
+
+
 def reference_sql(name: str) -> str | None:
     """The reference statement for a job, or None where the result is not fixed."""
     if name == "check_constraints":
         return check_constraints_sql()
+    if name == "lookups_from_layouts":
+        return lookups_from_layouts_sql()
     path = resources.files("threadwork.plans").joinpath(f"sql/{name}.sql")
     if name in _SHARED or not path.is_file():
         return None
@@ -54,4 +66,4 @@ def reference_sql(name: str) -> str | None:
 def reference_names() -> list[str]:
     files = resources.files("threadwork.plans").joinpath("sql")
     names = sorted(p.name[:-4] for p in files.iterdir() if p.name.endswith(".sql"))
-    return [n for n in names if n not in _SHARED] + ["check_constraints"]
+    return [n for n in names if n not in _SHARED] + ["check_constraints", "lookups_from_layouts"]

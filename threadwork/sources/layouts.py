@@ -10,10 +10,13 @@ instead of landing in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadwork import schema as S
+from threadwork.sources.store import TableStore
 
 # Layout name -> (table, row filter or None, ordering), as SQL text.
 LOOKUP_LAYOUTS: dict[str, tuple[str, str | None, list[str]]] = {
@@ -37,12 +40,17 @@ def _order(spec: list[str]) -> list[Column]:
     return out
 
 
+def clustered(df: DataFrame, order: list[Column], num_partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``order``."""
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
+              else df.repartitionByRange(*order))
+    return ranged.sortWithinPartitions(*order)
+
+
 def write_clustered(df: DataFrame, path: str, order: list[Column],
                     num_partitions: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted by ``order``."""
-    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
-              else df.repartitionByRange(*order))
-    ranged.sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
+    clustered(df, order, num_partitions).write.mode("errorifexists").parquet(path)
 
 
 def write_subset(df: DataFrame, path: str, predicate: Column, order: list[Column]) -> None:
@@ -63,6 +71,28 @@ def from_layouts(forum: S.Forum, root: str | None, **chosen: str) -> S.Forum:
                                 for table, name in chosen.items()})
 
 
+def last_change(tables: list[DataFrame]) -> int:
+    """When the newest file of the tables was written, in microseconds; reads no column."""
+    times = [df.select(F.unix_micros("_metadata.file_modification_time").alias("at")) for df in tables]
+    return reduce(DataFrame.unionByName, times).agg(F.max("at")).first()[0] or 0
+
+
+def current_layouts(spark: SparkSession, forum: S.Forum, root: str) -> str:
+    """The folder of the newest lookup layouts under ``root``.
+
+    They are written first if there are none or if a table has changed since.
+    All layouts of one time are a version of a store, so a stopped run leaves
+    none half written.
+    """
+    store, tables = TableStore(spark, root), forum.tables()
+    changed = last_change(list(tables.values()))
+    if store.latest() is None or store.manifest()["meta"]["tables_changed"] < changed:
+        store.publish({name: clustered(tables[table].where(predicate or "true"), _order(order))
+                       for name, (table, predicate, order) in LOOKUP_LAYOUTS.items()},
+                      meta={"tables_changed": changed})
+    return store.version_path(store.latest())
+
+
 def write_lookup_layouts(spark: SparkSession, forum: S.Forum, root: str,
                          layouts: dict | None = None) -> DataFrame:
     """Write every lookup layout under ``root``; return ``(layout, row_count)``."""
