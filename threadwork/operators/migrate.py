@@ -51,11 +51,14 @@ def unpivot_votes(bad_posts: DataFrame) -> DataFrame:
 
 
 def legacy_names(legacy: S.Legacy) -> DataFrame:
-    """Every trimmed, non-empty name of the export, repeats included (``username``)."""
-    authors = legacy.bad_posts.select(stripped_or_null("username").alias("username"))
-    commenters = legacy.bad_comments.select(stripped_or_null("username").alias("username"))
-    voters = voter_tokens(legacy.bad_posts).select(F.col("token").alias("username"))
-    return authors.unionByName(commenters).unionByName(voters).where(F.col("username").isNotNull())
+    """Every trimmed, non-empty name of the export, repeats included (``username``).
+
+    Authors and voters of a post come from one scan.
+    """
+    voters = [F.split(F.coalesce(F.col(c), F.lit("")), ",", -1) for c in ("upvotes", "downvotes")]
+    named = legacy.bad_posts.select(F.explode(F.concat(F.array("username"), *voters)).alias("username"))
+    return (named.unionByName(legacy.bad_comments.select("username"))
+            .select(stripped_or_null("username").alias("username")).where(F.col("username").isNotNull()))
 
 
 # ---------------------------------------------------------------------------

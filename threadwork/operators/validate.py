@@ -8,7 +8,9 @@ migrated tables. All counts are partial aggregates merged into one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadwork import schema as S
@@ -34,10 +36,6 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
-def _zero(df: DataFrame) -> DataFrame:
-    return df.sparkSession.range(1).select(F.lit(0).cast("long").alias("n"))
-
-
 def reconcile_users(legacy: S.Legacy, users: DataFrame) -> DataFrame:
     expected = legacy_names(legacy).agg(F.count_distinct("username").alias("n"))
     return _check("users", expected, _count(users))
@@ -56,22 +54,29 @@ def reconcile_comments(legacy: S.Legacy, comments: DataFrame) -> DataFrame:
     return _check("comments", _count(legacy.bad_comments), _count(comments))
 
 
-def named_voter_count(bad_posts: DataFrame) -> DataFrame:
-    """Non-empty trimmed voter pieces over both lists, repeats counted; one row."""
+def named_voters() -> Column:
+    """Sum of non-empty trimmed voter pieces over both lists, repeats counted."""
     def pieces(c: str):
         kept = F.filter(F.split(c, ",", -1), lambda x: F.length(strip_spaces(x)) > 0)
         return F.coalesce(F.size(kept), F.lit(0))
-    return bad_posts.agg(F.sum(pieces("upvotes") + pieces("downvotes")).alias("n")) \
-        .select(F.coalesce("n", F.lit(0)).alias("n"))
+    return F.coalesce(F.sum(pieces("upvotes") + pieces("downvotes")), F.lit(0))
 
 
 def reconcile_votes(legacy: S.Legacy, votes: DataFrame) -> DataFrame:
-    return _check("votes", named_voter_count(legacy.bad_posts), _count(votes))
+    return _check("votes", legacy.bad_posts.agg(named_voters().alias("n")), _count(votes))
+
+
+def _wrong_content() -> Column:
+    return F.col("url").isNull() == F.col("text_content").isNull()
+
+
+def _wrong_vote() -> Column:
+    return ~F.col("vote").isin(-1, 1)
 
 
 def invalid_content_posts(posts: DataFrame) -> DataFrame:
     """Posts with both or neither of url and text; empty strings count as present."""
-    return posts.where(F.col("url").isNull() == F.col("text_content").isNull())
+    return posts.where(_wrong_content())
 
 
 def blank_comments(comments: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def blank_comments(comments: DataFrame) -> DataFrame:
 
 def invalid_votes(votes: DataFrame) -> DataFrame:
     """Votes whose non-NULL value is neither -1 nor 1."""
-    return votes.where(~F.col("vote").isin(-1, 1))
+    return votes.where(_wrong_vote())
 
 
 def duplicate_votes(votes: DataFrame) -> DataFrame:
@@ -95,22 +100,40 @@ class ValidationFailed(AssertionError):
     """Raised in strict mode by the first failing check."""
 
 
+def _as_rows(counts: DataFrame, side: str, other: str) -> DataFrame:
+    """One row per column of a one-row table of counts, named after the column."""
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias(side),
+                 F.lit(None).cast("long").alias(other)) for c in counts.columns])).alias("c")).select("c.*")
+
+
 def validate_migration(legacy: S.Legacy, forum: S.Forum, strict: bool = False) -> DataFrame:
-    """The nine checks in their fixed order; ``strict`` raises on the first failure."""
-    checks = [
-        reconcile_users(legacy, forum.users),
-        reconcile_topics(legacy, forum.topics),
-        reconcile_posts(legacy, forum.posts),
-        reconcile_comments(legacy, forum.comments),
-        reconcile_votes(legacy, forum.votes),
-        _check("content_source", _zero(forum.posts), _count(invalid_content_posts(forum.posts))),
-        _check("blank_comments", _zero(forum.posts), _count(blank_comments(forum.comments))),
-        _check("vote_values", _zero(forum.posts), _count(invalid_votes(forum.votes))),
-        _check("duplicate_votes", _zero(forum.posts), _count(duplicate_votes(forum.votes))),
+    """The nine checks in their fixed order; ``strict`` raises on the first failure.
+
+    All counts of a table that need no grouping come from one scan of it.
+    """
+    one = F.count(F.lit(1))
+    expected = [
+        legacy_names(legacy).agg(F.count_distinct("username").alias("users")),
+        legacy.bad_posts.agg(F.count_distinct(stripped_or_null("topic")).alias("topics"), one.alias("posts"),
+                             named_voters().alias("votes"),
+                             *[F.lit(0).alias(c) for c in CHECK_ORDER[5:]]),
+        legacy.bad_comments.agg(one.alias("comments")),
+    ]
+    actual = [
+        forum.users.agg(one.alias("users")),
+        forum.topics.agg(one.alias("topics")),
+        forum.posts.agg(one.alias("posts"), F.count_if(_wrong_content()).alias("content_source")),
+        forum.comments.agg(one.alias("comments"), F.count_if(is_blank("text_content")).alias("blank_comments")),
+        forum.votes.agg(one.alias("votes"), F.count_if(_wrong_vote()).alias("vote_values")),
+        duplicate_votes(forum.votes).agg(one.alias("duplicate_votes")),
     ]
-    report = checks[0]
-    for c in checks[1:]:
-        report = report.unionByName(c)
+    sides = [_as_rows(df, "expected", "actual") for df in expected] + [
+        _as_rows(df, "actual", "expected") for df in actual]
+    place = F.array_position(F.lit(list(CHECK_ORDER)), F.col("check_name"))
+    report = (reduce(DataFrame.unionByName, sides).groupBy("check_name")
+              .agg(F.max("expected").alias("expected"), F.max("actual").alias("actual"))
+              .orderBy(place).withColumn("ok", F.col("expected") == F.col("actual")))
     if strict:
         rows = {r.check_name: r for r in report.collect()}
         for name in CHECK_ORDER:
