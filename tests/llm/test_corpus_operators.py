@@ -155,6 +155,21 @@ def test_benchmark_items_with_other_values(spark):
     assert left == {2, 900, 901, 902, 903, None}
 
 
+def held_items(spark, item, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    return {(r.doc_id, r.verbatim) for r in decontaminate.contaminated_documents(docs, items).collect()}
+
+
+def test_benchmark_names_at_the_start_of_sentences_and_in_lower_case(spark):
+    # Invented questions.
+    item = "Tom has 12 apples. Tom gives 5 to Ann. How many apples are left?"
+    long = "A shop sells 12 pears to Ann and 5 plums to Bob before noon"
+    assert held_items(spark, item, [item.replace("Tom", "Max"), item.lower(), item.replace(" ", "\n")]) == {
+        (0, False), (1, True), (2, True)}
+    assert held_items(spark, long, [long.lower(), long.replace("Ann", "\nEve")]) == {(0, True), (1, False)}
+
+
 def test_mix_meets_capped_targets(spark, texts):
     docs, _ = odd_documents(spark, texts)
     sized = docs.drop("size").withColumn("size", mixing.word_count("text"))
