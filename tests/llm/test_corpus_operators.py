@@ -170,6 +170,12 @@ def test_benchmark_names_at_the_start_of_sentences_and_in_lower_case(spark):
     assert held_items(spark, long, [long.lower(), long.replace("Ann", "\nEve")]) == {(0, True), (1, False)}
 
 
+def test_benchmark_names_of_another_length(spark):
+    # An invented question.
+    item = "A shop sells 12 pears to Ann and 5 plums to Bob before noon, so how many fruits did it sell to Ann today?"
+    assert held_items(spark, item, [item.replace("Ann", "Mary Ann").replace("Bob", "Billy Joe")]) == {(0, False)}
+
+
 def test_mix_meets_capped_targets(spark, texts):
     docs, _ = odd_documents(spark, texts)
     sized = docs.drop("size").withColumn("size", mixing.word_count("text"))

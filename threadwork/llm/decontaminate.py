@@ -80,7 +80,8 @@ def readings(block: TextBlock) -> tuple[list[Reading], np.ndarray]:
     A word with a leading digit (after signs such as $) is a number; a unit is
     a known word after a number; a name is a capitalised word. One that begins
     a sentence or line is a literal word in the second reading and a name in
-    the third. Letter case and punctuation around a word do not count.
+    the third. Neighbouring names, or numbers, without a sign between them are
+    one placeholder. Letter case and punctuation around a word do not count.
     """
     words = find_words(block)
     starts, ends = words.starts.copy(), words.ends.copy()
@@ -111,6 +112,7 @@ def readings(block: TextBlock) -> tuple[list[Reading], np.ndarray]:
     def read(name: np.ndarray, unsure: np.ndarray) -> Reading:
         template = np.select([number, unit, name], [NUMBER, UNIT, NAME], plain)
         follows = np.zeros(len(name), dtype=bool)
+        follows[1:] = joined[1:] & ((name[1:] & name[:-1]) | (number[1:] & number[:-1]))
         first = np.flatnonzero(~follows)
         held = number | unit | name
         value = np.add.reduceat(np.where(held, even, np.uint64(0)), first)
@@ -228,7 +230,7 @@ def agreement(windows: list[dict], item_words: int, enough: int) -> tuple[int, b
                 if alone and alone[0] >= enough and (best is None or alone > best):
                     best = alone
             more = [s for s in range(shift - MOST_MOVED, shift + MOST_MOVED + 1)
-                    if s == seed and s not in tried]
+                    if s in shifts and s not in tried and abs(s - seed) <= item_words]
             tried.update(more)
             near = sorted(near + more, key=lambda s: (-len(shifts[s]), s))
         whole = _judge(chain, points)
