@@ -176,6 +176,12 @@ def test_benchmark_names_of_another_length(spark):
     assert held_items(spark, item, [item.replace("Ann", "Mary Ann").replace("Bob", "Billy Joe")]) == {(0, False)}
 
 
+def test_benchmark_values_that_become_equal(spark):
+    # An invented question.
+    item = "A shop sells 12 pears and 5 plums before noon, so how many fruits did it sell today?"
+    assert held_items(spark, item, [item.replace("12", "7").replace("5", "7")]) == {(0, False)}
+
+
 def test_mix_meets_capped_targets(spark, texts):
     docs, _ = odd_documents(spark, texts)
     sized = docs.drop("size").withColumn("size", mixing.word_count("text"))

@@ -180,8 +180,6 @@ def _judge(chain: list[tuple], points: dict) -> tuple[int, bool] | None:
         if not doubt or found == sure.get(given, unsure[given].most_common(1)[0][0]):
             n += p[1] - p[0]
             verbatim &= given == found
-    if len(set(sure.values())) < len(sure):
-        return None
     return n, verbatim
 
 
@@ -247,7 +245,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame,
     doc_id, text_key (a hash of the text), item_id, matched_words, item_words
     and verbatim (no value was changed). A pair counts if at least 13 words or
     two thirds of the item agree in order, as templates or word for word, and
-    each value of the item has one value in the document throughout.
+    each value of the item has one value in the document throughout. Two
+    values of the item may have the same value there.
 
     Items shorter than a window are looked up whole; under 4 words they say
     too little and match nothing. Windows that are mostly placeholders are
