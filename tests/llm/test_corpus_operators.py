@@ -182,6 +182,12 @@ def test_benchmark_values_that_become_equal(spark):
     assert held_items(spark, item, [item.replace("12", "7").replace("5", "7")]) == {(0, False)}
 
 
+def test_benchmark_items_made_of_numbers(spark):
+    # An invented question.
+    item = "Continue: 2 4 8 16 32 64"
+    assert held_items(spark, item, ["Now. " + item + " and so on", "Continue: 3 5 7 11 13 17"]) == {(0, True)}
+
+
 def test_mix_meets_capped_targets(spark, texts):
     docs, _ = odd_documents(spark, texts)
     sized = docs.drop("size").withColumn("size", mixing.word_count("text"))

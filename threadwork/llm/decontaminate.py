@@ -143,8 +143,9 @@ def _windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None) -> D
                     runs, at = hash_runs(r.template, r.row_first, size, short_rows=False)
                     own = np.concatenate([[0], np.cumsum(r.own)])
                     keep = own[at + size] > own[at]
-                    literal = np.concatenate([[0], np.cumsum(r.value == 0)])
-                    keep &= 2 * (literal[at + size] - literal[at]) >= size
+                    if kind:  # Templates of little but placeholders fit too much; their plain words are looked up.
+                        literal = np.concatenate([[0], np.cumsum(r.value == 0)])
+                        keep &= 2 * (literal[at + size] - literal[at]) >= size
                     if wanted is not None:
                         slot = runs >> np.uint64(64 - FILTER_BITS)
                         keep &= (wanted[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
