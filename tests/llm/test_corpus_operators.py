@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -226,6 +228,29 @@ def test_license_texts_in_other_spelling(spark):
     assert got == {(0, "MIT", True, None), (904, "MIT", True, None), (1, "MIT", False, 2)}
 
 
+def test_license_files_with_titles_and_any_copyright_lines(spark):
+    # Invented holders.
+    short = {name: text for name, text in reversed(licenses.KNOWN_TEXTS) if len(text) > 300}
+    want, texts = [], []
+    for title, name in (("MIT License", "MIT"), ("The MIT License (MIT)", "MIT"), ("BSD 3-Clause License", "BSD-3-Clause"),
+                        ("ISC License", "ISC")):
+        for holder in ("Copyright Jane Doe", "Copyright (c) 2020, Jane Doe\nAll rights reserved.", "Copyright: The Doe Authors"):
+            for width in (30, 79):
+                want.append(name)
+                texts.append(f"{title}\n\n{holder}\n\n{textwrap.fill(short[name], width)}\n")
+    for file in (Path(licenses.__file__).parent / "license_texts").iterdir():
+        text = file.read_text()
+        want += [file.stem] * 2
+        texts += [text, text.split("END OF TERMS AND CONDITIONS")[0]]
+    want += ["LGPL-3.0", "CC-BY-SA-4.0", "MPL-2.0"]
+    texts += ["This library is distributed under the terms of the GNU Lesser General Public License v3.",
+              "Text available under the Creative Commons Attribution-ShareAlike 4.0 International License",
+              "SPDX-License-Identifier: MPL-2.0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(docs).where("whole_text").collect()}
+    assert found == set(enumerate(want))
+
+
 def test_token_counts_of_files_cut_at_any_place(spark, tmp_path):
     rng = np.random.default_rng(3)
     ids = np.array([10, 2560, 0x0A0A, 5, 0xC450, 0x5050, 0xC4C4, 0xBBEF, 0x01BF], dtype="<u2")

@@ -1,6 +1,6 @@
 """Find licence texts and notices by the digest of their canonical form.
 
-Letter case, punctuation, white space, copyright lines and equivalent
+Letter case, punctuation, white space, titles, copyright lines and equivalent
 spellings do not matter; every other word does. The whole text of a document
 and each of its lines are brought to canonical form, hashed and joined with
 the digests of known licences.
@@ -8,6 +8,9 @@ the digests of known licences.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +38,8 @@ _BSD_TAIL = (
     "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
     "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
 
-#: Full licence texts and usual one-line notices, by SPDX identifier.
+#: Short full licence texts and some one-line notices, by SPDX identifier. The
+#: longer texts are the files in license_texts.
 KNOWN_TEXTS = [
     ("MIT", _GRANT + (
         'associated documentation files (the "Software"), to deal in the Software without restriction, including '
@@ -74,22 +78,100 @@ KNOWN_TEXTS = [
 ]
 
 
+#: Names of licences as notices give them.
+NAMES = {
+    "MIT": ["MIT License", "MIT"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero 1.0"],
+}
+for _kind, _title, _versions in (("GPL", "GNU General Public License", ["2.0", "3.0"]),
+                                 ("LGPL", "GNU Lesser General Public License", ["2.1", "3.0"]),
+                                 ("AGPL", "GNU Affero General Public License", ["3.0"])):
+    for _version in _versions:
+        _short = _version.removesuffix(".0")
+        NAMES[f"{_kind}-{_version}"] = [
+            form.format(name, v) for v in dict.fromkeys((_short, _version))
+            for form, name in (("{}, version {}", _title), ("{} {}", _title), ("{} v{}", _title), ("{}v{}", _kind),
+                               ("{} v{}", _kind), ("{} {}", _kind), ("{}, version {}", _kind))]
+for _part, _words in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                      ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _version in ("3.0", "4.0"):
+        _tail = "International" if _version == "4.0" else "Unported"
+        NAMES[f"CC-{_part}-{_version}"] = [
+            f"CC {_part} {_version}", f"Creative Commons {_part} {_version}",
+            f"Creative Commons {_words} {_version}", f"Creative Commons {_words} {_version} {_tail}"]
+
+#: How one-line notices begin; all mean the same.
+_LEAD = (r"^(?:(?:(?:this|the|all) )?(?:project|work|software|program|library|code|source code|file|package|document|"
+         r"documentation|text|article|content|site) (?:is |are )?)?(?:licensed|released|distributed|published|"
+         r"available|made available|provided) under (?:the terms of )?(?:the |a |an )?")
+
+#: Titles above licence texts that have none of their own, and the words such texts begin with.
+_TITLE = (r"^(?:(?:the|a|mit|expat|x11|isc|bsd|freebsd|new|old|original|modified|revised|simplified|license|licenses|"
+          r"open|source|initiative|osi|approved|2|3|two|three|clause|internet|systems|consortium|software|"
+          r"spdx|identifier) )+(?=permission is hereby granted|permission to use copy|redistribution and use in )")
+
+#: Lines that name a holder. What follows the word in running text is no name.
+_HOLDER = (r"(?m)^[^\p{L}\p{N}\n©]*(?:(?:portions )?copyrights?[^\S\n]*[:,]?[^\S\n]*(?:©|\(c\)|\d|[<\[{]|"
+           r"(?!(?:holder|notice|and|law|interest|owner|on|resulting|permission|treat|are|is|if|doctrine|license|"
+           r"licence|patent|statement|or|for|of|disclaimer|in|to|by|the (?:software|library|program))"
+           r"(?:s|y|ies|ship)?\b)\p{L})|"
+           r"©|\(c\)[^\S\n]+(?!you |under |the licen|representations)|all rights reserved[^\p{L}\p{N}\n]*$).*$")
+
+#: Addresses of the Free Software Foundation, which moved.
+_ADDRESS = r" (?:51 franklin|59 temple|675 mass) [\p{L}\p{N} ]{0,60}?usa(?= )"
+
+
 def canonical(text: str | Column) -> Column:
-    """Lower case words with single spaces, without copyright lines, in one spelling.
+    """Lower case words with single spaces, without titles and copyright lines, in one spelling.
 
     A text of copyright lines or signs only becomes empty.
     """
     text = F.lower(text)
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\s*(?:©|\(c\)|\d)|©|\(c\)\s).*$", " ")
+    text = F.regexp_replace(text, _HOLDER, " ")
     text = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for other, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {other} "), F.lit(f" {usual} "))
-    return F.trim(text)
+    text = F.when(F.contains(text, F.lit(" free software foundation ")),
+                  F.regexp_replace(text, _ADDRESS, "")).otherwise(text)
+    return F.regexp_replace(F.regexp_replace(F.trim(text), _TITLE, ""), _LEAD, "licensed under ")
+
+
+def shipped_texts() -> list[tuple[str, str]]:
+    """(license, text) of the longer licences, with and without the advice on their use at the end.
+
+    Each is given with its own lines and with a line for each paragraph, since
+    copyright lines are then part of longer ones.
+    """
+    out = []
+    for file in (files("threadwork.llm") / "license_texts").iterdir():
+        text = file.read_text(encoding="utf-8")
+        ends = [len(text)]
+        for end in re.finditer(r"(?m)^ *(END OF TERMS AND CONDITIONS\n|ADDENDUM: |EXHIBIT A -|Exhibit A - )", text):
+            ends += [end.start(), end.end()] if end[1].startswith("END") else [end.start()]
+        for end in ends:
+            paragraphs = re.split(r"\n\s*\n", text[:end])
+            out += [(file.name.removesuffix(".txt"), t)
+                    for t in (text[:end], "\n".join(" ".join(p.split()) for p in paragraphs))]
+    return out
+
+
+def notices() -> list[tuple[str, str]]:
+    """(license, text) of one-line notices with every name, and SPDX tags."""
+    return [(license, f"Licensed under {name}{end}") for license, names in NAMES.items() for name in names
+            for end in ("", " license", " or later", " or any later version", " or at your option any later version")] + [
+        (license, f"SPDX-License-Identifier: {license}{end}") for license in NAMES for end in ("", "-only", "-or-later")]
 
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """(license, digest) of the known texts, or of other ``(license, text)`` pairs."""
-    known = spark.createDataFrame(texts or KNOWN_TEXTS, "license string, known string")
+    known = spark.createDataFrame(texts or KNOWN_TEXTS + shipped_texts() + notices(), "license string, known string")
     return known.select("license", F.sha2(canonical("known"), 256).alias("digest")).distinct()
 
 
@@ -107,6 +189,6 @@ def find_licenses(docs: DataFrame, texts: list[tuple[str, str]] | None = None) -
         "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "unit")).select(
         "doc_id", (F.col("at") + 1).alias("line"), "unit")
     found = (whole.unionByName(lines).withColumn("digest", F.sha2(canonical("unit"), 256))
-             .join(F.broadcast(known), "digest"))  # as many rows as the list above
+             .join(F.broadcast(known), "digest"))  # as many rows as there are known texts
     return found.select("doc_id", "license", (F.col("line") == 0).alias("whole_text"),
                         F.nullif("line", F.lit(0)).alias("line"), "digest")
