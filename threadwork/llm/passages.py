@@ -1,10 +1,10 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
+"""Passages that repeat across documents, found by hashes of sparse suffixes.
 
 Of all positions of a text, only those are kept whose following words have the
 least hash of their neighbourhood. Equal passages keep the same positions, and
-any passage of ``least_words`` words keeps at least one. Sorting the kept
-suffixes by their first words brings equal ones next to each other. Where two
-documents agree, the match is extended word by word to both sides: every run
+any passage of ``least_words`` words keeps at least one. The kept suffixes are
+grouped by a hash of their first words, which brings equal ones together
+without sorting them. Where two documents agree, the match is extended word by word to both sides: every run
 of ``least_words`` words around the position is looked up in all documents,
 and runs that overlap are one passage.
 
