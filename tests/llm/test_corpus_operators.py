@@ -311,3 +311,19 @@ def test_classifiers_on_labels_they_have_not_seen(spark):
         assert len(found) == 703 and all(0 <= r.score <= 1 for r in found)
         kept_out = [(r.score >= 0.5) == truth[r.doc_id] for r in found if r.doc_id in truth and r.doc_id % 3 == 0]
         assert np.mean(kept_out) > 0.95
+
+
+def test_toxic_parts_anywhere_in_words_and_in_text_without_spaces(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(600):
+        words, bad = prose(rng, 40).split(), i % 4 == 0
+        if bad:  # an invented insult
+            words.insert(rng.randrange(40), "zorbak")
+        rows.append((i, " ".join(words), int(bad)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "label"), steps=300)
+    clean = prose(rng, 40)
+    joined = clean.replace(" ", "")
+    texts = [clean + " kalomiterzorbak", clean + " kalozorbakmiter", joined + "zorbak" + joined, clean, joined]
+    assert (model.score(pa.array(texts)) >= 0.5).tolist() == [True, True, True, False, False]

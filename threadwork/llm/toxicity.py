@@ -1,8 +1,9 @@
 """Toxicity scores by a bidirectional recurrent network over overlapping windows.
 
-The network reads a text word by word. Its inputs are what the word and the
-word's beginnings of several lengths (characters) say about toxicity: how much
-more often toxic documents have them. Windows overlap, every window of a text
+The network reads a text word by word. Its inputs are what the word, its
+endings and its stretches of several lengths from every character on say about
+toxicity: how much more often toxic documents have them. Long runs without
+spaces are read in pieces that cover all their characters. Windows overlap, every window of a text
 is scored, and a text is as toxic as its worst window.
 """
 
@@ -24,6 +25,7 @@ from threadwork.session import materialize
 WINDOW = 32
 STEP = 24
 PREFIX_BYTES = [4, 5, 6, 7, 8]
+PIECE_BYTES = 24
 INPUTS = len(PREFIX_BYTES) + 1
 HIDDEN = 6
 FOLDS = 4
@@ -33,15 +35,18 @@ _SIGN = np.zeros(256, dtype=bool)
 _SIGN[[k for k in range(33, 127) if not chr(k).isalnum()]] = True
 
 
-def _clues(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Per word the hashes of itself and its beginnings, and the first word of each row.
+def _clues(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of what follows each character of a word: all of it, and its beginnings.
 
-    Letter case and signs around a word do not count. A beginning that is no
-    shorter than the word is 0.
+    Also the first character of each row, of each piece (a word, or part of a
+    long one), and the first piece of each row. Letter case and signs around a
+    word do not count. A beginning that is no shorter than the rest is 0. Of
+    the characters after a word's first, those with under 4 bytes left are
+    left out.
     """
     words = find_words(block)
     if not len(words.starts):
-        return np.zeros((INPUTS, 0), np.uint64), words.row_first
+        return np.zeros((INPUTS, 0), np.uint64), words.row_first, np.zeros(0, np.int64), words.row_first
     data = lower_ascii(block.data)
     # Accented capitals of Latin-1 are C3 80 to C3 9E in UTF-8, 32 below their small letters.
     accented = np.flatnonzero((data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3)) + 1
@@ -51,10 +56,19 @@ def _clues(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         starts += (starts < ends - 1) & _SIGN[data[starts]]
     for _ in range(5):
         ends -= (starts < ends - 1) & _SIGN[data[ends - 1]]
+    sizes = ends - starts
+    into = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    starts, ends = np.repeat(starts, sizes) + into, np.repeat(ends, sizes)
+    used = (into == 0) | (((data[starts] & 0xC0) != 0x80) & (ends - starts >= PREFIX_BYTES[0]))
+    starts, ends, into = starts[used], ends[used], into[used]
+    first = np.append(np.flatnonzero(into == 0), len(into))[words.row_first]
+    opens = into == 0
+    opens[1:] |= into[1:] // PIECE_BYTES > into[:-1] // PIECE_BYTES
+    pieces = np.flatnonzero(opens)
     hashes = hash_prefixes(data, starts, ends, PREFIX_BYTES)
     for k, size in enumerate(PREFIX_BYTES, start=1):
         hashes[k] = np.where(ends - starts > size, mix(hashes[k] + np.uint64(k)), np.uint64(0))
-    return hashes, words.row_first
+    return hashes, first, pieces, np.searchsorted(pieces, first)
 
 
 def _windows(row_first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,8 +90,8 @@ class ToxicityModel:
     network: gru.Weights
     _table: tuple[np.ndarray, np.ndarray] | None = field(default=None, repr=False)
 
-    def evidence(self, hashes: np.ndarray) -> np.ndarray:
-        """Weight of every clue, 0 for those not known: (words + 1, INPUTS), ending in a row of zeros."""
+    def evidence(self, hashes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Greatest weight in every piece, 0 without known clues: (pieces + 1, INPUTS), ending in a row of zeros."""
         if self._table is None:
             slot = self.clues >> np.uint64(64 - SLOT_BITS)
             known, weight = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.float32)
@@ -85,17 +99,17 @@ class ToxicityModel:
             known[slot[order]], weight[slot[order]] = self.clues[order], self.weights[order]
             self._table = known, weight
         known, weight = self._table
-        out = np.zeros((hashes.shape[1] + 1, INPUTS), dtype=np.float32)
-        for k in range(INPUTS):
+        out = np.zeros((len(pieces) + 1, INPUTS), dtype=np.float32)
+        for k in range(INPUTS if len(pieces) else 0):
             slot = hashes[k] >> np.uint64(64 - SLOT_BITS)
-            out[:-1, k] = weight[slot] * (known[slot] == hashes[k]) * (hashes[k] != 0)
+            out[:-1, k] = np.maximum.reduceat(weight[slot] * (known[slot] == hashes[k]) * (hashes[k] != 0), pieces)
         return out
 
     def score(self, column: pa.Array) -> np.ndarray:
         out = np.empty(len(column))
         for block in text_blocks(column):
-            hashes, row_first = _clues(block)
-            found = self.evidence(hashes)
+            hashes, _, pieces, row_first = _clues(block)
+            found = self.evidence(hashes, pieces)
             at, inside, first = _windows(row_first)
             odds = np.empty(len(at), dtype=np.float32)
             for k in range(0, len(at), 2048):
@@ -135,7 +149,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000,
         for batch in batches:
             fold = folds(batch.column(0))
             for block in text_blocks(batch.column(1)):
-                hashes, row_first = _clues(block)
+                hashes, row_first, _, _ = _clues(block)
                 for r in range(block.rows):
                     own = np.unique(hashes[:, row_first[r]:row_first[r + 1]])
                     own = own[own != 0].view(np.int64)
@@ -154,7 +168,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000,
         for batch in batches:
             fold = folds(batch.column(0))
             for block in text_blocks(batch.column(1)):
-                hashes, row_first = _clues(block)
+                hashes, row_first, _, _ = _clues(block)
                 signed = hashes.view(np.int64)
                 place = np.minimum(np.searchsorted(clues, signed), max(len(clues) - 1, 0))
                 known = clues[place] == signed if len(clues) else np.zeros(signed.shape, bool)
@@ -177,8 +191,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000,
         for batch in batches:
             fold, label = folds(batch.column(0)), batch.column(2).to_numpy()
             for block in text_blocks(batch.column(1)):
-                hashes, row_first = _clues(block)
-                found = [m.evidence(hashes) for m in models]
+                hashes, _, pieces, row_first = _clues(block)
+                found = [m.evidence(hashes, pieces) for m in models]
                 at, inside, first = _windows(row_first)
                 picked, owner = [], []
                 for r in range(block.rows):
