@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadwork.llm import decontaminate, licenses, mixing, passages, quality, simhash, toxicity
-from threadwork.session import materialize
+from threadwork.llm import (collocations, decontaminate, licenses, mixing, passages, quality, simhash, toxicity,
+                            warc)
+from threadwork.session import materialize, scratch_path
 from threadwork.sources.tables import table_path
 
 
@@ -75,3 +76,17 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", _held_out(3, 1).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most surprising phrases of every language."""
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    return collocations.collocations(docs, top=2000)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as archives, read these back, and list how each page is stored."""
+    root = scratch_path(spark, "archives")
+    warc.write_archives(spark.read.parquet(table_path(folder, "pages")), root)
+    return warc.read_archives(spark, root, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
