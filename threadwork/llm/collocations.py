@@ -34,6 +34,7 @@ SPARE = 4
 FILTER_BITS = 26
 BLOCK_BYTES = 1 << 22
 BUFFER_KEYS = 1 << 21
+HELD_ROWS = 1 << 20
 
 # A-Z as a-z, and the signs that end a piece as line breaks.
 _READ = np.arange(256, dtype=np.uint8)
@@ -238,7 +239,9 @@ def _exact_counts(texts: DataFrame, most_words: int, tables: list[np.ndarray]) -
 
     The row with n_words 0 has the number of all words of a language.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["lang", "n_words", "phrase"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for phrases in _phrases(batch):
                 joined, ends = joined_words(phrases.block, phrases.words)
@@ -247,7 +250,7 @@ def _exact_counts(texts: DataFrame, most_words: int, tables: list[np.ndarray]) -
                 rows = np.arange(phrases.block.rows) + phrases.block.first_row
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows)), pa.array(np.zeros(len(rows), np.int32)),
-                     pa.nulls(len(rows), pa.string()), pa.array(per_row)], ["lang", "n_words", "phrase", "count"])
+                     pa.nulls(len(rows), pa.string()), pa.array(per_row)], [*names, "count"])
                 row = np.repeat(rows, per_row)
                 for n, keys, whole in phrases.keys(most_words):
                     at = np.flatnonzero(whole & _holds(tables[min(n, 3) - 1], keys))
@@ -255,8 +258,23 @@ def _exact_counts(texts: DataFrame, most_words: int, tables: list[np.ndarray]) -
                     at = at[first]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(row[at])), pa.array(np.full(len(at), n, np.int32)),
-                         _texts_at(joined, starts[at], ends[at + n - 1]), pa.array(counts)],
-                        ["lang", "n_words", "phrase", "count"])
+                         _texts_at(joined, starts[at], ends[at + n - 1]), pa.array(counts)], [*names, "count"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up what the blocks of a task have in common before it moves."""
+        held, n_held = [], 0
+        for rows in count(batches):
+            held.append(rows)
+            n_held += rows.num_rows
+            if n_held >= HELD_ROWS:
+                yield from added_up(held)
+                held, n_held = [], 0
+        if held:
+            yield from added_up(held)
+
+    def added_up(rows: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        return (pa.Table.from_batches(rows).group_by(names, use_threads=False).aggregate([("count", "sum")])
+                .rename_columns([*names, "count"]).to_batches())
 
     return (texts.mapInArrow(run, "lang string, n_words int, phrase string, count bigint")
             .groupBy("lang", "n_words", "phrase").agg(F.sum("count").alias("count")))
