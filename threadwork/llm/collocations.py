@@ -32,9 +32,11 @@ UNKNOWN = "und"
 #: Counters per (mass / wanted count); the summaries' error is at most the wanted count over this.
 SPARE = 4
 FILTER_BITS = 26
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 BUFFER_KEYS = 1 << 21
-HELD_ROWS = 1 << 20
+HELD_ROWS = 1 << 19
+#: Low bits of a key that summaries go without. Phrases that then look alike are told apart when counted.
+SPARED_BITS = np.uint64(24)
 
 # A-Z as a-z, and the signs that end a piece as line breaks.
 _READ = np.arange(256, dtype=np.uint8)
@@ -181,9 +183,9 @@ def _survivors(texts: DataFrame, sizes: range, least: int, mass: np.ndarray, tab
         held, n_held = [], 0
 
         def rows() -> pa.RecordBatch:
-            keys, counts = _added_up(held)
+            keys, counts = _added_up([keys >> SPARED_BITS for keys in held])
             return pa.RecordBatch.from_arrays(
-                [pa.array(_part_of(keys, parts)), pa.array(keys.view(np.int64)), pa.array(counts)],
+                [pa.array(_part_of(keys << SPARED_BITS, parts)), pa.array(keys.view(np.int64)), pa.array(counts)],
                 ["part", "key", "count"])
 
         for batch in batches:
@@ -220,7 +222,7 @@ def _survivors(texts: DataFrame, sizes: range, least: int, mass: np.ndarray, tab
             both = pa.Table.from_batches(held)
             summary.merge(both.column(1).to_numpy(), both.column(2).to_numpy())
         if summary:
-            yield pa.RecordBatch.from_arrays([pa.array(summary.may_reach(least))], ["key"])
+            yield pa.RecordBatch.from_arrays([pa.array(summary.may_reach(least) << int(SPARED_BITS))], ["key"])
 
     return (texts.mapInArrow(deal, "part int, key bigint, count bigint")
             .repartitionById(parts, "part").mapInArrow(summarise, "key bigint"))
@@ -267,8 +269,11 @@ def _exact_counts(texts: DataFrame, most_words: int, tables: list[np.ndarray]) -
             held.append(rows)
             n_held += rows.num_rows
             if n_held >= HELD_ROWS:
-                yield from added_up(held)
-                held, n_held = [], 0
+                held = added_up(held)
+                n_held = sum(rows.num_rows for rows in held)
+                if n_held >= HELD_ROWS // 2:
+                    yield from held
+                    held, n_held = [], 0
         if held:
             yield from added_up(held)
 
