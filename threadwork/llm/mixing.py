@@ -21,6 +21,8 @@ from threadwork.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICES = 1 << 12
+#: Up to so many slices of all sources, about 20 MB, the plan is sent to the documents instead of moving these.
+SENT_SLICES = 200_000
 
 
 def word_count(text: str | Column) -> Column:
@@ -65,7 +67,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_epochs: f
 
     ``docs`` has doc_id, source and size (a count, such as words); other
     columns pass through, except for the names added here. ``weights`` has one
-    row (source, weight) per source; by default weights repeat 1, 2, 3. The
+    row (source, weight) per source; by default weights repeat 1, 2, 3. A source
+    without a weight has weight 0: its documents stay and nothing is taken. The
     mix holds ``total``, by default as much as all sizes together.
 
     Adds source_size, target (of the document's source) and taken: the amount
@@ -83,8 +86,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_epochs: f
     sizes = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
     weights = repeating_weights(sizes.select("source")) if weights is None else weights
     sources = materialize(
-        sizes.alias("s").join(weights.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source")))
-        .select("s.source", "source_size", "weight"), "source-weights")
+        sizes.alias("s").join(weights.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source")), "left")
+        .select("s.source", "source_size", F.coalesce("weight", F.lit(0.0)).alias("weight")), "source-weights")
     if total is None:
         total = float(sources.agg(F.sum("source_size")).first()[0] or 0)
     targets = capped_targets(sources, total, max_epochs).select(
@@ -99,6 +102,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_epochs: f
                         .cast("bigint") - F.col("_before"))
             .select("_source", F.col("_slice").alias("_of"), "source_size", "target", "_epochs",
                     "_left", (F.col("_left") >= F.col("slice_size")).alias("_whole")))
+    if slices.count() <= SENT_SLICES:
+        plan = F.broadcast(plan)
     joined = sized.join(plan, F.col("source").eqNullSafe(F.col("_source"))
                         & (F.col("_slice") == F.col("_of")))
     at_edge = (F.col("_left") > 0) & ~F.col("_whole")

@@ -117,6 +117,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text_key", F.xxhash64("text"))
 
 
+def _free_names(docs: DataFrame, *names: str) -> list[str]:
+    """The names, each after more underscores than begin any column of ``docs``."""
+    longest = max((len(c) - len(c.lstrip("_")) for c in docs.columns), default=0)
+    return ["_" * (longest + 1) + name for name in names]
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS,
                       suffix_words: int = SUFFIX_WORDS) -> DataFrame:
     """All passages of ``least_words`` words or more that an earlier document has too.
@@ -183,19 +189,20 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     document of which nothing is left is dropped; one that was blank before
     stays. Rows without passages, null ids included, stay as they are.
     """
-    cuts = passages.groupBy("doc_id", "text_key").agg(
-        F.collect_list(F.struct("start_word", "n_words")).alias("_cuts"))
     columns = docs.columns
+    key, stretches = _free_names(docs, "key", "cuts")
+    cuts = passages.groupBy("doc_id", F.col("text_key").alias(key)).agg(
+        F.collect_list(F.struct("start_word", "n_words")).alias(stretches))
 
     @F.pandas_udf("string")
     def shorten(texts: pd.Series, cuts: pd.Series) -> pd.Series:
         return pd.Series([t if c is None else _without(t, [(x["start_word"], x["n_words"]) for x in c])
                           for t, c in zip(texts, cuts)], dtype=object)
 
-    joined = (_keyed(docs).join(cuts, ["doc_id", "text_key"], "left")
-              .withColumn("text", shorten("text", "_cuts"))
-              .where(F.col("_cuts").isNull() | (F.trim("text") != "")))
+    joined = (docs.withColumn(key, F.xxhash64("text")).join(cuts, ["doc_id", key], "left")
+              .withColumn("text", shorten("text", stretches))
+              .where(F.col(stretches).isNull() | (F.trim("text") != "")))
     if "n_chars" in columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_cuts").isNull(), F.col("n_chars"))
+        joined = joined.withColumn("n_chars", F.when(F.col(stretches).isNull(), F.col("n_chars"))
                                    .otherwise(F.length("text").cast("bigint")))
     return joined.select(*columns)

@@ -46,24 +46,29 @@ class QualityModel:
         return np.clip(np.interp(raw, self.knots, self.levels), 0.0, 1.0)
 
 
-def isotonic_steps(raw: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The non-decreasing step levels closest to the labels, and each step's mean raw score.
+def _pool(ones: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Merge steps that are not above the one before them; rows of (ones, size, sum of ``at``)."""
+    steps: list[list[float]] = []
+    for step in zip(ones.tolist(), sizes.tolist(), at.tolist()):
+        steps.append(list(step))
+        while len(steps) > 1 and steps[-2][0] / steps[-2][1] >= steps[-1][0] / steps[-1][1]:
+            last = steps.pop()
+            steps[-1] = [a + b for a, b in zip(steps[-1], last)]
+    return np.array(steps)
+
 
-    Pools adjacent violators: a step lower than the one before it is merged
-    with it. A little of the overall rate is mixed into each step, so that no
-    step is certain.
+def isotonic_steps(raw: np.ndarray, label: np.ndarray, prior: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """Rising step levels for the labels in order of ``raw``, and each step's mean raw score.
+
+    Without ``prior`` they are the non-decreasing levels closest to the labels.
+    With it, each step also counts that many labels of the overall rate, so
+    that no step is certain. Steps that then no longer rise are merged again.
     """
     order = np.argsort(raw, kind="stable")
-    steps: list[list[float]] = []
-    for x, y in zip(raw[order].tolist(), label[order].tolist()):
-        steps.append([y, 1.0, x])
-        while len(steps) > 1 and steps[-2][0] / steps[-2][1] >= steps[-1][0] / steps[-1][1]:
-            ones, size, at = steps.pop()
-            steps[-1][0] += ones
-            steps[-1][1] += size
-            steps[-1][2] += at
-    ones, size, at = np.array(steps).T
-    return at / size, (ones + label.mean()) / (size + 1)
+    ones, sizes, at = _pool(label[order], np.ones(len(raw)), raw[order]).T
+    # The place of a step does not depend on the prior.
+    ones, weight, at = _pool(ones + prior * label.mean(), sizes + prior, at / sizes * (sizes + prior)).T
+    return at / weight, ones / weight
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
@@ -71,7 +76,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     """Fit on at most about ``sample_rows`` labelled documents.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and label (0 or 1). Rows
-    without id or label are left out. A fifth of the sample calibrates.
+    without id or label are left out. A fifth of the sample calibrates. An
+    empty ``docs`` gives a model that scores everything 0.5; documents without
+    any label are an error.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +92,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     moments = rows.select(*[F.avg(F.col("stats")[i]) for i in range(len(NAMES))],
                           *[F.stddev_pop(F.col("stats")[i]) for i in range(len(NAMES))]).first()
     if moments[0] is None:
-        raise ValueError("no document has a label to learn from")
+        if not docs.isEmpty():
+            raise ValueError("no document has a label to learn from")
+        none = np.zeros(len(NAMES))
+        return QualityModel(none, none + 1, np.zeros((len(NAMES), 1)), np.zeros(1), np.zeros(2), np.zeros(1),
+                            np.full(1, 0.5))
     moments = np.array(moments, dtype=float)
     scale = moments[len(NAMES):]
     rng = np.random.default_rng(seed)

@@ -134,12 +134,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000,
     the network is trained on a document, its clues are weighed by the other
     documents only, so it does not learn to trust clues seen once. From each
     document the network gets the window with most evidence, and from clean
-    ones another at random.
+    ones another at random. An empty ``docs`` gives an untrained model; other
+    documents need both labels.
     """
     sample = materialize(labelled_sample(docs, labels, sample_rows), "toxicity-sample")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
-        raise ValueError("toxic and other documents are needed to learn from")
+        if not docs.isEmpty():
+            raise ValueError("toxic and other documents are needed to learn from")
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0, np.float32), gru.new_weights(INPUTS, HIDDEN, seed))
     rate = sizes[1] / (sizes[0] + sizes[1])
 
     def folds(ids: pa.Array) -> np.ndarray:
