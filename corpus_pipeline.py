@@ -21,8 +21,8 @@ LEAST_QUALITY = 0.3
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.fit_quality(docs, training_labels(spark, folder, "quality", 5, 0))
-    return (quality.score_quality(docs, model, "_quality")
-            .where(F.col("_quality") >= LEAST_QUALITY).drop("_quality"))
+    score = "_" + max(docs.columns, key=len)  # a name that no column has
+    return quality.score_quality(docs, model, score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +41,10 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and sample documents so that sources meet their target weights."""
+    """Repeat and sample documents so that sources meet their target weights.
+
+    Adds size, source_size, target, taken and copy; columns of these names are replaced.
+    """
     sized = docs.withColumn("size", mixing.word_count("text"))
     return mixing.repeat_documents(mixing.mix_sources(sized))
 
