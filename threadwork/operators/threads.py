@@ -116,19 +116,23 @@ def comment_trees(forum: S.Forum) -> DataFrame:
             .select("post_id", F.coalesce("comment_tree", F.lit(EMPTY_TREE)).alias("comment_tree")))
 
 
-def _preorder(comments: DataFrame) -> DataFrame:
+def subtree_sizes(comments: DataFrame) -> DataFrame:
+    """``id, post_id, parent, size`` of comments in a tree; ``size`` counts the comment and all beneath it."""
+    rooted = comment_ancestry(comments).where(F.col("status") == ROOT)
+    return materialize(parent_links(comments).join(rooted.select("id", "descendants"), "id").select(
+        "id", "post_id", "parent", (F.col("descendants") + 1).alias("size")), "subtree-sizes")
+
+
+def preorder(sizes: DataFrame) -> DataFrame:
     """``id, root_id, depth, place``: each comment's place in its tree, the root at 0.
 
-    A comment stands behind its parent and the subtrees of its earlier
-    siblings. The sizes of those are summed first within id ranges and then
-    over the ranges, so a comment with very many replies is split; places are
-    the sums of these offsets on the way up to the root.
+    ``sizes`` comes from :func:`subtree_sizes`. A comment stands behind its
+    parent and the subtrees of its earlier siblings. The sizes of those are
+    summed first within id ranges and then over the ranges, so a comment with
+    very many replies is split; places are the sums of these offsets on the way
+    up to the root.
     """
-    rooted = comment_ancestry(comments).where(F.col("status") == ROOT)
-    sized = (parent_links(comments).join(rooted.select("id", "descendants"), "id")
-             .select("id", "post_id", "parent", (F.col("descendants") + 1).alias("_size"),
-                     F.floor(F.col("id") / ASSEMBLY_ID_RANGE).alias("_r")))
-    sized = materialize(sized, "subtree-sizes")
+    sized = sizes.withColumnRenamed("size", "_size").withColumn("_r", F.floor(F.col("id") / ASSEMBLY_ID_RANGE))
     replies = sized.where(F.col("parent").isNotNull())
     before = (Window.unboundedPreceding, -1)
     ranges = replies.groupBy("parent", "_r").agg(F.sum("_size").alias("_n")).select(
@@ -177,7 +181,7 @@ def full_comment_trees(forum: S.Forum) -> DataFrame:
     Comments on loops or under missing parents belong to no tree.
     """
     body = forum.comments.select("id", "user_id", "text_content")
-    nodes = with_usernames(_preorder(forum.comments).join(body, "id"), forum.users, few=False)
+    nodes = with_usernames(preorder(subtree_sizes(forum.comments)).join(body, "id"), forum.users, few=False)
     pieces = nodes.select("root_id", "place", F.floor(F.col("place") / ASSEMBLY_ID_RANGE).alias("_r"),
                           F.col("depth").alias("first"), F.col("depth").alias("final"),
                           _opened_text().alias("text"))

@@ -19,7 +19,7 @@ from threadwork.functions.keys import next_id
 from threadwork.operators import activity, ancestry, approx, constraints, deletes, export, lookups
 from threadwork.operators import migrate as mig
 from threadwork.operators import submissions as subs_ops
-from threadwork.operators import merge, repair, replay, threads, validate
+from threadwork.operators import merge, repair, replay, search, subtrees, threads, validate
 from threadwork.session import materialize, scratch_path
 from threadwork.sources import layouts
 from threadwork.sources.store import TableStore, open_forum_store
@@ -315,6 +315,14 @@ def full_comment_trees(spark, folder):
     return threads.full_comment_trees(read_forum(spark, folder))
 
 
+def search_posts(spark, folder, index_root: str | None = None, top: int = 20):
+    """The posts that fit each topic's name best, found with a stored word index of all posts."""
+    forum = read_forum(spark, folder)
+    index = search.write_index(spark, forum.posts, _out(spark, index_root, "word-index"))
+    names = forum.topics.select(F.col("id").alias("search_id"), F.col("name").alias("text"))
+    return search.search(index, names, top).withColumnRenamed("search_id", "topic_id")
+
+
 # ---------------------------------------------------------------------------
 # Activity reports and estimates
 
@@ -394,6 +402,16 @@ def thread_depth_profile(spark, folder):
         ancestry.comment_depths(ancestry.comment_ancestry(comments, counts=False)))
 
 
+def comment_subtrees(spark, folder, thread_root: str | None = None):
+    """Each comment's place in its thread's reading order, and that of the last comment beneath it.
+
+    The comments are stored in that order; :func:`threadwork.operators.subtrees.replies_beneath`
+    reads all replies beneath one of them as a range.
+    """
+    comments = read_forum(spark, folder).comments
+    return subtrees.store_threads(spark, comments, _out(spark, thread_root, "threads")).read(subtrees.PLACES)
+
+
 # ---------------------------------------------------------------------------
 # Integrity checks and validation lists
 
