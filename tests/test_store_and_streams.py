@@ -3,6 +3,7 @@ resume after a stop without losing or repeating rows."""
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from threadwork.operators import deletes
 from threadwork.plans import jobs
 from threadwork.sources.store import TableStore, open_forum_store
 from threadwork.streaming import scores, submissions
@@ -199,9 +201,42 @@ def test_comment_deletes_carry_unchanged_tables(spark, out_dir):
     removed = jobs.delete_comments(spark, folder, store_root=root).count()
     store = TableStore(spark, root)
     manifest = store.manifest()
-    assert set(manifest["paths"]) == {"users", "topics", "posts", "votes"}
-    assert all(len(parts) == 1 for parts in manifest["paths"].values())
+    assert set(manifest["paths"]) == {"users", "topics", "posts", "comments", "votes"}
+    assert all(len(parts) == 1 for table, parts in manifest["paths"].items() if table != "comments")
     assert not os.path.exists(os.path.join(store.version_path(store.latest()), "posts"))
     base = jobs.read_forum(spark, folder)
     assert store.read("posts").count() == base.posts.count()
     assert store.read("comments").count() == base.comments.count() - removed
+
+
+def test_only_files_with_changed_rows_are_written_anew(spark, out_dir):
+    forum = jobs.read_forum(spark, data_dir("sf0.01"))
+    store = TableStore(spark, os.path.join(out_dir, "forum"))
+    first = store.publish({**forum.tables(), "comments": forum.comments.repartitionByRange(6, "id")})
+    files = glob.glob(os.path.join(store.version_path(first), "comments", "*.parquet"))
+    gone = forum.comments.agg(F.max("id")).first()[0]
+    user = forum.comments.where("user_id is not null").agg(F.min("id")).first()[0]
+    changes = spark.createDataFrame([("comments", gone, deletes.REMOVED), ("comments", user, deletes.CLEARED)],
+                                    "table_name string, id long, change string")
+    deletes.change_store(store, changes)
+    carried = store.table_paths("comments")
+    kept = {os.path.basename(p) for p in carried if p.endswith(".parquet")}
+    assert len(files) == 6 and len(kept) == 4 and kept < {os.path.basename(f) for f in files}
+    assert store.table_paths("posts") == [f"{store.version_path(first)}/posts"]
+    before = {r.id: r for r in forum.comments.collect()}
+    after = {r.id: r for r in store.read("comments").collect()}
+    assert {i for i in before if before[i] != after.get(i)} == {gone, user}
+    assert gone not in after and after[user].user_id is None
+
+
+def test_posts_are_found_by_id_in_one_file(spark, out_dir):
+    folder = data_dir("sf0.01")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.lookups_from_layouts(spark, folder, out_dir)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    store = TableStore(spark, out_dir)
+    files = glob.glob(os.path.join(store.version_path(store.latest()), "posts_by_id", "*.parquet"))
+    ranges = [pq.read_metadata(f).row_group(0).column(0).statistics for f in files]
+    assert len(files) > 4 and sum(r.min <= 1 <= r.max for r in ranges) == 1

@@ -128,6 +128,7 @@ def test_each_row_is_searched_once(forum, spark, out_dir, monkeypatch):
     found = scans(lookups.latest_posts_in_topic(forum, "db"), "posts")
     assert len(found) == 1 and "In(topic_id, [" in found[0]
     assert len(scans(threads.comment_tree(forum, 1), "comments")) == 3
+    assert len(scans(lookups.top_level_comments(forum, 1), "comments")) == 1
 
 
 def test_layouts_are_written_anew_only_after_a_change(spark, forum, out_dir):

@@ -23,27 +23,15 @@ from pyspark.sql import functions as F
 from threadwork import schema as S
 from threadwork.operators.ancestry import ROOT, follow_parents, same_post_parents
 from threadwork.session import materialize
+from threadwork.sources.store import TableStore
 
 ENTITIES = ("user", "topic", "post", "comment")
 REMOVED, CLEARED = "removed", "user_cleared"
 
-# The tables each kind of request can change.
-CHANGES = {
-    "user": ("users", "topics", "posts", "comments", "votes"),
-    "topic": ("topics", "posts", "comments", "votes"),
-    "post": ("posts", "comments", "votes"),
-    "comment": ("comments",),
-}
-
 # Per table the column that names a user; it is cleared when the user goes.
 USER_REFERENCES = {"topics": "creator_user_id", "posts": "user_id", "comments": "user_id", "votes": "user_id"}
 
 
-def changed_tables(entities: tuple[str, ...]) -> set[str]:
-    """Tables that requests of the given kinds may change; the rest stay as they are."""
-    return {t for e in entities for t in CHANGES[e]}
-
-
 @dataclass(frozen=True)
 class DeleteOutcome:
     forum: S.Forum
@@ -126,6 +114,42 @@ def plan_deletes(forum: S.Forum, requests: DataFrame,
     return DeleteOutcome(forum=S.Forum(**new_tables), changes=changes)
 
 
+def after_changes(rows: DataFrame, table: str, changes: DataFrame) -> DataFrame:
+    """What a change log leaves of some rows of a table."""
+    own = changes.where(F.col("table_name") == table)
+    left = rows.join(own.where(F.col("change") == REMOVED).select("id"), "id", "left_anti")
+    if table in USER_REFERENCES:
+        cleared = own.where(F.col("change") == CLEARED).select("id", F.lit(True).alias("_cleared"))
+        left = left.join(cleared, "id", "left").select(
+            *[F.when(F.col("_cleared").isNull(), F.col(c)).alias(c) if c == USER_REFERENCES[table] else F.col(c)
+              for c in rows.columns])
+    return left.select(*rows.columns)
+
+
+def change_store(store: TableStore, changes: DataFrame, added: dict[str, DataFrame] | None = None,
+                 meta: dict | None = None, copies: DataFrame | None = None) -> int:
+    """Publish what a change log leaves of a store's tables, with the log as table ``changes``.
+
+    Only files that hold an affected row are written anew; all others are
+    carried by path. ``added`` rows are appended after the changes. ``copies``
+    has ids of users of which only one row shall stay.
+    """
+    changes = materialize(changes, "change-log")
+    added, kept = dict(added or {}), {}
+    for table in S.FORUM_TABLES:
+        ids = changes.where(F.col("table_name") == table).select("id")
+        if copies is not None and table == "users":
+            ids = ids.unionByName(copies.select("id"))
+        without, having = store.split_files(table, ids)
+        if having:
+            rows = after_changes(store.spark.read.parquet(*having), table, changes)
+            if copies is not None and table == "users":
+                rows = rows.dropDuplicates(["id"])
+            kept[table] = without
+            added[table] = rows.unionByName(added[table]) if table in added else rows
+    return store.change(replaced={"changes": changes}, added=added, meta=meta, kept=kept)
+
+
 def _effects(df: DataFrame, entity: Column | str, key: str, **counts: Column) -> DataFrame:
     """What a request for ``(entity, key)`` does, as one count per table and of cleared users."""
     return df.where(F.col(key).isNotNull()).select(

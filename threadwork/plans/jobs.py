@@ -276,7 +276,8 @@ def lookups_from_layouts(spark, folder, layout_store: str | None = None):
     """
     root = layouts.current_layouts(spark, read_forum(spark, folder), _out(spark, layout_store, "layout-store"))
     none = F.lit(None).cast("long")
-    found = [post_score(spark, folder, layout_root=root).select(
+    by_id = layouts.from_layouts(read_forum(spark, folder), root, posts="posts_by_id", votes="votes_by_post")
+    found = [lookups.post_score(by_id, DEFAULT_POST_ID).select(
         F.lit("post_score").alias("lookup"), F.col("post_id").alias("id"), "score")]
     for lookup in (latest_posts_in_topic, latest_posts_by_user, posts_by_url, top_level_comments, comment_replies,
                    latest_comments_by_user, inactive_users):
@@ -484,9 +485,7 @@ def _deletes(entities):
     def job(spark, folder, store_root: str | None = None):
         store = open_forum_store(spark, _out(spark, store_root, "forum-store"), read_forum(spark, folder))
         outcome = deletes.plan_deletes(store.read_forum(), read_delete_requests(spark, folder), entities)
-        changed = deletes.changed_tables(entities)
-        tables = {t: df for t, df in outcome.forum.tables().items() if t in changed}
-        store.change(replaced={**tables, "changes": outcome.changes}, meta={"deleted": list(entities)})
+        deletes.change_store(store, outcome.changes, meta={"deleted": list(entities)})
         return store.read("changes")
     return job
 
@@ -507,14 +506,15 @@ def repair_forum(spark, folder, store_root: str | None = None):
     """Remove or mend all rows that break a rule; removed rows go to ``quarantine_<table>``.
 
     The repaired tables are checked against every rule and then published as
-    one version of the store.
+    one version of the store. Files without a broken row are carried over.
     """
     store = open_forum_store(spark, _out(spark, store_root, "forum-store"), read_forum(spark, folder))
-    outcome = repair.repair_forum(store.read_forum())
+    forum = store.read_forum()
+    outcome = repair.repair_forum(forum)
     constraints.check_constraints(outcome.forum, strict=True)
-    store.change(replaced={**outcome.forum.tables(), "repairs": outcome.changes},
-                 added={f"quarantine_{t}": df for t, df in outcome.quarantine.items()})
-    return store.read("repairs")
+    deletes.change_store(store, outcome.changes, copies=forum.users.groupBy("id").count().where("count > 1"),
+                         added={f"quarantine_{t}": df for t, df in outcome.quarantine.items()})
+    return store.read("changes")
 
 
 def append_post_submissions(spark, folder, store_root: str | None = None):
@@ -547,10 +547,11 @@ def replay_forum_changes(spark, folder, store_root: str | None = None):
     top = numbered.agg(F.max("post_id")).first()[0]
     if top is not None:
         marks["posts"] = int(top) + 1
-    store.change(replaced={**outcome.forum.tables(), "changes": outcome.changes},
-                 added={"submission_results": subs_ops.submission_results(numbered),
-                        "handled_requests": requests.select("request_id").distinct()},
-                 meta={"next_ids": marks})
+    changes = materialize(outcome.changes, "replayed-changes")
+    deletes.change_store(store, changes, meta={"next_ids": marks},
+                         added={"posts": deletes.after_changes(subs_ops.new_posts(numbered), "posts", changes),
+                                "submission_results": subs_ops.submission_results(numbered),
+                                "handled_requests": requests.select("request_id").distinct()})
     origin = (store.read("submission_results").where("accepted")
               .select(F.col("post_id").alias("id"), "submission_id"))
     return store.read("posts").join(origin, "id", "left").select("id", "submission_id", "topic_id", "user_id")

@@ -31,6 +31,9 @@ LOOKUP_LAYOUTS: dict[str, tuple[str, str | None, list[str]]] = {
     "users_by_login": ("users", None, ["last_logged_in_at ASC", "id ASC"]),
 }
 
+# Stored besides the copies above for jobs that keep their own layouts.
+ID_LAYOUTS = {"posts_by_id": ("posts", None, ["id ASC"])}
+
 
 def _order(spec: list[str]) -> list[Column]:
     out = []
@@ -86,9 +89,10 @@ def current_layouts(spark: SparkSession, forum: S.Forum, root: str) -> str:
     """
     store, tables = TableStore(spark, root), forum.tables()
     changed = last_change(list(tables.values()))
-    if store.latest() is None or store.manifest()["meta"]["tables_changed"] < changed:
+    if (store.latest() is None or store.manifest()["meta"]["tables_changed"] < changed
+            or not all(store.has(name) for name in ID_LAYOUTS)):
         store.publish({name: clustered(tables[table].where(predicate or "true"), _order(order))
-                       for name, (table, predicate, order) in LOOKUP_LAYOUTS.items()},
+                       for name, (table, predicate, order) in (LOOKUP_LAYOUTS | ID_LAYOUTS).items()},
                       meta={"tables_changed": changed})
     return store.version_path(store.latest())
 

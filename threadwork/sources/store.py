@@ -95,6 +95,23 @@ class TableStore:
     def read_forum(self, version: int | None = None) -> S.Forum:
         return S.Forum(**{t: self.read(t, version) for t in S.FORUM_TABLES})
 
+    def split_files(self, table: str, ids: DataFrame) -> tuple[list[str], list[str]]:
+        """The newest version's files of a table with none of the ``ids``, and those with some.
+
+        Parts whose files all have none are given as a whole. Only the id
+        column is read, and file names are all that reaches the driver.
+        """
+        hit = self.read(table).select("id", F.col("_metadata.file_name").alias("file"))
+        names = {r["file"] for r in hit.join(ids, "id", "left_semi").select("file").distinct().collect()}
+        without, having = [], []
+        for part in self.table_paths(table):
+            files = [str(f.getPath().toString()) for f in self._fs.listStatus(self._path(part))
+                     if f.getPath().getName()[0] not in "_."]
+            own = [f for f in files if f.rsplit("/", 1)[-1] in names]
+            having += own
+            without += [f for f in files if f not in set(own)] if own else [part]
+        return without, having
+
     # -- writing ---------------------------------------------------------
     def publish(self, tables: dict[str, DataFrame], meta: dict | None = None,
                 carried: dict[str, list[str]] | None = None) -> int:
@@ -126,14 +143,16 @@ class TableStore:
         return version
 
     def change(self, replaced: dict[str, DataFrame] | None = None,
-               added: dict[str, DataFrame] | None = None, meta: dict | None = None) -> int:
+               added: dict[str, DataFrame] | None = None, meta: dict | None = None,
+               kept: dict[str, list[str]] | None = None) -> int:
         """Publish the newest version with some tables replaced or added to.
 
         Everything else is carried over: other tables, and all recorded
-        values that ``meta`` does not name.
+        values that ``meta`` does not name. Of the tables in ``kept`` only the
+        given parts are.
         """
         replaced, before = replaced or {}, self.manifest()
-        carried = {t: self.table_paths(t) for t in before["tables"] if t not in replaced}
+        carried = {t: self.table_paths(t) for t in before["tables"] if t not in replaced} | (kept or {})
         return self.publish({**replaced, **(added or {})}, meta={**before["meta"], **(meta or {})},
                             carried=carried)
 

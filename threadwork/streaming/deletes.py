@@ -1,8 +1,8 @@
 """Carrying out delete requests as they arrive.
 
 Each micro-batch applies its requests to the newest published version of the
-forum tables and publishes the tables it changed, with the batch's change
-log, as the next version of a :class:`TableStore`; unchanged tables are
+forum tables and publishes the result, with the batch's change log, as the
+next version of a :class:`TableStore`; files without an affected row are
 carried over by reference. A batch replayed
 after a stop meets tables that already hold its effect, so it changes
 nothing more. The overall change log is the union of the versions' logs,
@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadwork import schema as S
-from threadwork.operators.deletes import (CLEARED, ENTITIES, REMOVED, changed_tables,
-                                         plan_deletes)
+from threadwork.operators.deletes import CLEARED, ENTITIES, REMOVED, change_store, plan_deletes
 from threadwork.sources.store import TableStore, open_forum_store
 from threadwork.streaming import table_stream
 
@@ -28,8 +27,8 @@ def start_delete_requests(spark: SparkSession, folder: str, base: S.Forum, out_r
                           available_now: bool = True, files_per_batch: int = 100):
     """Start the stream over ``delete_requests``; returns the ``StreamingQuery``.
 
-    The store starts from a copy of ``base``. Each batch rewrites only the
-    tables its kinds of request can change and carries the others over.
+    The store starts from a copy of ``base``. Each batch rewrites only files
+    that hold a row it changes.
     """
     store = open_forum_store(spark, f"{out_root.rstrip('/')}/tables", base)
     requests = table_stream(spark, folder, "delete_requests", S.DELETE_REQUESTS, files_per_batch)
@@ -38,10 +37,7 @@ def start_delete_requests(spark: SparkSession, folder: str, base: S.Forum, out_r
         known = batch.where(F.col("entity").isin(*ENTITIES))
         present = {r.entity for r in known.select("entity").distinct().collect()}
         kinds = tuple(e for e in ENTITIES if e in present)
-        outcome = plan_deletes(store.read_forum(), batch, kinds)
-        changed = changed_tables(kinds)
-        tables = {t: df for t, df in outcome.forum.tables().items() if t in changed}
-        store.change(replaced={**tables, LOG: outcome.changes}, meta={"batch_id": batch_id})
+        change_store(store, plan_deletes(store.read_forum(), batch, kinds).changes, meta={"batch_id": batch_id})
 
     writer = (requests.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{out_root.rstrip('/')}/_progress"))
