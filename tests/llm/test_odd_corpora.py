@@ -41,6 +41,20 @@ def test_sources_without_weight_stay_and_give_nothing(spark):
     assert {s: (len(t), sum(t)) for s, t in taken.items()} == {"a": (10, 50), "b": (10, 150), "c": (10, 0), None: (1, 0)}
 
 
+def test_shared_suffixes_across_partition_edges(spark):
+    rows = [(s, t, d) for s in range(40) for t in range(s % 4) for d in range(t, 60, 7)] + [(99, 5, d) for d in range(500)]
+    expected = {s for s, _, _ in rows if len({t for s2, t, _ in rows if s2 == s}) > 1}
+    table = spark.createDataFrame(rows, "suffix long, text_key long, doc_id long")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for parts in ("2", "31"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        found = [r.suffix for r in passages._shared_suffixes(table).collect()]
+        assert sorted(found) == sorted(expected)
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_cut_passages_keep_columns_of_any_name(spark):
     shared = " ".join(f"w{k}" for k in range(60))
     docs = spark.createDataFrame([(1, shared, "a", "b", "c"), (2, "x " + shared + " y", "d", "e", "f")],

@@ -1,12 +1,13 @@
-"""Passages that repeat across documents, found by hashes of sparse suffixes.
+"""Passages that repeat across documents, found by sorting sparse suffixes.
 
 Of all positions of a text, only those are kept whose following words have the
 least hash of their neighbourhood. Equal passages keep the same positions, and
 any passage of ``least_words`` words keeps at least one. The kept suffixes are
-grouped by a hash of their first words, which brings equal ones together
-without sorting them. Where two documents agree, the match is extended word by word to both sides: every run
-of ``least_words`` words around the position is looked up in all documents,
-and runs that overlap are one passage.
+sorted by the hash of their first words, over range partitions, and each is
+compared with its neighbours, also across partition edges: equal suffixes of
+different texts are a match. A match is extended word by word to both sides:
+every run of ``least_words`` words around the position is looked up in all
+documents, and runs that overlap are one passage.
 
 Texts that are exact copies are searched once; each later copy is one passage.
 """
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,6 +86,41 @@ def _suffixes(docs: DataFrame, least_words: int, suffix_words: int) -> DataFrame
         run, "doc_id bigint, text_key bigint, n_words bigint, suffixes array<bigint>, places array<int>")
 
 
+def _shared_suffixes(suffixes: DataFrame) -> DataFrame:
+    """Suffixes that two texts or more have, from their neighbours in sorted order.
+
+    ``suffixes`` has suffix, text_key and doc_id. All three deal the rows, so a
+    very common suffix, and one of a text with many copies, is spread over
+    partitions. Each partition also returns its first and last suffix, and
+    those that different texts have on both sides of an edge are shared.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        first = last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            suffix, text = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            if last is not None:
+                suffix, text = np.append(last[0], suffix), np.append(last[1], text)
+            first = (suffix[0], text[0]) if first is None else first
+            last = suffix[-1], text[-1]
+            found = np.unique(suffix[1:][(suffix[1:] == suffix[:-1]) & (text[1:] != text[:-1])])
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.nulls(len(found), pa.int64()),
+                                              pa.nulls(len(found), pa.int32())], ["suffix", "edge_text", "part"])
+        if first is not None:
+            edges = np.array([first, last], dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1]),
+                                              pa.array([part, part], pa.int32())], ["suffix", "edge_text", "part"])
+
+    ranged = suffixes.repartitionByRange("suffix", "text_key", "doc_id").sortWithinPartitions("suffix", "text_key")
+    found = materialize(ranged.mapInArrow(run, "suffix bigint, edge_text bigint, part int"), "suffix-neighbours")
+    # Two rows for each partition.
+    across = (found.where("part is not null").groupBy("suffix")
+              .agg(F.min("edge_text").alias("a"), F.max("edge_text").alias("b")).where("a <> b"))
+    return found.where("part is null").select("suffix").union(across.select("suffix")).distinct()
+
+
 def _runs_around(docs: DataFrame, least_words: int, suffix_words: int) -> DataFrame:
     """Every run of ``least_words`` words that holds one of the given ``places``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,8 +181,8 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS,
     each = (texts.select("doc_id", "text_key", F.explode(F.arrays_zip("suffixes", "places")).alias("s"))
             .select("doc_id", "text_key", F.col("s.suffixes").alias("suffix"), F.col("s.places").alias("place")))
     # Written out, so that the join reads both sides anew and a very common suffix can be split.
-    shared = materialize(each.groupBy("suffix").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"))
-                         .where("a <> b").select("suffix"), "shared-suffixes")
+    once = texts.select(F.explode(F.array_distinct("suffixes")).alias("suffix"), "text_key", "doc_id")
+    shared = materialize(_shared_suffixes(once), "shared-suffixes")
     places = (each.join(shared, "suffix").groupBy("doc_id", "text_key")
               .agg(F.collect_set("place").alias("places")))
     searched = places.join(leaders, "text_key").where("doc_id = leader").drop("leader")
