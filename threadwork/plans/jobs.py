@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadwork.functions.keys import next_id
-from threadwork.operators import activity, ancestry, approx, constraints, deletes, export, lookups
+from threadwork.operators import activity, ancestry, approx, compare, constraints, deletes, export, lookups
 from threadwork.operators import migrate as mig
 from threadwork.operators import submissions as subs_ops
 from threadwork.operators import merge, repair, replay, search, subtrees, threads, validate
@@ -557,6 +557,19 @@ def replay_forum_changes(spark, folder, store_root: str | None = None):
     return store.read("posts").join(origin, "id", "left").select("id", "submission_id", "topic_id", "user_id")
 
 
+def compare_store_versions(spark, folder, store_root: str | None = None, feed_root: str | None = None):
+    """Every row that replaying submissions and delete requests added, removed or changed.
+
+    The new values are stored under ``feed_root`` for copies that follow the forum.
+    """
+    root = _out(spark, store_root, "forum-store")
+    store = open_forum_store(spark, root, read_forum(spark, folder))
+    old = store.latest()
+    replay_forum_changes(spark, folder, root)
+    feed = TableStore(spark, _out(spark, feed_root, "forum-feed"))
+    return compare.publish_feed(feed, compare.compare_versions(store, old, store.latest()))
+
+
 def merge_legacy_into_forum(spark, folder, store_root: str | None = None):
     """The legacy export added to the live forum; returns the new id of every post and comment.
 

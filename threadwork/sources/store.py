@@ -95,6 +95,14 @@ class TableStore:
     def read_forum(self, version: int | None = None) -> S.Forum:
         return S.Forum(**{t: self.read(t, version) for t in S.FORUM_TABLES})
 
+    def _files(self, part: str) -> list[str]:
+        return [f.getPath().toString() for f in self._fs.listStatus(self._path(part))
+                if f.getPath().getName()[0] not in "_."]
+
+    def files(self, table: str, version: int | None = None) -> list[str]:
+        """Every data file of a table; versions share the files that did not change."""
+        return [f for part in self.table_paths(table, version) for f in self._files(part)]
+
     def split_files(self, table: str, ids: DataFrame) -> tuple[list[str], list[str]]:
         """The newest version's files of a table with none of the ``ids``, and those with some.
 
@@ -105,8 +113,7 @@ class TableStore:
         names = {r["file"] for r in hit.join(ids, "id", "left_semi").select("file").distinct().collect()}
         without, having = [], []
         for part in self.table_paths(table):
-            files = [str(f.getPath().toString()) for f in self._fs.listStatus(self._path(part))
-                     if f.getPath().getName()[0] not in "_."]
+            files = self._files(part)
             own = [f for f in files if f.rsplit("/", 1)[-1] in names]
             having += own
             without += [f for f in files if f not in set(own)] if own else [part]
