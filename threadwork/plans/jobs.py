@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadwork.functions.keys import next_id
-from threadwork.operators import activity, ancestry, approx, compare, constraints, deletes, export, lookups
+from threadwork.operators import activity, ancestry, approx, compare, constraints, cores, deletes, export, lookups
 from threadwork.operators import migrate as mig
 from threadwork.operators import submissions as subs_ops
 from threadwork.operators import merge, repair, replay, search, subtrees, threads, validate
@@ -364,6 +364,11 @@ def reply_graph(spark, folder):
     return activity.reply_graph(read_forum(spark, folder).comments)
 
 
+def reply_core_numbers(spark, folder):
+    """Each user's place in the core of regulars, by who exchanges replies with whom."""
+    return cores.core_numbers(cores.reply_links(read_forum(spark, folder).comments))
+
+
 def approx_distinct_voters_per_topic(spark, folder):
     return approx.approx_distinct_voters_per_topic(read_forum(spark, folder))
 
