@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadwork.functions.keys import next_id
-from threadwork.operators import activity, ancestry, approx, compare, constraints, cores, deletes, export, lookups
+from threadwork.operators import (accounts, activity, alike, ancestry, approx, compare, constraints, cores, deletes,
+                                  export, influence, lookups)
 from threadwork.operators import migrate as mig
 from threadwork.operators import submissions as subs_ops
-from threadwork.operators import merge, repair, replay, search, subtrees, threads, validate
+from threadwork.operators import merge, repair, replay, search, subtrees, threads, userdata, validate
 from threadwork.session import materialize, scratch_path
 from threadwork.sources import layouts
 from threadwork.sources.store import TableStore, open_forum_store
 from threadwork.sources.tables import (legacy_rows, read_delete_requests, read_forum,
                                        read_legacy, read_submissions, table_path)
+from threadwork.streaming import bursts as stream_bursts
 from threadwork.streaming import deletes as stream_deletes
 from threadwork.streaming import scores as stream_scores
 from threadwork.streaming import submissions as stream_subs
@@ -369,6 +371,16 @@ def reply_core_numbers(spark, folder):
     return cores.core_numbers(cores.reply_links(read_forum(spark, folder).comments))
 
 
+def user_influence(spark, folder):
+    """Each user's share of the influence in discussions, by who replies to whom."""
+    return influence.user_influence(read_forum(spark, folder).comments)
+
+
+def users_voting_alike(spark, folder):
+    """For each voter the other user whose votes are most alike, to find vote rings and double accounts."""
+    return alike.users_voting_alike(read_forum(spark, folder).votes)
+
+
 def approx_distinct_voters_per_topic(spark, folder):
     return approx.approx_distinct_voters_per_topic(read_forum(spark, folder))
 
@@ -598,6 +610,20 @@ def merge_legacy_into_forum(spark, folder, store_root: str | None = None):
     return store.read("merged_rows")
 
 
+def merge_user_accounts(spark, folder, store_root: str | None = None):
+    """Accounts with the same name but for case and spaces merged into one; returns the changed rows."""
+    return accounts.merge_accounts(open_forum_store(spark, _out(spark, store_root, "forum-store"),
+                                                    read_forum(spark, folder)))
+
+
+def export_user_data(spark, folder, root: str | None = None):
+    """All forum rows of users who are to be deleted, stored in one folder per user under ``root``."""
+    root = _out(spark, root, "user-data")
+    ids = deletes.requested(read_delete_requests(spark, folder), "user")
+    userdata.store_user_data(userdata.user_data(read_forum(spark, folder), ids), root)
+    return userdata.read_user_data(spark, root)
+
+
 def export_legacy_tables(spark, folder, root: str | None = None):
     """Write the forum as the two flat legacy tables under ``root``; return their rows."""
     forum, root = read_forum(spark, folder), _out(spark, root, "legacy-export")
@@ -632,3 +658,7 @@ def stream_post_submissions(spark, folder, out_root: str | None = None):
 def stream_delete_requests(spark, folder, out_root: str | None = None):
     return stream_deletes.stream_delete_requests(spark, folder, read_forum(spark, folder),
                                                  _out(spark, out_root, "deletes"))
+
+
+def submission_bursts(spark, folder, out_root: str | None = None):
+    return stream_bursts.submission_bursts(spark, folder, _out(spark, out_root, "bursts"))
