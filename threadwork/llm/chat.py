@@ -4,13 +4,20 @@ A template is parsed into a syntax tree, constants are folded, and the tree
 becomes Python closures. The language is a small, safe part of the usual one:
 
 * ``{{ expression }}`` writes a value;
-* ``{% for x in xs %} ... {% endfor %}``, with ``loop.first``, ``loop.last`` and
-  ``loop.index`` inside; ``{% if %} / {% elif %} / {% else %} / {% endif %}``;
+* ``{% for x in xs %} ... {% endfor %}``, with ``loop.first``, ``loop.last``,
+  ``loop.index`` and ``loop.index0`` inside; ``{% if %} / {% elif %} / {% else %} /
+  {% endif %}``; ``{% set name = expression %}``, inside a loop for one round of it;
 * ``{% generation %} ... {% endgeneration %}`` marks text to learn from;
-* expressions have strings, whole numbers, names, ``a.b`` and ``a['b']`` on
-  mappings, ``+ == != and or not``, brackets and the filters below.
+* ``{# comment #}``, and a ``-`` inside any bracket removes the white space beside it;
+* expressions have strings, whole numbers, names, ``true false none``, ``a.b`` and
+  ``a['b']`` on mappings, ``+ % == != in and or not``, ``a if b else c``,
+  ``is defined``, ``is none`` and their opposites, brackets, the filters below and
+  ``raise_exception('reason')``;
+* of ``messages``, ``messages[0]`` and ``messages[1:]``.
 
 Nothing else can be called or reached, so templates from others are safe to run.
+What the language lacks raises a :class:`TemplateError`, and so does an item of
+something that has none; a name without a value is written as an empty text.
 """
 
 from __future__ import annotations
@@ -18,7 +25,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,12 +62,33 @@ Values = dict[str, object]
 
 
 class TemplateError(ValueError):
-    """The template is not in the language."""
+    """The template is not in the language, or asks for what there is not."""
+
+
+class Messages:
+    """Messages that are read while they are formatted; only the first is kept."""
+
+    def __init__(self, messages: Iterable[dict]):
+        self.rest = iter(messages)
+        self.first = next(self.rest, None)
+        self.read = False
+
+    def __bool__(self) -> bool:
+        return self.first is not None
+
+    def __iter__(self) -> Iterator[dict]:
+        return chain(() if self.first is None else (self.first,), self.after_first())
+
+    def after_first(self) -> Iterator[dict]:
+        if self.read:
+            raise TemplateError("messages can be gone through only once")
+        self.read = True
+        return self.rest
 
 
 # -- expressions: ("const", value) or ("get", closure) ------------------------
 
-_TOKEN = re.compile(r"""\s*(?:('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|(\d+)|([A-Za-z_]\w*)|(==|!=|[.|+()\[\]]))""")
+_TOKEN = re.compile(r"""\s*(?:('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|(\d+)|([A-Za-z_]\w*)|(==|!=|[.|+%:()\[\]]))""")
 
 
 class _Expression:
@@ -89,21 +117,29 @@ class _Expression:
             raise TemplateError(f"{wanted!r} is missing")
 
     def whole(self) -> tuple:
-        node = self.either()
+        node = self.chosen()
         if self.at < len(self.tokens):
             raise TemplateError(f"unexpected {self.tokens[self.at][1]!r}")
         return node
 
+    def chosen(self) -> tuple:
+        node = self.either()
+        if not self.take("if"):
+            return node
+        test = self.either()
+        self.need("else")
+        return _choose(test, node, self.chosen())
+
     def either(self) -> tuple:
         node = self.both()
         while self.take("or"):
-            node = _apply(lambda a, b: a or b, node, self.both())
+            node = _choose(node, node, self.both())
         return node
 
     def both(self) -> tuple:
         node = self.negated()
         while self.take("and"):
-            node = _apply(lambda a, b: a and b, node, self.negated())
+            node = _choose(node, self.negated(), node)
         return node
 
     def negated(self) -> tuple:
@@ -113,15 +149,23 @@ class _Expression:
 
     def compared(self) -> tuple:
         node = self.added()
-        while sign := self.take("==", "!="):
-            test = (lambda a, b: a == b) if sign == "==" else (lambda a, b: a != b)
-            node = _apply(test, node, self.added())
+        while sign := self.take("==", "!=", "in", "not", "is"):
+            if sign == "is":
+                opposite, word = self.take("not"), self.take("defined", "none")
+                if not word:
+                    raise TemplateError("after 'is' only 'defined' and 'none' are known")
+                node = _apply((lambda a: a is None) if (word == "none") != bool(opposite) else
+                              (lambda a: a is not None), node)
+                continue
+            if sign == "not":
+                self.need("in")
+            node = _apply(_TESTS[sign], node, self.added())
         return node
 
     def added(self) -> tuple:
         node = self.filtered()
-        while self.take("+"):
-            node = _apply(_add, node, self.filtered())
+        while sign := self.take("+", "%"):
+            node = _apply(_add if sign == "+" else _remainder, node, self.filtered())
         return node
 
     def filtered(self) -> tuple:
@@ -136,7 +180,7 @@ class _Expression:
 
     def value(self) -> tuple:
         if self.take("("):
-            node = self.either()
+            node = self.chosen()
             self.need(")")
         else:
             if self.at >= len(self.tokens):
@@ -147,13 +191,25 @@ class _Expression:
                 node = ("const", re.sub(r"\\(.)", lambda m: {"n": "\n", "t": "\t"}.get(m[1], m[1]), text[1:-1]))
             elif kind == 2:
                 node = ("const", int(text))
+            elif kind == 3 and self.take("("):
+                reason = _getter(self.chosen())
+                self.need(")")
+                if text != "raise_exception":
+                    raise TemplateError(f"no function {text!r}")
+                return "get", lambda values: _refuse(reason(values))
+            elif kind == 3 and text.lower() in _CONSTANTS:
+                node = ("const", _CONSTANTS[text.lower()])
             elif kind == 3:
                 node = ("get", lambda values, name=text: values.get(name))
             else:
                 raise TemplateError(f"unexpected {text!r}")
         while sign := self.take(".", "["):
             if sign == "[":
-                key = self.either()
+                key = self.chosen()
+                if self.take(":"):
+                    if key != ("const", 1):
+                        raise TemplateError("the only part of messages is [1:]")
+                    key = ("const", AFTER_FIRST)
                 self.need("]")
             else:
                 key = ("const", self.tokens[self.at][1] if self.at < len(self.tokens) else "")
@@ -170,8 +226,49 @@ def _add(a: object, b: object) -> object:
     return a + b if isinstance(a, int) and isinstance(b, int) else _text(a) + _text(b)
 
 
+def _remainder(a: object, b: object) -> int:
+    if not (isinstance(a, int) and isinstance(b, int) and b):
+        raise TemplateError(f"no remainder of {a!r} by {b!r}")
+    return a % b
+
+
+def _within(a: object, b: object) -> bool:
+    if isinstance(b, dict):
+        return a in b
+    if isinstance(b, str):
+        return _text(a) in b
+    raise TemplateError("'in' looks into texts and mappings only")
+
+
+def _refuse(reason: object) -> None:
+    raise TemplateError(_text(reason))
+
+
+AFTER_FIRST = "1:"
+_CONSTANTS = {"true": True, "false": False, "none": None}
+_TESTS = {"==": lambda a, b: a == b, "!=": lambda a, b: a != b, "in": _within, "not": lambda a, b: not _within(a, b)}
+
+
 def _item(value: object, key: object) -> object:
-    return value.get(key) if isinstance(value, dict) else None
+    if isinstance(value, dict):
+        return value.get(key)
+    if isinstance(value, Messages) and key == AFTER_FIRST:
+        return value.after_first()
+    if isinstance(value, Messages) and key == 0:
+        return value.first
+    raise TemplateError(f"there is no item {key!r} of {type(value).__name__}")
+
+
+def _choose(test: tuple, yes: tuple, no: tuple) -> tuple:
+    """``yes`` or ``no``, whichever ``test`` asks for; the other is not worked out."""
+    if test[0] == "const":
+        return yes if test[1] else no
+    if_so, if_not, ask = _getter(yes), _getter(no), test[1]
+    if yes is test:
+        return "get", lambda values: ask(values) or if_not(values)
+    if no is test:
+        return "get", lambda values: ask(values) and if_so(values)
+    return "get", lambda values: if_so(values) if ask(values) else if_not(values)
 
 
 def _apply(function: Callable, *nodes: tuple) -> tuple:
@@ -190,7 +287,20 @@ def _getter(node: tuple) -> Callable[[Values], object]:
 
 # -- statements: a tree of tuples, then closures -------------------------------
 
-_TAG = re.compile(r"(\{\{.*?\}\}|\{%.*?%\})", re.DOTALL)
+_TAG = re.compile(r"(\{\{.*?\}\}|\{%.*?%\}|\{#.*?#\})", re.DOTALL)
+
+
+def _parts(source: str) -> list[str]:
+    """Texts and tags in turn, after tags with ``-`` took the white space beside them."""
+    parts = _TAG.split(source)
+    for i in range(1, len(parts), 2):
+        tag = parts[i]
+        if tag[2] == "-":
+            parts[i - 1], tag = parts[i - 1].rstrip(), tag[:2] + tag[3:]
+        if tag[-3] == "-":
+            parts[i + 1], tag = parts[i + 1].lstrip(), tag[:-3] + tag[-2:]
+        parts[i] = "" if tag.startswith("{#") else tag
+    return parts
 
 
 def _parse(parts: list[str], ends: tuple[str, ...]) -> tuple[list[tuple], str]:
@@ -209,6 +319,8 @@ def _parse(parts: list[str], ends: tuple[str, ...]) -> tuple[list[tuple], str]:
             if word == "for" and (m := re.fullmatch(r"(\w+)\s+in\s+(.+)", rest, re.DOTALL)):
                 body, _ = _parse(parts, ("endfor",))
                 tree.append(("for", m[1], _getter(_Expression(m[2]).whole()), body))
+            elif word == "set" and (m := re.fullmatch(r"(\w+)\s*=(.+)", rest, re.DOTALL)):
+                tree.append(("set", m[1], _getter(_Expression(m[2]).whole())))
             elif word == "generation":
                 tree.append(("generation", _parse(parts, ("endgeneration",))[0]))
             elif word == "if":
@@ -268,6 +380,11 @@ def _step(node: tuple) -> Render:
         return lambda values, learn, text=node[1]: iter(((text, learn),))
     if node[0] == "value":
         return lambda values, learn, get=node[1]: iter(((_text(get(values)), learn),))
+    if node[0] == "set":
+        def assign(values: Values, learn: bool) -> Iterator[Piece]:
+            values[node[1]] = node[2](values)
+            return iter(())
+        return assign
     if node[0] == "generation":
         body = _closure(node[1])
         return lambda values, learn: body(values, True)
@@ -288,22 +405,24 @@ def _step(node: tuple) -> Render:
         item = next(rest, None)
         while item is not None:
             after = next(rest, None)
-            loop = {"first": index == 0, "last": after is None, "index": index + 1}
+            loop = {"first": index == 0, "last": after is None, "index": index + 1, "index0": index}
             yield from inside({**values, name: item, "loop": loop}, learn)
             item, index = after, index + 1
     return repeat
 
 
-def compile_template(source: str) -> Callable[[Iterable[dict]], Iterator[Piece]]:
+def compile_template(source: str, given: Values | None = None) -> Callable[[Iterable[dict]], Iterator[Piece]]:
     """Make a template a function from messages to pieces of text, each with its learning mark.
 
+    ``given`` has the values of other names, such as ``bos_token``.
+
     Messages are read one ahead while pieces are made, so a conversation of
     any length is formatted in little memory; a template can loop over
     ``messages`` once.
     """
-    tree, _ = _parse(_TAG.split(source)[::-1], ())
+    tree, _ = _parse(_parts(source)[::-1], ())
     run = _closure(_fold(tree))
-    return lambda messages: run({"messages": messages}, False)
+    return lambda messages: run({**(given or {}), "messages": Messages(messages)}, False)
 
 
 # -- Spark ---------------------------------------------------------------------
@@ -327,7 +446,7 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
-def format_conversations(turns: DataFrame, template: str = MARKED_TURNS) -> DataFrame:
+def format_conversations(turns: DataFrame, template: str = MARKED_TURNS, given: Values | None = None) -> DataFrame:
     """Format every conversation: rows (conv_id, part, text, learn), in order.
 
     ``turns`` has conv_id, turn, role and text. The texts of a conversation's
@@ -336,13 +455,14 @@ def format_conversations(turns: DataFrame, template: str = MARKED_TURNS) -> Data
     turn, then role and text, so equal numbers have a fixed order; null turns
     come first. A null role or text is empty. Rows with a null conv_id are one
     conversation. Repeated rows are turns of their own. Other columns are
-    ignored; no rows give an empty result.
+    ignored; no rows give an empty result. ``given`` has values for other names
+    in the template.
     """
-    compile_template(template)  # report mistakes before any task runs
+    compile_template(template, given)  # report mistakes before any task runs
     schema = pa.schema([("conv_id", pa.int64()), ("part", pa.int32()), ("text", pa.string()), ("learn", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        render = compile_template(template)
+        render = compile_template(template, given)
 
         def parts() -> Iterator[tuple]:
             for conv, rows in groupby(_rows(batches), key=lambda r: r[0]):
