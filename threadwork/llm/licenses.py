@@ -1,9 +1,9 @@
 """Find licence texts and notices by the digest of their canonical form.
 
 Letter case, punctuation, white space, titles, copyright lines and equivalent
-spellings do not matter; every other word does. The whole text of a document
-and each of its lines are brought to canonical form, hashed and joined with
-the digests of known licences.
+spellings do not matter; every other word does. The whole text of a document,
+each of its lines and short licences within it are brought to canonical form,
+hashed and joined with the digests of known licences.
 """
 
 from __future__ import annotations
@@ -115,14 +115,21 @@ _LEAD = (r"^(?:(?:(?:this|the|all) )?(?:project|work|software|program|library|co
 #: Titles above licence texts that have none of their own, and the words such texts begin with.
 _TITLE = (r"^(?:(?:the|a|mit|expat|x11|isc|bsd|freebsd|new|old|original|modified|revised|simplified|license|licenses|"
           r"open|source|initiative|osi|approved|2|3|two|three|clause|internet|systems|consortium|software|"
-          r"spdx|identifier) )+(?=permission is hereby granted|permission to use copy|redistribution and use in )")
+          r"spdx|identifier) )*(?:copyright .{1,300}? )?"
+          r"(?=permission is hereby granted|permission to use copy|redistribution and use in )")
 
-#: Lines that name a holder. What follows the word in running text is no name.
+#: Whole short licences in canonical form, also between other words, by how they begin and end.
+_WITHIN = (r"permission is hereby granted free of charge .{1,3000}? dealings in the software|"
+           r"permission to use copy .{1,3000}? performance of this software|"
+           r"redistribution and use in source .{1,3000}? possibility of such damage")
+
+#: Lines that name a holder, up to a licence on the same line. What follows the word in running text is no name.
 _HOLDER = (r"(?m)^[^\p{L}\p{N}\n©]*(?:(?:portions )?copyrights?[^\S\n]*[:,]?[^\S\n]*(?:©|\(c\)|\d|[<\[{]|"
            r"(?!(?:holder|notice|and|law|interest|owner|on|resulting|permission|treat|are|is|if|doctrine|license|"
            r"licence|patent|statement|or|for|of|disclaimer|in|to|by|the (?:software|library|program))"
            r"(?:s|y|ies|ship)?\b)\p{L})|"
-           r"©|\(c\)[^\S\n]+(?!you |under |the licen|representations)|all rights reserved[^\p{L}\p{N}\n]*$).*$")
+           r"©|\(c\)[^\S\n]+(?!you |under |the licen|representations)|all rights reserved[^\p{L}\p{N}\n]*$)"
+           r".*?(?=permission is hereby granted|permission to use, copy|redistribution and use in source|$)")
 
 #: Addresses of the Free Software Foundation, which moved.
 _ADDRESS = r" (?:51 franklin|59 temple|675 mass) [\p{L}\p{N} ]{0,60}?usa(?= )"
@@ -178,17 +185,24 @@ def known_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = Non
 def find_licenses(docs: DataFrame, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """Licences of documents: doc_id, license, whole_text, line and digest.
 
-    ``whole_text`` tells whether the document is nothing but the licence;
-    otherwise one of its lines is, and ``line`` is its number from 1. A
-    document can have several. Null, empty and blank texts and lines have
-    none. Null ids and repeated rows give rows of their own.
+    ``whole_text`` tells whether the document is nothing but the licence. If
+    not, one of its lines is, and ``line`` is its number from 1; or it holds an
+    MIT, ISC or BSD text over any number of lines, such as in a comment, and
+    ``line`` is null. A document can have several. Null, empty and blank texts
+    and lines have none. Null ids and repeated rows give rows of their own.
     """
     known = known_digests(docs.sparkSession, texts)
-    whole = docs.select("doc_id", F.lit(0).alias("line"), F.col("text").alias("unit"))
+    none = F.lit(None).cast("int")
+    # Most texts have neither word and are not searched further.
+    within = F.when(F.contains("whole", F.lit("permission")) | F.contains("whole", F.lit("redistribution")),
+                    F.array_distinct(F.regexp_extract_all("whole", F.lit(_WITHIN), F.lit(0))))
+    texts_found = docs.select("doc_id", canonical("text").alias("whole")).select(
+        "doc_id", "whole", F.explode(F.array_union(F.array("whole"), F.coalesce(within, F.array("whole")))).alias("unit"))
     lines = docs.where(F.instr("text", "\n") > 0).select(
         "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "unit")).select(
-        "doc_id", (F.col("at") + 1).alias("line"), "unit")
-    found = (whole.unionByName(lines).withColumn("digest", F.sha2(canonical("unit"), 256))
+        "doc_id", F.lit(False).alias("whole_text"), (F.col("at") + 1).alias("line"), canonical("unit").alias("unit"))
+    units = texts_found.select("doc_id", (F.col("unit") == F.col("whole")).alias("whole_text"), none.alias("line"), "unit")
+    found = (units.unionByName(lines.where(~F.col("unit").rlike(f"^(?:{_WITHIN})$")))
+             .withColumn("digest", F.sha2("unit", 256))
              .join(F.broadcast(known), "digest"))  # as many rows as there are known texts
-    return found.select("doc_id", "license", (F.col("line") == 0).alias("whole_text"),
-                        F.nullif("line", F.lit(0)).alias("line"), "digest")
+    return found.select("doc_id", "license", "whole_text", "line", "digest")
