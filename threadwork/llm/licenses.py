@@ -177,9 +177,13 @@ def notices() -> list[tuple[str, str]]:
 
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """(license, digest) of the known texts, or of other ``(license, text)`` pairs."""
+    """(license, digest, within) of the known texts, or of other ``(license, text)`` pairs.
+
+    ``within`` marks the short licences that are also found between other words.
+    """
     known = spark.createDataFrame(texts or KNOWN_TEXTS + shipped_texts() + notices(), "license string, known string")
-    return known.select("license", F.sha2(canonical("known"), 256).alias("digest")).distinct()
+    return known.select("license", canonical("known").alias("known")).select(
+        "license", F.sha2("known", 256).alias("digest"), F.col("known").rlike(f"^(?:{_WITHIN})$").alias("within")).distinct()
 
 
 def find_licenses(docs: DataFrame, texts: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -191,7 +195,7 @@ def find_licenses(docs: DataFrame, texts: list[tuple[str, str]] | None = None) -
     ``line`` is null. A document can have several. Null, empty and blank texts
     and lines have none. Null ids and repeated rows give rows of their own.
     """
-    known = known_digests(docs.sparkSession, texts)
+    known = known_digests(docs.sparkSession, texts)  # as many rows as there are known texts
     none = F.lit(None).cast("int")
     # Most texts have neither word and are not searched further.
     within = F.when(F.contains("whole", F.lit("permission")) | F.contains("whole", F.lit("redistribution")),
@@ -202,7 +206,6 @@ def find_licenses(docs: DataFrame, texts: list[tuple[str, str]] | None = None) -
         "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "unit")).select(
         "doc_id", F.lit(False).alias("whole_text"), (F.col("at") + 1).alias("line"), canonical("unit").alias("unit"))
     units = texts_found.select("doc_id", (F.col("unit") == F.col("whole")).alias("whole_text"), none.alias("line"), "unit")
-    found = (units.unionByName(lines.where(~F.col("unit").rlike(f"^(?:{_WITHIN})$")))
-             .withColumn("digest", F.sha2("unit", 256))
-             .join(F.broadcast(known), "digest"))  # as many rows as there are known texts
+    found = (units.unionByName(lines).withColumn("digest", F.sha2("unit", 256)).drop("unit")
+             .join(F.broadcast(known), "digest").where("line IS NULL OR NOT within"))
     return found.select("doc_id", "license", "whole_text", "line", "digest")
