@@ -389,6 +389,11 @@ def approx_score_quantiles_per_topic(spark, folder):
     return approx.approx_score_quantiles_per_topic(read_forum(spark, folder))
 
 
+def frequent_reply_pairs(spark, folder):
+    """Who replies to whom most, per topic and in the whole forum, with bounds on each count."""
+    return approx.frequent_reply_pairs(read_forum(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Thread structure
 
