@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import re
 import textwrap
 from itertools import combinations
@@ -190,6 +191,24 @@ def test_benchmark_items_made_of_numbers(spark):
     assert held_items(spark, item, ["Now. " + item + " and so on", "Continue: 3 5 7 11 13 17"]) == {(0, True)}
 
 
+def test_benchmark_items_in_texts_that_repeat_themselves(spark):
+    # Invented questions.
+    item = "A shop sells 12 pears to Ann and 5 plums to Bob before noon, so how many fruits did it sell to Ann today?"
+    half = "The shop sells 30 pears to Eve and 7 plums to Max. "
+    chant = "row row row your boat and row row row your boat and row again"
+    swapped = item.replace("12", "30").replace("Ann", "Eve")
+    texts = [half * 4000 + swapped + " " + half * 4000, half * 10 + swapped, (item + " ") * 2000, item,
+             "row row row your boat and " * 17_000, "row row row your boat and " * 4]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, item), (2, chant)], "item_id bigint, text string")
+    begun = time.monotonic()
+    got = {(r.doc_id, r.item_id): (r.matched_words, r.verbatim)
+           for r in decontaminate.contaminated_documents(docs, items).collect()}
+    assert time.monotonic() - begun < 60
+    assert set(got) == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 2), (5, 2)}
+    assert got[0, 1] == got[1, 1] and got[2, 1] == got[3, 1] == (len(item.split()), True) and got[4, 2] == got[5, 2]
+
+
 def test_mix_meets_capped_targets(spark, texts):
     docs, _ = odd_documents(spark, texts)
     sized = docs.drop("size").withColumn("size", mixing.word_count("text"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadwork.llm.wordscan import (TextBlock, find_words, hash_runs, hash_spans, lower_ascii,
+from threadwork.llm.wordscan import (BASE, TextBlock, find_words, hash_runs, hash_spans, lower_ascii, mix,
                                      text_blocks)
 from threadwork.session import materialize
 
@@ -31,6 +31,8 @@ ENOUGH_WORDS = 13
 FILTER_BITS = 24
 #: Words by which a changed value may move what follows it.
 MOST_MOVED = 8
+#: Documents are not folded around placeholders of more words.
+LONG_PLACEHOLDER = 16
 
 #: Words read as units when they follow a number.
 UNITS = ("mm cm m km inch inches ft foot feet yard yards mile miles mg g kg ton tons tonnes lb lbs oz "
@@ -74,8 +76,10 @@ class Reading:
     own: np.ndarray
 
 
-def readings(block: TextBlock) -> tuple[list[Reading], np.ndarray]:
-    """The plain words, and two readings as templates; and the first word of each row.
+def readings(block: TextBlock) -> tuple[list[Reading], np.ndarray, np.ndarray]:
+    """The plain words, and two readings as templates; the first word of each row; and a code per word.
+
+    Stretches with equal codes read alike in every way.
 
     A word with a leading digit (after signs such as $) is a number; a unit is
     a known word after a number; a name is a capitalised word. One that begins
@@ -86,7 +90,7 @@ def readings(block: TextBlock) -> tuple[list[Reading], np.ndarray]:
     words = find_words(block)
     starts, ends = words.starts.copy(), words.ends.copy()
     if not len(starts):
-        return [], words.row_first
+        return [], words.row_first, np.zeros(0, np.uint64)
     data = block.data
     for _ in range(3):
         starts += (starts < ends) & _EDGE[data[starts]]
@@ -124,20 +128,41 @@ def readings(block: TextBlock) -> tuple[list[Reading], np.ndarray]:
     every = read(capital, capital & opens)
     literal = Reading(plain, np.where(number | unit | (capital & ~opens), even, np.uint64(0)),
                       np.arange(len(plain) + 1), words.row_first, np.ones(len(plain), dtype=bool))
-    return [literal, inner, every], words.row_first
-
-
-def _windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None) -> DataFrame:
+    looks = sum(flag.astype(np.uint64) << np.uint64(k) for k, flag in enumerate((number, unit, capital, opens, joined)))
+    long = np.repeat(np.diff(every.first) > LONG_PLACEHOLDER, np.diff(every.first))
+    code = mix(plain + mix(looks + np.where(long, np.arange(32, len(plain) + 32, dtype=np.uint64) << np.uint64(5),
+                                            np.uint64(0))))
+    return [literal, inner, every], words.row_first, code
+
+
+def first_of_their_kind(code: np.ndarray, row_first: np.ndarray, row: np.ndarray, at: np.ndarray,
+                        reach: int) -> np.ndarray:
+    """Which of the words ``at`` have no earlier word in their row with the same ``reach`` words on both sides."""
+    span, around = 1, code
+    while span < 2 * reach and len(around) > span:
+        around = mix(around[:-span] * BASE + around[span:])
+        span *= 2
+    begin = at - span // 2
+    whole = np.flatnonzero((begin >= row_first[row]) & (begin + span <= row_first[row + 1]) & (span >= 2 * reach))
+    keep = np.ones(len(at), dtype=bool)
+    keep[whole] = False
+    keep[whole[np.unique(around[begin[whole]] + mix(row[whole].astype(np.uint64)), return_index=True)[1]]] = True
+    return keep
+
+
+def _windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None = None, reach: int = 0) -> DataFrame:
     """Windows of all readings: key columns a and b, window, places, values, entries, n_words.
 
     ``places`` has the first word of each entry and the word after the last.
     With ``wanted``, a bit table over the hashes' leading bits, windows that
-    cannot match are left out.
+    cannot match are left out, and so are windows that stand between the same
+    ``reach`` words as an earlier one of the text: whatever they are part of is
+    there before.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(2)):
-                found, first_word = readings(block)
+                found, first_word, code = readings(block)
                 for kind, size in ((k, size) for k in range(len(found)) for size in sizes):
                     r = found[kind]
                     runs, at = hash_runs(r.template, r.row_first, size, short_rows=False)
@@ -151,6 +176,9 @@ def _windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None) -> D
                         keep &= (wanted[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
                     runs, at = runs[keep], at[keep]
                     row = np.searchsorted(r.row_first, at, side="right") - 1
+                    if wanted is not None and len(at):
+                        keep = first_of_their_kind(code, first_word, row, r.first[at], reach)
+                        runs, at, row = runs[keep], at[keep], row[keep]
                     values = r.value[at[:, None] + np.arange(size)].view(np.int64).reshape(-1)
                     places = (r.first[at[:, None] + np.arange(size + 1)] - first_word[row][:, None]).reshape(-1)
                     owner = pa.array(row + block.first_row)
@@ -253,14 +281,17 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame,
     too little and match nothing. Windows that are mostly placeholders are
     looked up with their own values only. Null texts match nothing. Documents
     with a null id are searched like others. Repeated rows and repeated items
-    count once.
+    count once. What a text repeats is compared once.
     """
     items = benchmark.where(F.col("text").isNotNull()).select(
         F.col("item_id").cast("bigint").alias("a"), F.xxhash64("text").alias("b"), "text").distinct()
     sizes = list(range(LEAST_WORDS, window_words + 1))
-    asked = materialize(_windows(items, sizes, None).where(
+    asked = materialize(_windows(items, sizes).where(
         F.size("values") == F.least("entries", F.lit(window_words))), "benchmark-windows")
     sizes = [r[0] for r in asked.select(F.size("values")).distinct().collect()]
+    # Words that agree with an item lie within three times its length.
+    longest = asked.agg(F.coalesce(F.max("n_words"), F.lit(0))).first()[0]
+    reach = 3 * longest + window_words * LONG_PLACEHOLDER
     # A table of fixed size: a larger benchmark fills it more, and the join below drops what it lets by.
     slots = asked.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("slot")).distinct()
     bits = slots.groupBy(F.shiftright("slot", 3).cast("int").alias("byte")).agg(
@@ -269,7 +300,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame,
     wanted[bits["byte"].to_numpy(dtype=np.int64)] = bits["bits"].to_numpy(dtype=np.uint8)
     texts = docs.where(F.col("text").isNotNull()).select(
         F.col("doc_id").cast("bigint").alias("a"), F.xxhash64("text").alias("b"), "text")
-    found = _windows(texts, sizes, wanted).select(
+    found = _windows(texts, sizes, wanted, reach).select(
         F.col("a").alias("doc_id"), F.col("b").alias("text_key"), "window",
         F.col("places").alias("at"), F.col("values").alias("found"))
     asked = asked.select(F.col("a").alias("item_id"), F.col("b").alias("item_key"), "window",
