@@ -299,7 +299,7 @@ def test_network_gradients_equal_differences():
     rng = np.random.default_rng(0)
     x, inside, label = rng.standard_normal((5, 6, 3)), rng.random((5, 6)) < 0.8, np.array([0, 1, 1, 0, 1.0])
     _, found = gru.gradients(weights, x, inside, label)
-    for name, values in weights.items():
+    for name, values in [*weights.items(), ("input", x)]:
         for at in list(np.ndindex(values.shape))[:8]:
             old, losses = values[at], []
             for step in (1e-5, -1e-5):

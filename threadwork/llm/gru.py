@@ -54,7 +54,7 @@ def forward(w: Weights, x: np.ndarray, inside: np.ndarray, keep: list | None = N
 
 
 def gradients(w: Weights, x: np.ndarray, inside: np.ndarray, label: np.ndarray) -> tuple[float, Weights]:
-    """Mean logistic loss and its gradient by every weight."""
+    """Mean logistic loss and its gradient by every weight, and by ``x`` under the name input."""
     kept: list = []
     odds = forward(w, x, inside, kept)
     chance = 1 / (1 + np.exp(-odds))
@@ -84,23 +84,52 @@ def gradients(w: Weights, x: np.ndarray, inside: np.ndarray, label: np.ndarray)
         d_state = d * z + np.matmul(d_own, w["h"].transpose(0, 2, 1))
     g["x"] = np.einsum("dtbi,dtbk->dik", both, d_given, optimize=True)
     g["b"] = d_given.sum(axis=(1, 2))[:, None]
+    back = np.matmul(d_given, w["x"].transpose(0, 2, 1)[:, None])
+    g["input"] = (back[0] + back[1, ::-1]).transpose(1, 0, 2)
     return loss, g
 
 
-def train(w: Weights, x: np.ndarray, inside: np.ndarray, label: np.ndarray, steps: int, seed: int,
-          batch: int = 128, rate: float = 0.02) -> Weights:
-    """Minimise the loss in ``steps`` batches with Adam; the rate falls to zero."""
-    rng, w = np.random.default_rng(seed), dict(w)
+def embed(table: np.ndarray, slots: np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the table's rows ``slots`` at each of ``n`` places, over the root of their number."""
+    scale = 1 / np.sqrt(np.maximum(np.bincount(places, minlength=n), 1))
+    return np.stack([np.bincount(places, column[slots], n) * scale for column in table.T], axis=1).astype(np.float32)
+
+
+def train(w: Weights, table: np.ndarray, x: np.ndarray, inside: np.ndarray, slots: list[np.ndarray],
+          places: list[np.ndarray], label: np.ndarray, steps: int, seed: int, batch: int = 128, rate: float = 0.02,
+          left_out: float = 0.5) -> tuple[Weights, np.ndarray]:
+    """Minimise the loss in ``steps`` batches; returns the weights and the embedding table.
+
+    Each sequence has given inputs ``x`` and embeddings: the table's rows
+    ``slots`` at ``places``, of which each step has two, for its word and its
+    characters. A random share ``left_out`` of them is hidden in every batch,
+    so that no single word is learned by heart. The network learns with Adam,
+    the table with Adagrad, which suits rare rows; both rates fall to zero.
+    """
+    rng, w, table = np.random.default_rng(seed), dict(w), table.copy()
     first = {k: np.zeros_like(v) for k, v in w.items()}
     second = {k: np.zeros_like(v) for k, v in w.items()}
+    moved = np.full(table.shape, 1e-8, dtype=np.float32)
+    length, width = x.shape[1], table.shape[1]
     order = np.concatenate([rng.permutation(len(x)) for _ in range(steps * batch // len(x) + 1)])
     for step in range(1, steps + 1):
         rows = order[(step - 1) * batch:step * batch]
-        _, g = gradients(w, x[rows], inside[rows], label[rows])
+        slot = np.concatenate([slots[r] for r in rows])
+        place = np.concatenate([places[r] + 2 * length * k for k, r in enumerate(rows.tolist())])
+        seen = rng.random(len(slot)) >= left_out
+        slot, place, n = slot[seen], place[seen], 2 * length * len(rows)
+        learned = embed(table, slot, place, n).reshape(len(rows), length, 2 * width)
+        _, g = gradients(w, np.concatenate([x[rows], learned], axis=2), inside[rows], label[rows])
         now = rate * (1 - step / (steps + 1))
+        back = g["input"][:, :, x.shape[2]:].reshape(n, width)
+        back = back / np.sqrt(np.maximum(np.bincount(place, minlength=n), 1))[:, None]
+        for k in range(width):
+            change = np.bincount(slot, back[place, k], len(table)).astype(np.float32)
+            moved[:, k] += change ** 2
+            table[:, k] -= now * change / np.sqrt(moved[:, k])
         for k in w:
             first[k] = 0.9 * first[k] + 0.1 * g[k]
             second[k] = 0.99 * second[k] + 0.01 * g[k] ** 2
             change = now * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)
             w[k] = (w[k] - change).astype(np.float32)
-    return w
+    return w, table

@@ -1,10 +1,11 @@
 """Toxicity scores by a bidirectional recurrent network over overlapping windows.
 
-The network reads a text word by word. Its inputs are what the word, its
-endings and its stretches of several lengths from every character on say about
-toxicity: how much more often toxic documents have them. Long runs without
-spaces are read in pieces that cover all their characters. Windows overlap, every window of a text
-is scored, and a text is as toxic as its worst window.
+The network reads a text word by word. Its inputs are embeddings of the word
+and of its characters, trained with the network, and evidence: how much more
+often toxic documents have the word, its endings and its stretches of several
+lengths from every character on. Long runs without spaces are read in pieces
+that cover all their characters. Windows overlap by half, every window of a
+text is scored, and a text is as toxic as its worst window.
 """
 
 from __future__ import annotations
@@ -23,10 +24,16 @@ from threadwork.llm.wordscan import TextBlock, find_words, hash_prefixes, lower_
 from threadwork.session import materialize
 
 WINDOW = 32
-STEP = 24
+STEP = 16
 PREFIX_BYTES = [4, 5, 6, 7, 8]
 PIECE_BYTES = 24
-INPUTS = len(PREFIX_BYTES) + 1
+CLUES = len(PREFIX_BYTES) + 1
+#: Numbers per embedding, and bits of a hash that choose its row in the table.
+EMBEDDING = 4
+ROW_BITS = 16
+INPUTS = CLUES + 2 * EMBEDDING
+#: Windows taken at random from each clean document, beside the one with most evidence.
+CLEAN_WINDOWS = 4
 HIDDEN = 6
 FOLDS = 4
 SLOT_BITS = 20
@@ -46,7 +53,7 @@ def _clues(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     """
     words = find_words(block)
     if not len(words.starts):
-        return np.zeros((INPUTS, 0), np.uint64), words.row_first, np.zeros(0, np.int64), words.row_first
+        return np.zeros((CLUES, 0), np.uint64), words.row_first, np.zeros(0, np.int64), words.row_first
     data = lower_ascii(block.data)
     # Accented capitals of Latin-1 are C3 80 to C3 9E in UTF-8, 32 below their small letters.
     accented = np.flatnonzero((data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3)) + 1
@@ -82,16 +89,29 @@ def _windows(row_first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return at, at < row_first[row + 1][:, None], first
 
 
+def _rows(hashes: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Embedding rows of all pieces, and their places: 2k for the word of piece k, 2k + 1 for its characters.
+
+    Characters are read in runs of four bytes or more, one from each character on.
+    """
+    runs = np.where(hashes[1] != 0, hashes[1], hashes[0])
+    shift = np.uint64(64 - ROW_BITS)
+    owner = np.repeat(np.arange(len(pieces)), np.diff(np.append(pieces, hashes.shape[1])))
+    return (np.concatenate([mix(hashes[0][pieces]) >> shift, mix(runs + np.uint64(9)) >> shift]).astype(np.int64),
+            np.concatenate([2 * np.arange(len(pieces)), 2 * owner + 1]))
+
+
 @dataclass
 class ToxicityModel:
-    """Clue hashes with their weights, and the network; well under a megabyte."""
+    """Clue hashes with their weights, the network and its embeddings; a few megabytes at most."""
     clues: np.ndarray
     weights: np.ndarray
     network: gru.Weights
+    embeddings: np.ndarray
     _table: tuple[np.ndarray, np.ndarray] | None = field(default=None, repr=False)
 
     def evidence(self, hashes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """Greatest weight in every piece, 0 without known clues: (pieces + 1, INPUTS), ending in a row of zeros."""
+        """Greatest weight in every piece, 0 without known clues: (pieces + 1, CLUES), ending in a row of zeros."""
         if self._table is None:
             slot = self.clues >> np.uint64(64 - SLOT_BITS)
             known, weight = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.float32)
@@ -99,8 +119,8 @@ class ToxicityModel:
             known[slot[order]], weight[slot[order]] = self.clues[order], self.weights[order]
             self._table = known, weight
         known, weight = self._table
-        out = np.zeros((len(pieces) + 1, INPUTS), dtype=np.float32)
-        for k in range(INPUTS if len(pieces) else 0):
+        out = np.zeros((len(pieces) + 1, CLUES), dtype=np.float32)
+        for k in range(CLUES if len(pieces) else 0):
             slot = hashes[k] >> np.uint64(64 - SLOT_BITS)
             out[:-1, k] = np.maximum.reduceat(weight[slot] * (known[slot] == hashes[k]) * (hashes[k] != 0), pieces)
         return out
@@ -109,7 +129,8 @@ class ToxicityModel:
         out = np.empty(len(column))
         for block in text_blocks(column):
             hashes, _, pieces, row_first = _clues(block)
-            found = self.evidence(hashes, pieces)
+            learned = gru.embed(self.embeddings, *_rows(hashes, pieces), 2 * len(pieces) + 2)
+            found = np.concatenate([self.evidence(hashes, pieces), learned.reshape(len(pieces) + 1, -1)], axis=1)
             at, inside, first = _windows(row_first)
             odds = np.empty(len(at), dtype=np.float32)
             for k in range(0, len(at), 2048):
@@ -126,7 +147,7 @@ def _weights(toxic: np.ndarray, clean: np.ndarray, rate: float) -> np.ndarray:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000, least_documents: int = 3,
-                 steps: int = 1200, seed: int = 5) -> ToxicityModel:
+                 steps: int = 900, seed: int = 5) -> ToxicityModel:
     """Fit on at most about ``sample_rows`` labelled documents.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and label (1: toxic). Clues
@@ -134,15 +155,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000,
     the network is trained on a document, its clues are weighed by the other
     documents only, so it does not learn to trust clues seen once. From each
     document the network gets the window with most evidence, and from clean
-    ones another at random. An empty ``docs`` gives an untrained model; other
+    ones some others at random. An empty ``docs`` gives an untrained model; other
     documents need both labels.
     """
     sample = materialize(labelled_sample(docs, labels, sample_rows), "toxicity-sample")
+    table = (np.random.default_rng(seed).standard_normal((1 << ROW_BITS, EMBEDDING)) * 0.05).astype(np.float32)
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
         if not docs.isEmpty():
             raise ValueError("toxic and other documents are needed to learn from")
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0, np.float32), gru.new_weights(INPUTS, HIDDEN, seed))
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0, np.float32), gru.new_weights(INPUTS, HIDDEN, seed),
+                             table)
     rate = sizes[1] / (sizes[0] + sizes[1])
 
     def folds(ids: pa.Array) -> np.ndarray:
@@ -189,7 +212,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000,
     others = [_weights(toxic.sum(axis=0) - toxic[f], clean.sum(axis=0) - clean[f], rate) for f in range(FOLDS)]
 
     def pick_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = [ToxicityModel(clues, w, {}) for w in others]
+        models = [ToxicityModel(clues, w, {}, table[:0]) for w in others]
         rng = np.random.default_rng(seed)
         for batch in batches:
             fold, label = folds(batch.column(0)), batch.column(2).to_numpy()
@@ -197,27 +220,36 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000,
                 hashes, _, pieces, row_first = _clues(block)
                 found = [m.evidence(hashes, pieces) for m in models]
                 at, inside, first = _windows(row_first)
-                picked, owner = [], []
+                slots, places = _rows(hashes, pieces)
+                order = np.argsort(places, kind="stable")
+                slots, places = slots[order], places[order]
+                picked = []
                 for r in range(block.rows):
+                    toxic = label[block.first_row + r]
                     heat = found[fold[block.first_row + r]]
                     own = np.where(inside[first[r]:first[r + 1]], at[first[r]:first[r + 1]], -1)
-                    best = heat[own].sum(axis=(1, 2)).argmax()
-                    other = rng.integers(len(own))
-                    for k in {int(best)} | ({int(other)} if label[block.first_row + r] == 0 else set()):
-                        picked.append((heat[own[k]].tobytes(), inside[first[r] + k].tobytes()))
-                        owner.append(label[block.first_row + r])
+                    chosen = {int(heat[own].sum(axis=(1, 2)).argmax())}
+                    if not toxic:
+                        chosen.update(rng.integers(len(own), size=CLEAN_WINDOWS).tolist())
+                    for k in sorted(chosen):
+                        begin, words = 2 * at[first[r] + k, 0], inside[first[r] + k]
+                        part = slice(*np.searchsorted(places, [begin, begin + 2 * words.sum()]))
+                        picked.append((heat[own[k]].tobytes(), words.tobytes(), slots[part].astype(np.uint16).tobytes(),
+                                       (places[part] - begin).astype(np.uint8).tobytes(), toxic))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p[0] for p in picked], pa.binary()), pa.array([p[1] for p in picked], pa.binary()),
-                     pa.array(owner, pa.int32())], ["x", "inside", "label"])
+                    [*(pa.array([p[k] for p in picked], pa.binary()) for k in range(4)),
+                     pa.array([p[4] for p in picked], pa.int32())], ["x", "inside", "slots", "places", "label"])
 
-    # At most two windows of a kilobyte for each document of the bounded sample.
+    # A few windows of about a kilobyte for each document of the bounded sample.
     rows = sample.select("doc_id", "text", "label").mapInArrow(
-        pick_windows, "x binary, inside binary, label int").toPandas()
-    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(-1, WINDOW, INPUTS)
+        pick_windows, "x binary, inside binary, slots binary, places binary, label int").toPandas()
+    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(-1, WINDOW, CLUES)
     inside = np.frombuffer(b"".join(rows["inside"]), bool).reshape(-1, WINDOW)
-    network = gru.train(gru.new_weights(INPUTS, HIDDEN, seed), x, inside,
-                        rows["label"].to_numpy(dtype=np.float32), steps, seed)
-    return ToxicityModel(clues, total[useful], network)
+    network, table = gru.train(
+        gru.new_weights(INPUTS, HIDDEN, seed), table, x, inside, [np.frombuffer(v, np.uint16) for v in rows["slots"]],
+        [np.frombuffer(v, np.uint8).astype(np.int32) for v in rows["places"]],
+        rows["label"].to_numpy(dtype=np.float32), steps, seed)
+    return ToxicityModel(clues, total[useful], network, table)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
