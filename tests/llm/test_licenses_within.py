@@ -28,3 +28,11 @@ def test_short_licenses_are_found_in_any_layout(spark):
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string")).collect()
     assert {(r.doc_id, r.license, r.whole_text, r.line) for r in found} == want
     assert len(found) == len(want)
+
+
+def test_long_runs_of_title_words_and_line_ends(spark):
+    mit = licenses.KNOWN_TEXTS[0][1]
+    # Made up for the test: far more title words than any title has.
+    docs = ["The " * 20_000, "license " * 20_000 + mit, "\r" * 100_000, f"\r\r{HOLDER}\r\r{mit}", "Copyright" + " " * 100_000]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.license, r.whole_text) for r in found} == {(1, "MIT", True), (3, "MIT", True)}

@@ -113,9 +113,10 @@ _LEAD = (r"^(?:(?:(?:this|the|all) )?(?:project|work|software|program|library|co
          r"available|made available|provided) under (?:the terms of )?(?:the |a |an )?")
 
 #: Titles above licence texts that have none of their own, and the words such texts begin with.
+#: Title words are taken for good (``*+``): going back over thousands of them would overflow the stack.
 _TITLE = (r"^(?:(?:the|a|mit|expat|x11|isc|bsd|freebsd|new|old|original|modified|revised|simplified|license|licenses|"
           r"open|source|initiative|osi|approved|2|3|two|three|clause|internet|systems|consortium|software|"
-          r"spdx|identifier) )*(?:copyright .{1,300}? )?"
+          r"spdx|identifier) )*+(?:copyright .{1,300}? )?"
           r"(?=permission is hereby granted|permission to use copy|redistribution and use in )")
 
 #: Whole short licences in canonical form, also between other words, by how they begin and end.
@@ -124,7 +125,8 @@ _WITHIN = (r"permission is hereby granted free of charge .{1,3000}? dealings in
            r"redistribution and use in source .{1,3000}? possibility of such damage")
 
 #: Lines that name a holder, up to a licence on the same line. What follows the word in running text is no name.
-_HOLDER = (r"(?m)^[^\p{L}\p{N}\n©]*(?:(?:portions )?copyrights?[^\S\n]*[:,]?[^\S\n]*(?:©|\(c\)|\d|[<\[{]|"
+_HOLDER = (r"(?m)^[^\p{L}\p{N}\n\r\u0085\u2028\u2029©]*"
+           r"(?:(?:portions )?copyrights?[^\S\n]*+[:,]?[^\S\n]*+(?:©|\(c\)|\d|[<\[{]|"
            r"(?!(?:holder|notice|and|law|interest|owner|on|resulting|permission|treat|are|is|if|doctrine|license|"
            r"licence|patent|statement|or|for|of|disclaimer|in|to|by|the (?:software|library|program))"
            r"(?:s|y|ies|ship)?\b)\p{L})|"
