@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from threadwork import schema as S
+from threadwork.operators import influence
 from threadwork.operators.alike import users_voting_alike
 from threadwork.operators.influence import user_influence
+from threadwork.session import materialize
 
 
 def most_alike(votes, min_ballots):
@@ -74,3 +76,20 @@ def test_influence_equals_the_solution(spark, others):
 
 def test_no_replies_no_influence(spark):
     assert user_influence(spark.createDataFrame([], S.COMMENTS)).count() == 0
+
+
+def test_influence_steps_send_no_table_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, name):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return materialize(df, name)
+
+    monkeypatch.setattr(influence, "materialize", recorded)
+    rows = [(1, 1, None), (2, 2, 1), (3, 3, 1), (4, 1, 2)]
+    comments = spark.createDataFrame(rows, "id bigint, user_id bigint, parent_comment_id bigint")
+    total = sum(r.influence for r in influence.user_influence(comments).collect())
+    steps = [plan for name, plan in plans if name == "influence"]
+    assert abs(total - 1) < 1e-9 and steps
+    assert not any("Broadcast" in plan for plan in steps)
+    assert all("InMemoryTableScan" in plan for plan in steps)
