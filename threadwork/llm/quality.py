@@ -22,6 +22,8 @@ from threadwork.session import materialize
 
 FEATURES = 384
 FIT_PARTITIONS = 16
+#: Rows whose features are held at once; a row takes 3 KB, several times over.
+SCORED_ROWS = 1024
 
 
 @dataclass
@@ -42,7 +44,9 @@ class QualityModel:
 
     def score(self, stats: np.ndarray) -> np.ndarray:
         """Probability of label 1."""
-        raw = self.features(stats) @ self.weights
+        raw = np.zeros(len(stats))
+        for at in range(0, len(stats), SCORED_ROWS):
+            raw[at:at + SCORED_ROWS] = self.features(stats[at:at + SCORED_ROWS]) @ self.weights
         return np.clip(np.interp(raw, self.knots, self.levels), 0.0, 1.0)
 
 
