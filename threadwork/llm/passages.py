@@ -233,11 +233,13 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def shorten(texts: pd.Series, cuts: pd.Series) -> pd.Series:
-        return pd.Series([t if c is None else _without(t, [(x["start_word"], x["n_words"]) for x in c])
+        return pd.Series([None if c is None else _without(t, [(x["start_word"], x["n_words"]) for x in c])
                           for t, c in zip(texts, cuts)], dtype=object)
 
+    # Only texts with passages are sent to Python.
+    shortened = shorten(F.when(F.col(stretches).isNotNull(), F.col("text")), stretches)
     joined = (docs.withColumn(key, F.xxhash64("text")).join(cuts, ["doc_id", key], "left")
-              .withColumn("text", shorten("text", stretches))
+              .withColumn("text", F.coalesce(shortened, "text"))
               .where(F.col(stretches).isNull() | (F.trim("text") != "")))
     if "n_chars" in columns:
         joined = joined.withColumn("n_chars", F.when(F.col(stretches).isNull(), F.col("n_chars"))
