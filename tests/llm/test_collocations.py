@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from threadwork.llm.collocations import Summary, collocations
+from threadwork.llm.collocations import Summary, collocations, frequent_phrases
 
 
 def by_brute_force(rows, least, most_words, top):
@@ -66,6 +66,23 @@ def test_collocations_equal_brute_force(spark):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_phrases_of_other_lengths_equal_brute_force(spark):
+    rows = made_up_rows()
+    docs = spark.createDataFrame([r[1:] for r in rows], "text string, lang string")
+    for most_words in (2, 6):
+        found = sorted(tuple(r) for r in collocations(docs, least=15, most_words=most_words).collect())
+        assert found == by_brute_force(rows, 15, most_words, None)
+    assert {r.n_words for r in frequent_phrases(docs, 15, 1).collect()} == {0, 1}
+
+
+def test_tasks_do_not_spell_phrases_out(spark):
+    # If they did, every task would send its own copy of every frequent phrase.
+    docs = spark.createDataFrame([("ka lo mi " * 9, "en")] * 4, "text string, lang string")
+    plan = frequent_phrases(docs, 12)._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if "MapInArrow" in line]
+    assert steps and not any("phrase" in line for line in steps)
+
+
 def test_summaries_keep_every_frequent_key():
     rng = np.random.default_rng(3)
     for capacity in (1, 7, 40):

@@ -4,11 +4,10 @@ Texts are split at punctuation and line breaks into pieces, and pieces into
 words. A phrase can only be frequent if its parts are, so frequent words come
 first, then pairs of them, then longer phrases made of frequent pairs.
 
-Phrases are dealt by hash over partitions, and each partition keeps a
-Misra-Gries summary: a bounded set of counters that may count too little, by
-less than a known error. With more counters than the partition's mass divided
-by the wanted count, that error stays below the wanted count, so every frequent
-phrase survives. A second pass over the texts counts the survivors exactly.
+Frequent words get numbers, and a phrase is counted as the numbers of its words.
+So a phrase is never spelled out while it is counted: only those found frequent
+are, from the table of words. Word numbers are looked up by 64-bit hashes, which
+every task holds for the frequent words (8 bytes each).
 """
 
 from __future__ import annotations
@@ -22,21 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadwork.llm.wordscan import (BASE, TextBlock, Words, find_words, hash_spans, joined_words, mix,
-                                     text_blocks)
+from threadwork.llm.wordscan import TextBlock, Words, find_words, hash_spans, mix, text_blocks
 from threadwork.session import materialize
 
 LEAST_COUNT = 100
 MOST_WORDS = 5
 UNKNOWN = "und"
-#: Counters per (mass / wanted count); the summaries' error is at most the wanted count over this.
-SPARE = 4
 FILTER_BITS = 26
 BLOCK_BYTES = 1 << 21
 BUFFER_KEYS = 1 << 21
 HELD_ROWS = 1 << 19
-#: Low bits of a key that summaries go without. Phrases that then look alike are told apart when counted.
-SPARED_BITS = np.uint64(24)
 
 # A-Z as a-z, and the signs that end a piece as line breaks.
 _READ = np.arange(256, dtype=np.uint8)
@@ -57,16 +51,9 @@ class Phrases:
     goes_on: np.ndarray
     lang: np.ndarray
 
-    def keys(self, most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For 1 to ``most`` words: a key for the phrase from each word on, and whether there is one."""
-        runs, whole = self.hashes, np.ones(len(self.hashes), dtype=bool)
-        for n in range(1, most + 1):
-            if n > 1:
-                runs = runs[:-1] * BASE + self.hashes[n - 1:]
-                whole = whole[:-1] & self.goes_on[n - 2:len(self.goes_on) - 1]
-            yield n, mix(runs ^ (self.lang[:len(runs)] + np.uint64(n))), whole
-            if len(runs) < 2:
-                return
+    def word_keys(self) -> np.ndarray:
+        """A key for each word in its language."""
+        return mix(self.hashes ^ self.lang)
 
 
 def _phrases(batch: pa.RecordBatch) -> Iterator[Phrases]:
@@ -89,10 +76,6 @@ def _phrases(batch: pa.RecordBatch) -> Iterator[Phrases]:
         yield Phrases(block, words, hash_spans(block.data, words.starts, words.ends), goes_on, known[codes[row]])
 
 
-def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-
-
 def _holds(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether keys may be in a bit table; never false for one that is."""
     slot = keys >> np.uint64(64 - FILTER_BITS)
@@ -113,176 +96,158 @@ def _bit_table(keys: DataFrame) -> np.ndarray:
     return table
 
 
-def _added_up(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate(arrays), return_counts=True)
-
+def _texts_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The byte spans as strings."""
+    sizes = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    taken = data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(taken))
 
-def _count_words(texts: DataFrame, most_words: int, parts: int) -> DataFrame:
-    """Counts of word keys (size 1) and, by partition, of pairs (size 2) and longer phrases (size 3)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mass = np.zeros((2, parts), dtype=np.int64)
-        held, n_held = [], 0
 
-        def rows(size: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(keys), size, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)],
-                ["size", "key", "count"])
+def _count_words(texts: DataFrame) -> DataFrame:
+    """(lang, word, count) of all words; a row with a null word has the number of all words of a language."""
+    names = ["lang", "word"]
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for phrases in _phrases(batch):
-                for n, keys, whole in phrases.keys(most_words):
-                    if n == 1:
-                        held.append(keys)
-                        n_held += len(keys)
-                    else:
-                        mass[min(n, 3) - 2] += np.bincount(_part_of(keys[whole], parts), minlength=parts)
-                if n_held >= BUFFER_KEYS:
-                    yield rows(1, *_added_up(held))
+                words = phrases.words
+                per_row = np.diff(words.row_first)
+                rows = np.arange(phrases.block.rows) + phrases.block.first_row
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows)), pa.nulls(len(rows), pa.string()), pa.array(per_row)],
+                    [*names, "count"])
+                _, first, counts = np.unique(phrases.word_keys(), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(np.repeat(rows, per_row)[first])),
+                     _texts_at(phrases.block.data, words.starts[first], words.ends[first]), pa.array(counts)],
+                    [*names, "count"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up what the blocks of a task have in common before it moves."""
+        held, n_held = [], 0
+        for rows in count(batches):
+            held.append(rows)
+            n_held += rows.num_rows
+            if n_held >= HELD_ROWS:
+                held = added_up(held)
+                n_held = sum(rows.num_rows for rows in held)
+                if n_held >= HELD_ROWS // 2:
+                    yield from held
                     held, n_held = [], 0
         if held:
-            yield rows(1, *_added_up(held))
-        for size in (2, 3):
-            yield rows(size, np.arange(parts, dtype=np.int64), mass[size - 2])
+            yield from added_up(held)
 
-    return (texts.mapInArrow(run, "size int, key bigint, count bigint")
-            .groupBy("size", "key").agg(F.sum("count").alias("count")))
+    def added_up(rows: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        return (pa.Table.from_batches(rows).group_by(names, use_threads=False).aggregate([("count", "sum")])
+                .rename_columns([*names, "count"]).to_batches())
 
+    return (texts.mapInArrow(run, "lang string, word string, count bigint")
+            .groupBy(*names).agg(F.sum("count").alias("count")))
 
-class Summary:
-    """Misra-Gries counters of one partition; summaries of other rows can be merged into it.
 
-    ``counts`` are too low by at most ``error``.
-    """
+def _keys_of(words: pa.RecordBatch) -> np.ndarray:
+    """The key of each row of (lang, word)."""
+    return np.concatenate([np.zeros(0, np.uint64), *(phrases.word_keys() for phrases in _phrases(words))])
 
-    def __init__(self, capacity: int):
-        self.capacity, self.error = capacity, 0
-        self.keys, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self.keys, at = np.unique(np.concatenate([self.keys, keys]), return_inverse=True)
-        totals = np.zeros(len(self.keys), dtype=np.int64)
-        np.add.at(totals, at, np.concatenate([self.counts, counts]))
-        self.counts = totals
-        if len(self.keys) > self.capacity:
-            # Taking the largest count that doesn't fit from all leaves at most ``capacity`` of them.
-            less = int(np.partition(self.counts, len(self.counts) - self.capacity - 1)[-self.capacity - 1])
-            left = self.counts > less
-            self.keys, self.counts = self.keys[left], self.counts[left] - less
-            self.error += less
+def _numbers(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The place of each key in the sorted ``known``, from 1; 0 for other keys."""
+    if not len(known):
+        return np.zeros(len(keys), dtype=np.int64)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, at + 1, 0)
 
-    def may_reach(self, least: int) -> np.ndarray:
-        """Keys whose true count may be ``least`` or more."""
-        return self.keys[self.counts + self.error >= least]
 
+def _added_up(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """The distinct rows of the columns, in order, and how often each occurs."""
+    if len(columns) == 1:
+        return list(np.unique(columns[0], return_counts=True))
+    order = np.lexsort(columns[::-1])
+    columns = [column[order] for column in columns]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    first = np.flatnonzero(new)
+    return [*(column[first] for column in columns), np.diff(first, append=len(order))]
 
-def _survivors(texts: DataFrame, sizes: range, least: int, mass: np.ndarray, table: np.ndarray) -> DataFrame:
-    """Keys of phrases that may occur ``least`` times; ``table`` holds the frequent words or pairs."""
-    parts, part_words = len(mass), min(sizes.start - 1, 2)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_phrases(texts: DataFrame, sizes: range, known: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:
+    """Counts of phrases of frequent words and, if given, of pairs that the bit table ``pairs`` holds.
+
+    Columns ``words0``, ``words1`` and so on have the numbers of two words each; 0 stands after the last word.
+    """
+    names = [f"words{k}" for k in range(sizes.stop // 2)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
 
         def rows() -> pa.RecordBatch:
-            keys, counts = _added_up([keys >> SPARED_BITS for keys in held])
-            return pa.RecordBatch.from_arrays(
-                [pa.array(_part_of(keys << SPARED_BITS, parts)), pa.array(keys.view(np.int64)), pa.array(counts)],
-                ["part", "key", "count"])
+            found = _added_up([np.concatenate(column) for column in zip(*held)])
+            return pa.RecordBatch.from_arrays([pa.array(column) for column in found], [*names, "count"])
 
         for batch in batches:
             for phrases in _phrases(batch):
-                known = None
-                for n, keys, whole in phrases.keys(sizes.stop - 1):
-                    if n == part_words:
-                        known = whole & _holds(table, keys)
+                numbers = _numbers(known, phrases.word_keys())
+                twos = numbers[:-1] << 32 | numbers[1:]
+                joined = phrases.goes_on[:-1] & (numbers[:-1] > 0) & (numbers[1:] > 0)
+                if pairs is not None:
+                    joined &= _holds(pairs, mix(twos.view(np.uint64)))
+                at = np.flatnonzero(joined)
+                for n in range(2, sizes.stop):
+                    if n > 2:  # Goes on from the phrases that are one word shorter.
+                        at = at[at + n - 2 < len(joined)]
+                        at = at[joined[at + n - 2]]
                     if n in sizes:
-                        for k in range(n - part_words + 1):
-                            whole = whole & known[k:k + len(whole)]
-                        held.append(keys[whole])
-                        n_held += len(held[-1])
+                        held.append([twos[at + 2 * k] if 2 * k + 1 < n else
+                                     numbers[at + 2 * k] << 32 if 2 * k < n else np.zeros(len(at), np.int64)
+                                     for k in range(len(names))])
+                        n_held += len(at)
                 if n_held >= BUFFER_KEYS:
                     yield rows()
                     held, n_held = [], 0
         if n_held:
             yield rows()
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary, held, n_held = None, [], 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            if summary is None:
-                summary = Summary(SPARE * int(mass[batch.column(0)[0].as_py()]) // least + 1)
-            held.append(batch)
-            n_held += batch.num_rows
-            if n_held >= max(summary.capacity, BUFFER_KEYS // 4):
-                both = pa.Table.from_batches(held)
-                summary.merge(both.column(1).to_numpy(), both.column(2).to_numpy())
-                held, n_held = [], 0
-        if held:
-            both = pa.Table.from_batches(held)
-            summary.merge(both.column(1).to_numpy(), both.column(2).to_numpy())
-        if summary:
-            yield pa.RecordBatch.from_arrays([pa.array(summary.may_reach(least) << int(SPARED_BITS))], ["key"])
-
-    return (texts.mapInArrow(deal, "part int, key bigint, count bigint")
-            .repartitionById(parts, "part").mapInArrow(summarise, "key bigint"))
+    # Tasks have added up their rows already; doing so again before the shuffle would save little.
+    return (texts.mapInArrow(run, ", ".join(f"{name} bigint" for name in [*names, "count"]))
+            .repartition(*names).groupBy(*names).agg(F.sum("count").alias("count")))
 
 
-def _texts_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The byte spans as strings."""
-    sizes = ends - starts
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    taken = data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
-    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(taken))
+def _spelled_out(phrases: DataFrame, words: DataFrame) -> DataFrame:
+    """(lang, n_words, phrase, count) of phrases given as numbers of ``words``."""
+    names = [name for name in phrases.columns if name != "count"]
+    numbers = F.array(*(half for name in names for half in (F.shiftright(name, 32), F.col(name).bitwiseAND(0xFFFFFFFF))))
+    return (phrases.select("*", F.posexplode(numbers).alias("at", "number")).where("number > 0")
+            .join(words, "number").groupBy(*names, "count")
+            .agg(F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words"))
+            .select("lang", F.size("words").alias("n_words"), F.array_join("words.word", " ").alias("phrase"), "count"))
 
 
-def _exact_counts(texts: DataFrame, most_words: int, tables: list[np.ndarray]) -> DataFrame:
-    """(lang, n_words, phrase, count) of phrases whose key is in the table for its size.
+class Summary:
+    """Misra-Gries counters of one partition; summaries of other rows can be merged into it.
 
-    The row with n_words 0 has the number of all words of a language.
+    ``counts`` are too low by at most ``error``.
     """
-    names = ["lang", "n_words", "phrase"]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for phrases in _phrases(batch):
-                joined, ends = joined_words(phrases.block, phrases.words)
-                starts = ends - (phrases.words.ends - phrases.words.starts)
-                per_row = np.diff(phrases.words.row_first)
-                rows = np.arange(phrases.block.rows) + phrases.block.first_row
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows)), pa.array(np.zeros(len(rows), np.int32)),
-                     pa.nulls(len(rows), pa.string()), pa.array(per_row)], [*names, "count"])
-                row = np.repeat(rows, per_row)
-                for n, keys, whole in phrases.keys(most_words):
-                    at = np.flatnonzero(whole & _holds(tables[min(n, 3) - 1], keys))
-                    _, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
-                    at = at[first]
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(row[at])), pa.array(np.full(len(at), n, np.int32)),
-                         _texts_at(joined, starts[at], ends[at + n - 1]), pa.array(counts)], [*names, "count"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add up what the blocks of a task have in common before it moves."""
-        held, n_held = [], 0
-        for rows in count(batches):
-            held.append(rows)
-            n_held += rows.num_rows
-            if n_held >= HELD_ROWS:
-                held = added_up(held)
-                n_held = sum(rows.num_rows for rows in held)
-                if n_held >= HELD_ROWS // 2:
-                    yield from held
-                    held, n_held = [], 0
-        if held:
-            yield from added_up(held)
+    def __init__(self, capacity: int):
+        self.capacity, self.error = capacity, 0
+        self.keys, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def added_up(rows: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        return (pa.Table.from_batches(rows).group_by(names, use_threads=False).aggregate([("count", "sum")])
-                .rename_columns([*names, "count"]).to_batches())
+    def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.keys, at = np.unique(np.concatenate([self.keys, keys]), return_inverse=True)
+        totals = np.zeros(len(self.keys), dtype=np.int64)
+        np.add.at(totals, at, np.concatenate([self.counts, counts]))
+        self.counts = totals
+        if len(self.keys) > self.capacity:
+            # Taking the largest count that doesn't fit from all leaves at most ``capacity`` of them.
+            less = int(np.partition(self.counts, len(self.counts) - self.capacity - 1)[-self.capacity - 1])
+            left = self.counts > less
+            self.keys, self.counts = self.keys[left], self.counts[left] - less
+            self.error += less
 
-    return (texts.mapInArrow(run, "lang string, n_words int, phrase string, count bigint")
-            .groupBy("lang", "n_words", "phrase").agg(F.sum("count").alias("count")))
+    def may_reach(self, least: int) -> np.ndarray:
+        """Keys whose true count may be ``least`` or more."""
+        return self.keys[self.counts + self.error >= least]
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, most_words: int = MOST_WORDS) -> DataFrame:
@@ -294,19 +259,40 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, most_words: int
     A-Z count as a-z. Null texts are empty, a null lang is ``und``. Repeated
     rows count each time. An empty table gives an empty result.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    words = materialize(_count_words(texts, most_words, parts).where((F.col("size") > 1) | (F.col("count") >= least)),
+    words = materialize(_count_words(texts).where(F.col("word").isNull() | (F.col("count") >= least)),
                         "frequent-words")
-    mass = np.zeros((2, parts), dtype=np.int64)  # two numbers for each partition
-    for row in words.where("size > 1").collect():
-        mass[row["size"] - 2, row["key"]] = row["count"]
-    tables = [_bit_table(words.where("size = 1"))]
-    for sizes, of_part in ((range(2, 3), mass[0]), (range(3, most_words + 1), mass[1])):
-        if sizes.start <= most_words:
-            tables.append(_bit_table(_survivors(texts, sizes, least, of_part, tables[-1])))
-    return _exact_counts(texts, most_words, tables).where((F.col("n_words") == 0) | (F.col("count") >= least))
+    found = words.select("lang", F.col("word").isNotNull().cast("int").alias("n_words"),
+                         F.col("word").alias("phrase"), "count")
+    if most_words < 2:
+        return found
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_keys_of(batch).view(np.int64))], ["key"])
+
+    named = words.where("word is not null").select("lang", "word")
+    known = np.sort(named.mapInArrow(keyed, "key bigint").toArrow().column("key").to_numpy().view(np.uint64))
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_numbers(known, _keys_of(batch))), *batch.columns],
+                                             ["number", "lang", "word"])
+
+    def mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(mix(batch.column(0).to_numpy().view(np.uint64)).view(np.int64))], ["key"])
+
+    named = named.mapInArrow(numbered, "number bigint, lang string, word string")
+    pairs = materialize(_count_phrases(texts, range(2, 3), known).where(F.col("count") >= least), "frequent-pairs")
+    found = found.unionByName(_spelled_out(pairs, named))
+    if most_words > 2:
+        table = _bit_table(pairs.select("words0").mapInArrow(mixed, "key bigint"))
+        longer = _count_phrases(texts, range(3, most_words + 1), known, table).where(F.col("count") >= least)
+        found = found.unionByName(_spelled_out(longer, named))
+    return found
 
 
 def _part(words: str, first: int | str, count: str) -> F.Column:
