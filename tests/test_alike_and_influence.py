@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from threadwork import schema as S
 from threadwork.operators import influence
-from threadwork.operators.alike import users_voting_alike
+from threadwork.operators.alike import _Block, users_voting_alike
 from threadwork.operators.influence import user_influence
 from threadwork.session import materialize
 
@@ -42,6 +43,28 @@ def test_most_alike_voters_equal_all_pairs(spark, block_ballots):
     assert len(got) == len({r[0] for r in got})
 
 
+def test_a_user_is_compared_only_with_users_who_share_a_ballot():
+    block = _Block(pd.DataFrame({"user_id": [4, 2, 9], "ballots": [np.array([1, 3]), np.array([5]), np.array([3, 1])]}))
+    users, shared = block.shared_with(np.array([1, 3, 7]))
+    assert (block.ids[users].tolist(), shared.tolist()) == ([4, 9], [2, 2])
+    for none in (np.array([8]), np.zeros(0, np.int64)):
+        assert len(block.shared_with(none)[0]) == 0
+
+
+def test_ballots_are_joined_with_each_other_only_for_busy_users(spark):
+    votes = spark.createDataFrame([(i, i % 9, i // 9, 1) for i in range(90)], S.VOTES)
+    for block_ballots, joined in ((1_000_000, False), (8, True)):
+        plan = users_voting_alike(votes, 5, block_ballots)._jdf.queryExecution().executedPlan().toString()
+        assert ("Join" in plan) == joined
+
+
+def test_votes_without_a_post_count_but_are_not_shared(spark):
+    rows = [(post, user, 1) for user in (1, 2) for post in range(4)] + [(None, 1, 1), (None, 2, -1), (0, 3, 1)]
+    votes = spark.createDataFrame([(i, *row) for i, row in enumerate(rows + rows)], S.VOTES)
+    got = {tuple(r) for r in users_voting_alike(votes, 5).collect()}
+    assert got == {(1, 2, 4, 1.0), (2, 1, 4, 1.0)}
+
+
 def test_no_votes_no_partners(spark):
     assert users_voting_alike(spark.createDataFrame([], S.VOTES)).count() == 0
 

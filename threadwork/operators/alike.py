users_voting_alike: look only at users who share a ballot

Symptom: users_voting_alike slowed down much faster than the votes table grew; most of the time went into comparing blocks of users.
Evidence: at 10 times the votes (3.8 million rows, 200 hot posts shared by all users) the comparing tasks ran 836 of 973 seconds in all. Every user was scored against a whole block, met or not, and all ballots were shuffled for a join that only very busy users need.
Fix: a user is now scored only against those who hold one of the same ballots. The join by ballot is planned only if there are busy users, and ballots are grouped by user without joining their counts first.
Effect: at 1 GB of input CPU 452 -> 414 s, shuffle 0.26 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.08 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 120 -> 75 MB; at 6 GB of input CPU 7181 -> 3041 s, shuffle 4.17 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.85 GB, longest task 204 -> 80 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 639 -> 730 s, shuffle 0.18 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.12 GB, longest task 76 -> 84 s, peak JVM execution memory of a task 118 -> 80 MB.

@@ -38,14 +38,13 @@ class _Block:
         self.sizes = np.array([len(b) for b in self.ballots], dtype=np.int64)
         every = np.concatenate(self.ballots)
         order = np.argsort(every, kind="stable")
-        self.index, self.holders = every[order], np.repeat(np.arange(len(self.ids)), self.sizes)[order]
+        self.index, self.holders = every[order], np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes)[order]
 
-    def shared_with(self, ballots: np.ndarray) -> np.ndarray:
-        """How many of the ballots each user of the block holds."""
-        first = np.searchsorted(self.index, ballots, "left")
-        held = np.searchsorted(self.index, ballots, "right") - first
-        place = np.repeat(first - np.cumsum(held) + held, held) + np.arange(held.sum())
-        return np.bincount(self.holders[place], minlength=len(self.ids))
+    def shared_with(self, ballots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the users who hold any of the ballots, in order, and how many each of them holds."""
+        first, last = np.searchsorted(self.index, ballots, "left"), np.searchsorted(self.index, ballots, "right")
+        met = np.concatenate([self.holders[:0], *(self.holders[a:b] for a, b in zip(first.tolist(), last.tolist()))])
+        return np.unique(met, return_counts=True)
 
 
 def _compare_blocks(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -58,17 +57,19 @@ def _compare_blocks(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.
             "other": np.zeros(len(right.ids), np.int64)}
     found = []
     for i, (user, ballots) in enumerate(zip(left.ids, left.ballots)):
-        shared = right.shared_with(ballots)
+        others, shared = right.shared_with(ballots)
         if low == high:
-            shared[i] = 0
-        likeness = shared / (right.sizes + len(ballots) - shared)
+            others, shared = others[others != i], shared[others != i]
+        if not len(others):
+            continue
+        likeness = shared / (right.sizes[others] + len(ballots) - shared)
         # Both sides meet the others in order of id, so the first of equal partners has the smallest.
         top = int(likeness.argmax())
-        if shared[top]:
-            found.append((user, right.ids[top], shared[top], likeness[top]))
+        found.append((user, right.ids[others[top]], shared[top], likeness[top]))
         if low != high:
-            better = likeness > best["likeness"]
-            best["likeness"][better], best["shared"][better], best["other"][better] = (
+            better = likeness > best["likeness"][others]
+            places = others[better]
+            best["likeness"][places], best["shared"][places], best["other"][places] = (
                 likeness[better], shared[better], user)
     names = ["user_id", "alike_user_id", "shared_ballots", "likeness"]
     yield pd.DataFrame(found, columns=names)
@@ -77,6 +78,20 @@ def _compare_blocks(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.
                                         best["likeness"][some]))))
 
 
+def _compare_busy(every: DataFrame, sizes: DataFrame, busy: DataFrame) -> DataFrame:
+    """The likeness of each busy user to everybody who shares a ballot, as a row for either of the two."""
+    mine = every.join(busy, "user_id")
+    others = every.join(sizes, "user_id").select(
+        "ballot", F.col("user_id").alias("other"), F.col("size").alias("other_size"))
+    shared = (mine.join(others, "ballot").where("user_id <> other")
+              .groupBy("user_id", "size", "other", "other_size").agg(F.count(F.lit(1)).alias("shared_ballots"))
+              .withColumn("likeness", F.expr("shared_ballots / (size + other_size - shared_ballots)")))
+    return shared.select(F.explode(F.array(F.struct("user_id", F.col("other").alias("alike_user_id")),
+                                           F.struct(F.col("other").alias("user_id"),
+                                                    F.col("user_id").alias("alike_user_id")))).alias("pair"),
+                         "shared_ballots", "likeness").select("pair.*", "shared_ballots", "likeness")
+
+
 def users_voting_alike(votes: DataFrame, min_ballots: int = 5, block_ballots: int = BLOCK_BALLOTS) -> DataFrame:
     """``user_id, alike_user_id, shared_ballots, likeness`` for users with ``min_ballots`` or more.
 
@@ -88,28 +103,25 @@ def users_voting_alike(votes: DataFrame, min_ballots: int = 5, block_ballots: in
     everybody by counting shared ballots in a join. Work grows with the number
     of pairs of users per ballot, rows moved with ballots times blocks.
     """
-    every = ballots_of(votes)
-    sizes = every.groupBy("user_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_ballots)
-    ballots = materialize(every.join(sizes, "user_id"), "ballots")
-    busy = F.col("size") > block_ballots // 4
-
-    blocks = -(-ballots.where(~busy).count() // block_ballots)
+    every = materialize(ballots_of(votes), "ballots")
+    count = F.count(F.lit(1)).alias("size")
+    sizes = materialize(every.groupBy("user_id").agg(count).where(F.col("size") >= min_ballots), "ballot-counts")
+    is_busy = F.col("size") > block_ballots // 4
+    busy = sizes.where(is_busy)
+    n_busy, n_ballots = sizes.agg(F.count_if(is_busy), F.sum(F.when(~is_busy, F.col("size")))).first()
+
+    blocks = -(-(n_ballots or 0) // block_ballots)
     own = F.pmod(F.xxhash64("user_id"), F.lit(max(blocks, 1))).cast("int")
-    users = (ballots.where(~busy).groupBy("user_id").agg(F.collect_list("ballot").alias("ballots"))
+    others = every.join(busy, "user_id", "left_anti") if n_busy else every
+    users = (others.groupBy("user_id").agg(F.collect_list("ballot").alias("ballots"), count)
+             .where(F.col("size") >= min_ballots).drop("size")
              .withColumn("block", own)
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1)))))
     compared = (users.withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with"))
                 .groupBy("low", "high").applyInPandas(_compare_blocks, _BEST))
 
-    mine = ballots.where(busy).select("ballot", "user_id", "size")
-    others = ballots.select("ballot", F.col("user_id").alias("other"), F.col("size").alias("other_size"))
-    shared = (mine.join(others, "ballot").where("user_id <> other")
-              .groupBy("user_id", "size", "other", "other_size").agg(F.count(F.lit(1)).alias("shared_ballots"))
-              .withColumn("likeness", F.expr("shared_ballots / (size + other_size - shared_ballots)")))
-    both = shared.select(F.explode(F.array(F.struct("user_id", F.col("other").alias("alike_user_id")),
-                                           F.struct(F.col("other").alias("user_id"),
-                                                    F.col("user_id").alias("alike_user_id")))).alias("pair"),
-                         "shared_ballots", "likeness").select("pair.*", "shared_ballots", "likeness")
+    if n_busy:
+        compared = compared.unionByName(_compare_busy(every, sizes, busy))
     best = F.max(F.struct("likeness", (-F.col("alike_user_id")).alias("first"), "alike_user_id", "shared_ballots"))
-    return (compared.unionByName(both).groupBy("user_id").agg(best.alias("best"))
+    return (compared.groupBy("user_id").agg(best.alias("best"))
             .select("user_id", "best.alike_user_id", "best.shared_ballots", "best.likeness"))
