@@ -68,6 +68,25 @@ def test_xxh64_equals_the_library_for_every_length():
     assert xxh64(data, starts, ends, 42).tolist() == [xxhash.xxh64_intdigest(raw[a:b], 42) for a, b in zip(starts, ends)]
 
 
+def test_xxh64_of_long_spans():
+    data = np.random.default_rng(0).integers(0, 256, 140_000).astype(np.uint8)
+    starts, ends = np.array([0, 5, 69_000, 7]), np.array([70_000, 305, 69_000, 66_007])
+    want = [xxhash.xxh64_intdigest(data[a:b].tobytes(), 42) for a, b in zip(starts, ends)]
+    assert xxh64(data, starts, ends, 42).tolist() == want
+    assert len(xxh64(data, starts[:0], ends[:0], 42)) == 0
+
+
+def test_few_pairs_of_fingerprints_are_compared_but_all_near_ones():
+    rng = np.random.default_rng(4)
+    values = rng.integers(0, 1 << 64, 1000, dtype=np.uint64)
+    values[500:] = np.where(rng.random(500) < 0.3, values[:500] ^ np.uint64(1 << 40 | 1 << 3 | 1), values[500:])
+    left, right = np.arange(500), np.arange(500, 1000)
+    compared = {(u, v) for rows, near in simhash._comparable(values, left, right, 3) for u in rows for v in near}
+    near = np.argwhere(np.bitwise_count(values[left][:, None] ^ values[right]) <= 3)
+    assert len(near) > 100 and {(left[i], right[j]) for i, j in near} <= compared
+    assert len(compared) < 0.1 * len(left) * len(right)
+
+
 def test_simhash_groups_equal_brute_force(spark, texts):
     docs, rows = odd_documents(spark, texts)
 

op4_near_duplicate_documents: compare far fewer fingerprints, sort lengths faster

Symptom: most of the CPU time of op4_near_duplicate_documents was Python code, for fingerprints and for comparing them.
Evidence: over 0.51 GB the comparing tasks took 35 s and the fingerprint tasks 41 s. Fingerprints met all others with a close count of 1 bits in the lower half, of which few can be near. A sixth of the fingerprint time went into sorting phrase lengths as 64-bit numbers.
Fix: the tile pairs stay, but within one only fingerprints meet whose four quarters together have close bit counts; all near ones do. Phrase lengths are sorted as the smallest number type that holds them.
Effect: at 0.6 GB of input CPU 433 -> 392 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 10335 -> 3266 s, shuffle 3.45 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 6.28 GB, longest task 198 -> 47 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 393 -> 336 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -93,29 +93,41 @@ def _find_root(parent: np.ndarray, i: int) -> int:
     return i
 
 
+def _comparable(values: np.ndarray, left: np.ndarray, right: np.ndarray,
+                max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Left fingerprints, each time with all right ones that may be within the distance.
+
+    The population counts of the four quarters of two fingerprints together
+    differ by no more than the fingerprints do.
+    """
+    quarters = np.stack([np.bitwise_count(values >> np.uint64(k) & np.uint64(0xFFFF)) for k in (0, 16, 32, 48)],
+                        axis=1).astype(np.int8)
+    counts, kind = np.unique(quarters, axis=0, return_inverse=True)
+    left = left[np.argsort(kind[left], kind="stable")]
+    kinds, first = np.unique(kind[left], return_index=True)
+    for k, rows in zip(kinds, np.split(left, first[1:])):
+        close = np.abs(counts - counts[k]).sum(axis=1) <= max_distance
+        near = right[close[kind[right]]]
+        if len(near):
+            yield rows, near
+
+
 def _forest(values: np.ndarray, left: np.ndarray, right: np.ndarray,
             max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the links between two sorted sets of fingerprints.
+    """A spanning forest of the links between two sets of fingerprints.
 
-    ``left`` and ``right`` index ``values``. Each left fingerprint meets only
-    right ones whose lower half has a close population count.
+    ``left`` and ``right`` index ``values``.
     """
-    half = np.uint64(0xFFFFFFFF)
-    low = np.bitwise_count(values & half).astype(np.int64)
-    left, right = left[np.argsort(low[left], kind="stable")], right[np.argsort(low[right], kind="stable")]
-    right_low, right_values = low[right], values[right]
     parent = np.arange(len(values))
     us, vs = [], []
-    for count in range(33):
-        rows = left[np.searchsorted(low[left], count):np.searchsorted(low[left], count + 1)]
-        a, b = np.searchsorted(right_low, [count - max_distance, count + max_distance + 1])
-        near = right_values[a:b]
-        step = max(1, (1 << 18) // max(1, len(near)))
-        for k in range(0, len(rows) if len(near) else 0, step):
+    for rows, near in _comparable(values, left, right, max_distance):
+        near_values = values[near]
+        step = max(1, (1 << 18) // len(near))
+        for k in range(0, len(rows), step):
             part = rows[k:k + step]
-            differ = np.bitwise_count(values[part][:, None] ^ near[None, :])
+            differ = np.bitwise_count(values[part][:, None] ^ near_values)
             i, j = np.nonzero(differ <= max_distance)
-            for u, v in zip(part[i].tolist(), right[a + j].tolist()):
+            for u, v in zip(part[i].tolist(), near[j].tolist()):
                 ru, rv = _find_root(parent, u), _find_root(parent, v)
                 if ru != rv:
                     parent[max(ru, rv)] = min(ru, rv)

@@ -53,7 +53,8 @@ def xxh64(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) ->
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
     words = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded.data, strides=(1,))
     lengths = ends - starts
-    order = np.argsort(lengths, kind="stable")
+    # Numbers of one or two bytes are sorted in linear time.
+    order = np.argsort(lengths.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")
     kinds, first = np.unique(lengths[order], return_index=True)
     with np.errstate(over="ignore"):  # arithmetic is modulo 2**64
         for length, rows in zip(kinds.tolist(), np.split(order, first[1:])):
