@@ -77,6 +77,17 @@ def test_repair(forum):
     assert rows(done.quarantine["votes"]) == [(2, 1, 1, -1), (5, 2, 1, 2), (6, 2, 2, None)]
     constraints.check_constraints(done.forum, strict=True)
     assert rows(repair.repair_forum(done.forum).changes) == []
+    for df in (done.forum.comments, *done.quarantine.values()):  # read several times, so stored once
+        assert "Join" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_replies_lost_with_their_parents(spark):
+    links = [(1, 1, None), (2, 1, 1), (3, 1, 9), (4, 1, 3), (4, 1, 3), (5, 2, 1), (6, 2, 5), (7, 2, None), (3, 3, None),
+             (8, 3, 3), (None, 3, 3), (10, 4, 11), (11, 4, 10)]
+    comments = spark.createDataFrame([(i, post, None, parent, "x") for i, post, parent in links], S.COMMENTS)
+    orphans = constraints.check_parent_same_post(comments).selectExpr("row_id AS id")
+    lost = {r.id for r in repair._lost_replies(comments).collect()}
+    assert lost == {3, 4, 5, 6, 8, None} == {r.id for r in deletes.comment_closure(comments, orphans).collect()}
 
 
 def test_reasons_that_block_a_migration(spark):

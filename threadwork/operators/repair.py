@@ -54,6 +54,16 @@ def _belonging(df: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     return df.join(parents.select(F.col("id").alias(column)), column, "left_semi").select(*df.columns)
 
 
+def _lost_replies(comments: DataFrame) -> DataFrame:
+    """``id`` of the replies without a parent on their post, and of all replies below them."""
+    orphans = materialize(check_parent_same_post(comments).select(F.col("row_id").alias("id")), "orphaned-replies")
+    posts = comments.join(orphans, "id", "left_semi").select("post_id").distinct()
+    # The walk to the replies below reads its input many times, so it gets only the posts that need it.
+    threads = materialize(comments.select("id", "post_id", "parent_comment_id").join(posts, "post_id", "left_semi"),
+                          "threads-with-orphans")
+    return comment_closure(threads, orphans)
+
+
 def repair_forum(forum: S.Forum) -> Repair:
     """Repair all five tables. Repeating it on its own result changes nothing.
 
@@ -67,16 +77,16 @@ def repair_forum(forum: S.Forum) -> Repair:
     posts = _belonging(_sound(forum.posts, "posts"), "topic_id", fixed["topics"])
     fixed["posts"] = materialize(_clear_unknown_users(posts, "posts", users), "repaired-posts")
     comments = _belonging(_sound(forum.comments, "comments"), "post_id", fixed["posts"])
-    comments = materialize(_clear_unknown_users(comments, "comments", users), "repaired-comments")
-    orphans = check_parent_same_post(comments).select(F.col("row_id").alias("id"))
-    lost = materialize(comment_closure(comments, orphans), "lost-replies")
-    fixed["comments"] = comments.join(lost, "id", "left_anti").select(*comments.columns)
+    comments = materialize(_clear_unknown_users(comments, "comments", users), "comments-of-posts")
+    lost = materialize(_lost_replies(comments), "lost-replies")
+    fixed["comments"] = materialize(comments.join(lost, "id", "left_anti").select(*comments.columns),
+                                    "repaired-comments")
     votes = _belonging(_sound(forum.votes, "votes"), "post_id", fixed["posts"])
     fixed["votes"] = materialize(_one_per_key(_clear_unknown_users(votes, "votes", users),
                                               ["post_id", "user_id"]), "repaired-votes")
 
     kept = {"users": users, **fixed}
-    quarantine = {t: df.join(kept[t].select("id"), "id", "left_anti").select(*df.columns)
+    quarantine = {t: materialize(df.join(kept[t].select("id"), "id", "left_anti").select(*df.columns), f"removed-{t}")
                   for t, df in forum.tables().items()}
     changes = None
     for table in S.FORUM_TABLES:
